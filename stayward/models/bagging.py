@@ -1,0 +1,155 @@
+"""What a forest's tasks do with a batch of rows: draw bootstrap samples and candidate features, and vote.
+
+Every random choice is a hash of the row's key or of the node's path from its root. A node therefore
+splits the same way whichever task grows it, and however often that task is retried.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from stayward.models.nodes import CELL_BITS, Layout, best_splits, descend, join_nodes, run_starts, split_leaves
+
+# A node needs this many distinct rows to be split.
+MIN_SPLIT_ROWS = 4
+
+PAIRS_PER_STEP = 1 << 16
+# Leaf values are multiples of 1 / VOTE_UNITS, so that votes add up exactly in any order.
+VOTE_UNITS = 1 << 20
+
+# A leaf of a growing tree. With ``levels`` left, it may still be split.
+BUD = np.dtype([("node", "<i4"), ("tree", "<i4"), ("levels", "<i4"), ("lot", "<i4"), ("rows", "<i8"), ("seed", "<u8")])
+
+# How often a bootstrap sample holds a row: the Poisson(1) distribution at 4,096 even quantiles.
+_COPIES = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(k) for k in range(7)]), (np.arange(4096) + 0.5) / 4096
+).astype(np.uint8)
+
+
+def mix(seeds: np.ndarray, stream: np.ndarray | int) -> np.ndarray:
+    """The SplitMix64 generator's output number ``stream`` for each seed."""
+    bits = seeds + (np.atleast_1d(stream).astype(np.uint64) + 1) * np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+    return bits ^ bits >> 31
+
+
+def row_tree_pairs(n_rows: int, trees: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every row of a batch with every tree, a few trees at a time."""
+    step = max(1, PAIRS_PER_STEP // n_rows)
+    for start in range(0, len(trees), step):
+        some = trees[start : start + step].astype(np.intp)
+        yield np.tile(np.arange(n_rows), len(some)), np.repeat(some, n_rows)
+
+
+class Sample(NamedTuple):
+    """Bootstrap draws: a row, the bud that it has reached, and ``2 * copies + label``."""
+
+    rows: np.ndarray
+    buds: np.ndarray
+    kinds: np.ndarray
+
+
+def samples(
+    nodes: np.ndarray, bud_at: np.ndarray, trees: np.ndarray, codes: np.ndarray, labels: np.ndarray, draws: np.ndarray
+) -> Iterator[Sample]:
+    """The rows that each of ``trees`` draws and that end in a node with a bud (``bud_at`` is -1 elsewhere)."""
+    for rows, roots in row_tree_pairs(len(codes), trees):
+        copies = _COPIES.take((mix(draws.view(np.uint64).take(rows), roots) >> 52).view(np.int64))
+        drawn = np.flatnonzero(copies > 0)
+        buds = bud_at.take(descend(nodes, codes, rows.take(drawn), roots.take(drawn)))
+        drawn, buds = drawn[buds >= 0], buds[buds >= 0]
+        if len(drawn):
+            rows = rows.take(drawn)
+            yield Sample(rows, buds, 2 * copies.take(drawn) + labels.take(rows).astype(np.uint8))
+
+
+class Grower(NamedTuple):
+    """The rules by which a forest's nodes are split."""
+
+    layout: Layout
+    class_weights: tuple[int, int]
+    min_leaf_rows: int
+
+    def candidates(self, seeds: np.ndarray) -> np.ndarray:
+        """``floor(sqrt(d))`` of the ``d`` encoded features for each seed, by Floyd's sampling algorithm."""
+        n_features = len(self.layout.low) - 1
+        chosen = np.empty((math.isqrt(n_features), len(seeds)), np.intp)
+        for i, pool in enumerate(range(n_features - len(chosen) + 1, n_features + 1)):
+            pick = ((mix(seeds, 2 + i) >> 32) * pool >> 32).view(np.int64) + 1
+            chosen[i] = np.where((chosen[:i] == pick).any(axis=0), pool, pick)
+        return chosen
+
+    def histogram(self, codes: np.ndarray, sample: Sample, seeds: np.ndarray) -> np.ndarray:
+        """The sample's histogram over each bud's candidate features; ``seeds`` has one entry per bud."""
+        base, offsets = sample.buds << CELL_BITS + 4 | sample.kinds, sample.rows * codes.shape[1]
+        entries = [base]
+        for feature in self.candidates(seeds):
+            column, low, span = (field.take(feature).take(sample.buds) for field in self.layout[:3])
+            cell = codes.take(offsets + column)
+            inside = np.flatnonzero(cell - low <= span)
+            entries.append(base.take(inside) | cell.take(inside).astype(np.int64) << 4)
+        entries = np.sort(np.concatenate(entries))
+        keys, kinds = entries >> 4, entries & 15
+        starts = run_starts(keys)
+        weight = np.outer(np.arange(8), self.class_weights)
+        sums = [np.add.reduceat(values.take(kinds), starts) for values in (weight * [0, 1], weight)]
+        return np.vstack([keys.take(starts), np.diff(starts, append=len(keys)), *sums])
+
+    def branch(self, nodes: np.ndarray, buds: np.ndarray, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Apply splits to their buds. Returns the grown nodes and two new buds per split."""
+        parents = buds.take(splits["node"])
+        rows, target, weight = splits["sides"].reshape(-1, 3).T
+        children = np.repeat(parents, 2)
+        children["node"], children["rows"] = len(nodes) + np.arange(len(children)), rows
+        children["seed"] = mix(children["seed"], np.arange(len(children)) & 1)
+        splittable = (rows >= max(MIN_SPLIT_ROWS, 2 * self.min_leaf_rows)) & (target > 0) & (target < weight)
+        children["levels"] = (children["levels"] - 1) * splittable
+        values = np.rint(target / weight * VOTE_UNITS) / VOTE_UNITS
+        return split_leaves(nodes, parents["node"], splits["cell"], values, self.layout), children
+
+    def finish(self, roots: np.ndarray, buds: np.ndarray, codes: np.ndarray, sample: Sample) -> np.ndarray:
+        """Grow whole subtrees from ``roots``, the leaves at ``buds``, given all the draws that reach them."""
+        nodes, buds = roots, buds.copy()
+        buds["node"] = np.arange(len(buds))
+        while len(sample.rows):
+            splits = best_splits(self.histogram(codes, sample, buds["seed"]), self.layout, self.min_leaf_rows)
+            parents = buds["node"].take(sample.buds)
+            nodes, buds = self.branch(nodes, buds, splits.compress(splits["gain"] > 0))
+            buds = buds.compress(buds["levels"] > 0)
+            bud_at = np.full(len(nodes), -1)
+            bud_at[buds["node"]] = np.arange(len(buds))
+            reached = bud_at.take(descend(nodes, codes, sample.rows, parents, steps=1))
+            going = np.flatnonzero(reached >= 0)
+            sample = Sample(sample.rows.take(going), reached.take(going), sample.kinds.take(going))
+        return nodes
+
+
+def graft(crown: np.ndarray, subtrees: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Replace leaves of the crown by subtrees, each batch given as its places and its nodes, roots first."""
+    subtrees = list(subtrees)
+    nodes, start = join_nodes([crown, *(part for _, part in subtrees)]), len(crown)
+    for places, part in subtrees:
+        roots = part[: len(places)].copy()
+        roots["skip"] += (start + np.arange(len(places)) - places) * (roots["skip"] > 0)
+        nodes[places] = roots
+        start += len(part)
+    return nodes
+
+
+def votes(
+    nodes: np.ndarray,
+    codes: np.ndarray,
+    pairs: Iterable[tuple[np.ndarray, np.ndarray]],
+    shapes: Sequence[tuple[int, int]],
+) -> np.ndarray:
+    """Per row and ``(n_trees, depth)``, the summed values of the first trees when cut off at that depth."""
+    totals = np.zeros((len(codes), len(shapes)))
+    for rows, trees in pairs:
+        reached, level = trees, 0
+        for i, (n_trees, depth) in sorted(enumerate(shapes), key=lambda shape: shape[1][1]):
+            reached, level = descend(nodes, codes, rows, reached, depth - level), depth
+            totals[:, i] += np.bincount(rows, nodes.take(reached)["value"] * (trees < n_trees), len(codes))
+    return totals

@@ -1,0 +1,115 @@
+"""The Spark side of growing trees: bin the rows, then add up the tasks' histograms and choose splits."""
+
+import math
+import sys
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stayward.functions.bounded import broadcast_limit
+from stayward.models.nodes import CELL_BITS, SPLIT, Layout, add_histograms
+from stayward.operators.preparation import Preparation
+
+PARTIAL_SCHEMA = "shard int, histogram binary"
+MERGE_FAN_IN = 64
+CELL_BYTES = 32
+
+# Task functions carry their code with them, so executors need no installation of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
+def cell_layout(preparation: Preparation) -> Layout:
+    """Number the cells: one for all rows, then each number's bins, then each category."""
+    sizes = [1] + [len(scale.edges) + 1 for scale in preparation.numbers]
+    columns = list(range(len(sizes)))
+    for column, coding in enumerate(preparation.categories, start=len(sizes)):
+        sizes += [1] * coding.width
+        columns += [column] * coding.width
+    if sum(sizes) > 1 << CELL_BITS:
+        raise ValueError(f"Trees handle up to {1 << CELL_BITS} bins and categories, not {sum(sizes)}.")
+    sizes = np.array(sizes, np.uint16)
+    lows = np.cumsum(sizes, dtype=np.uint16) - sizes
+    return Layout(np.array(columns), lows, sizes - 1, np.repeat(np.arange(len(sizes)), sizes))
+
+
+def with_codes(rows: DataFrame, preparation: Preparation) -> DataFrame:
+    """Add ``_codes``, the row's cells in ``cell_layout``. An unseen category gets cell 0, which no split uses."""
+    coded, lows = preparation.with_slots(rows), cell_layout(preparation).low.tolist()
+    filled = {f"_filled_{scale.feature}": scale.filled() + 0.0 for scale in preparation.numbers}
+    bins = [f"_bin_{scale.feature}" for scale in preparation.numbers]
+    if bins:
+        bounds = [
+            [-math.inf, *(math.nextafter(edge, math.inf) for edge in scale.edges), math.inf]
+            for scale in preparation.numbers
+        ]
+        binner = Bucketizer(splitsArray=bounds, inputCols=list(filled), outputCols=bins)
+        coded = binner.transform(coded.withColumns(filled))
+    cells = [F.lit(0)] + [F.col(name) + lows[feature] for feature, name in enumerate(bins, start=1)]
+    feature = len(cells)
+    for coding in preparation.categories:
+        cells.append(F.coalesce(F.col(coding.slot_column) + lows[feature], F.lit(0)))
+        feature += coding.width
+    return coded.select(*rows.columns, F.array(*[cell.cast("short") for cell in cells]).alias("_codes"))
+
+
+def code_matrix(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty batch of ``_codes`` as a matrix with one row per row."""
+    lists = codes.combine_chunks() if isinstance(codes, pa.ChunkedArray) else codes
+    return lists.flatten().to_numpy().view(np.uint16).reshape(len(lists), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as a list."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def partial_row(shard: int, histogram: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "histogram": [histogram.tobytes()]})
+
+
+def _total(parts: Iterable[bytes]) -> np.ndarray:
+    return add_histograms([np.frombuffer(part, np.int64).reshape(4, -1) for part in parts])
+
+
+def choose_splits(
+    partials: DataFrame,
+    choose: Callable[[int, np.ndarray], np.ndarray],
+    n_shards: int,
+    parts_per_shard: int,
+    cells_per_shard: int,
+) -> dict[int, np.ndarray]:
+    """Add up the partial histograms of each shard of nodes, and return what ``choose`` makes of the total.
+
+    The three counts bound the partials' size. A few megabytes are collected. Anything larger is merged
+    on the executors, ``MERGE_FAN_IN`` tasks' worth at a time, and only the chosen splits are collected.
+    """
+    spark = partials.sparkSession
+    if n_shards * parts_per_shard * cells_per_shard * CELL_BYTES <= broadcast_limit(spark) // 4:
+        parts = defaultdict(list)
+        for shard, histogram in partials.collect():
+            parts[shard].append(histogram)
+        return {shard: choose(shard, _total(histograms)) for shard, histograms in parts.items()}
+
+    def merge(group: pa.Table) -> pa.Table:
+        total = _total(group["histogram"].to_pylist())
+        return pa.table({"shard": group["shard"][:1], "source": group["source"][:1], "histogram": [total.tobytes()]})
+
+    def decide(group: pa.Table) -> pa.Table:
+        splits = choose(group["shard"][0].as_py(), _total(group["histogram"].to_pylist()))
+        return pa.table({"shard": group["shard"][:1], "splits": [splits.tobytes()]})
+
+    partials = partials.withColumn("source", F.spark_partition_id())
+    while parts_per_shard > MERGE_FAN_IN:
+        neighbours = partials.withColumn("source", (F.col("source") / MERGE_FAN_IN).cast("int"))
+        partials = neighbours.groupBy("shard", "source").applyInArrow(merge, partials.schema)
+        parts_per_shard = math.ceil(parts_per_shard / MERGE_FAN_IN)
+    by_shard = partials.repartitionById(min(n_shards, spark.sparkContext.defaultParallelism), "shard").groupBy("shard")
+    chosen = by_shard.applyInArrow(decide, "shard int, splits binary").collect()
+    return {shard: np.frombuffer(splits, SPLIT) for shard, splits in chosen}

@@ -1,0 +1,114 @@
+"""Decision trees as flat arrays: the vectorised steps that tasks apply to a batch of rows.
+
+Rows arrive as *codes*: for each raw feature, the number of the cell (numeric bin or category) that the
+value falls in. Cell 0 holds every row. A *histogram* has one column per occupied cell of a tree node:
+its key, and the rows' count, summed target and summed weight. All are integers, so partial histograms
+add up to the same result in any order, and a model does not depend on how its rows were partitioned.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+CELL_BITS = 15
+NO_DEPTH_LIMIT = 1 << 30
+
+# A row whose code lies in [low, low + span] moves ``skip`` nodes on, and any other row one further.
+NODE = np.dtype([("skip", "<i4"), ("value", "<f4"), ("column", "<u2"), ("low", "<u2"), ("span", "<u2")], align=True)
+SPLIT = np.dtype([("node", "<i8"), ("cell", "<i8"), ("gain", "<f8"), ("sides", "<i8", (2, 3))])
+
+
+class Layout(NamedTuple):
+    """Where each encoded feature lies: ``span + 1`` cells from ``low``, within one ``column`` of the codes."""
+
+    column: np.ndarray
+    low: np.ndarray
+    span: np.ndarray
+    feature_of_cell: np.ndarray
+
+
+def leaves(values: np.ndarray) -> np.ndarray:
+    nodes = np.zeros(len(values), NODE)
+    nodes["value"], nodes["span"] = values, np.iinfo(np.uint16).max
+    return nodes
+
+
+def join_nodes(parts: Sequence[np.ndarray]) -> np.ndarray:
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(NODE)
+
+
+def descend(
+    nodes: np.ndarray, codes: np.ndarray, rows: np.ndarray, start: np.ndarray, steps: int = NO_DEPTH_LIMIT
+) -> np.ndarray:
+    """The node that each of ``rows`` reaches from its ``start`` node, going down at most ``steps`` levels."""
+    reached, moving = np.empty(len(rows), np.intp), np.arange(len(rows))
+    here, offsets = start, rows * codes.shape[1]
+    for _ in range(steps):
+        node = nodes.take(here)
+        inner = node["skip"] > 0
+        if 2 * np.count_nonzero(inner) <= len(here):
+            reached[moving] = here
+            inner = np.flatnonzero(inner)
+            if not len(inner):
+                return reached
+            moving, here, offsets, node = (values.take(inner) for values in (moving, here, offsets, node))
+        here = here + node["skip"] + (codes.take(offsets + node["column"]) - node["low"] > node["span"])
+    reached[moving] = here
+    return reached
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The positions at which a new value begins."""
+    changed = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=changed[1:])
+    return np.flatnonzero(changed)
+
+
+def add_histograms(parts: Sequence[np.ndarray]) -> np.ndarray:
+    if len(parts) == 1:
+        return parts[0]
+    stacked = np.hstack(parts)
+    stacked = stacked.take(np.argsort(stacked[0], kind="stable"), axis=1)
+    starts = run_starts(stacked[0])
+    return np.vstack([stacked[0, starts], np.add.reduceat(stacked[1:], starts, axis=1)])
+
+
+def best_splits(histogram: np.ndarray, layout: Layout, min_leaf_rows: int) -> np.ndarray:
+    """Each node's best split, with gain 0 if it has none.
+
+    The gain is the fall in weighted squared error. For 0/1 targets that is the Gini criterion, and for
+    gradients weighted by curvature it is the Newton gain of boosting.
+    """
+    cell, sums = histogram[0] & ((1 << CELL_BITS) - 1), histogram[1:]
+    node_starts = np.flatnonzero(cell == 0)
+    node_sizes = np.diff(node_starts, append=len(cell))
+    feature_starts = run_starts(histogram[0] - cell + layout.feature_of_cell.take(cell))
+
+    left = np.cumsum(sums, axis=1)
+    before = left.take(feature_starts, axis=1) - sums.take(feature_starts, axis=1)
+    left -= np.repeat(before, np.diff(feature_starts, append=len(cell)), axis=1)
+    right = np.repeat(sums.take(node_starts, axis=1), node_sizes, axis=1) - left
+    right_weight = np.maximum(right[2], 1)
+    gain = (left[1] / left[2] - right[1] / right_weight) ** 2 / (1 / left[2] + 1 / right_weight)
+    gain *= np.minimum(left[0], right[0]) >= min_leaf_rows
+
+    is_best = np.flatnonzero(gain == np.repeat(np.maximum.reduceat(gain, node_starts), node_sizes))
+    best = is_best[np.searchsorted(is_best, node_starts)]
+    splits = np.empty(len(best), SPLIT)
+    splits["node"], splits["cell"], splits["gain"] = histogram[0, best] >> CELL_BITS, cell[best], gain[best]
+    splits["sides"][:, 0], splits["sides"][:, 1] = left.take(best, axis=1).T, right.take(best, axis=1).T
+    return splits
+
+
+def split_leaves(
+    nodes: np.ndarray, parents: np.ndarray, cells: np.ndarray, values: np.ndarray, layout: Layout
+) -> np.ndarray:
+    """Split each of ``parents`` after its cell, appending two leaves that take the next two ``values``."""
+    feature = layout.feature_of_cell[cells]
+    grown = join_nodes([nodes, leaves(values)])
+    grown["skip"][parents] = len(nodes) + 2 * np.arange(len(parents)) - parents
+    grown["column"][parents] = layout.column[feature]
+    grown["low"][parents] = layout.low[feature]
+    grown["span"][parents] = cells - layout.low[feature]
+    return grown
