@@ -1,4 +1,4 @@
-"""Size checks for whatever is broadcast or collected."""
+"""Size checks for whatever is broadcast, collected or merged in one place."""
 
 from collections.abc import Iterable, Sequence
 
@@ -12,6 +12,7 @@ from stayward.session import checkpoint
 
 BROADCAST_SETTING = "spark.stayward.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
+MOST_SKETCHES = 4000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -35,6 +36,11 @@ def lookup(rows: DataFrame) -> DataFrame:
     return join_side(rows, fits_broadcast(rows))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the number of partitions, since each yields a sketch per group and one task merges them all."""
+    return rows.coalesce(MOST_SKETCHES)
+
+
 def collect_settings(rows: DataFrame, what: str, most: int = 1000) -> list[Row]:
     """Fetch a hand-kept list such as models or scenarios. A longer one is an error, never cut short."""
     fetched = rows.take(most + 1)

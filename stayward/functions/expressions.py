@@ -40,12 +40,20 @@ def month_of(name: str) -> Column:
     return F.date_format(F.col(name).cast("date"), "yyyy-MM")
 
 
+def days(n: int) -> Column:
+    """An interval of ``n`` times 24 hours."""
+    return F.make_dt_interval(F.lit(n))
+
+
 def seeded_hash(seed: int, purpose: str, *columns: Column | str) -> Column:
     """64 random bits per row that, unlike ``rand()``, survive repartitioning and task retries."""
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *columns)
 
 
-def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
-    """A generator that turns each input row into one row per record of columns or constants."""
+def one_row_each(records: Iterable[Mapping[str, object]], if_none: str = "") -> Column:
+    """A generator that turns each input row into one row per record of columns or constants.
+
+    ``if_none`` declares the columns for the case that there are no records to take them from.
+    """
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in record.items()]) for record in records]
-    return F.inline(F.array(*structs))
+    return F.inline(F.array(*structs) if structs else F.array().cast(f"array<struct<{if_none}>>"))

@@ -5,17 +5,19 @@ a hot group spreads over as many tasks as it needs. The part of a group inside o
 are processed on their own and then corrected from a table with one row per run.
 """
 
-import math
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stayward.functions.bounded import lookup
-from stayward.functions.expressions import one_row_each
 from stayward.session import checkpoint, partition_count
 
-SKETCH_STEPS = 500
+SCORE_BANDS = 4096
 
 _RUN = ["_range", "_group"]
 
@@ -51,8 +53,8 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _sum_of_earlier_runs(name: str) -> Column:
-    return F.coalesce(F.sum(name).over(_across_runs().rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+def _sum_of_earlier(name: str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
 def with_rank(
@@ -76,7 +78,7 @@ def with_rank(
     runs = ranged.groupBy(*_RUN).agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
     shifts = runs.select(
         *_RUN,
-        (_sum_of_earlier_runs("_rows") - F.col("_first") + 1).alias("_shift"),
+        (_sum_of_earlier("_rows", _across_runs()) - F.col("_first") + 1).alias("_shift"),
         F.sum("_rows").over(_whole(_across_runs())).alias("_size"),
     )
     # Without groups there is one run per partition; with them, the number of runs has to be measured.
@@ -100,43 +102,46 @@ def with_running(
     A column ``x`` in ``sums`` gives ``running_x`` (up to and including the row) and ``total_x``. In
     ``previous`` it gives ``previous_x``, and in ``following`` it gives ``next_x``. None may hold nulls.
     """
-    ranged = _in_ranges(rows, order_by, by)
-    run, across = _within_run(), _across_runs()
-    added, per_run, carried = {}, {}, {}
+    ranged, run = _in_ranges(rows, order_by, by), _within_run()
+    so_far, whole = run.rowsBetween(Window.unboundedPreceding, Window.currentRow), _whole(run)
+    added = {}
     for name in sums:
-        added[f"running_{name}"] = F.sum(name).over(run.rowsBetween(Window.unboundedPreceding, 0))
-        added[f"total_{name}"] = F.sum(name).over(_whole(run))
-        per_run[f"sum_{name}"] = F.sum(name)
-        carried[f"running_{name}"] = _sum_of_earlier_runs(f"sum_{name}")
-        carried[f"total_{name}"] = F.sum(f"sum_{name}").over(_whole(across))
-    for name in previous:
-        added[f"previous_{name}"] = F.lag(name).over(run)
-        per_run[f"last_{name}"] = F.max_by(name, "_position")
-        carried[f"previous_{name}"] = F.lag(f"last_{name}").over(across)
-    for name in following:
-        added[f"next_{name}"] = F.lead(name).over(run)
-        per_run[f"first_{name}"] = F.min_by(name, "_position")
-        carried[f"next_{name}"] = F.lead(f"first_{name}").over(across)
+        added |= {f"running_{name}": F.sum(name).over(so_far), f"total_{name}": F.sum(name).over(whole)}
+    added |= {f"previous_{name}": F.lag(name).over(run) for name in previous}
+    added |= {f"next_{name}": F.lead(name).over(run) for name in following}
 
     result = ranged.withColumns(added)
     if partition_count(ranged) > 1:
-        # Only a range's first and last group can reach beyond it: at most two rows per partition.
-        carries = (
-            ranged.groupBy(*_RUN)
-            .agg(*[value.alias(name) for name, value in per_run.items()])
-            .select(
-                *_RUN,
-                F.struct(*[value.alias(name) for name, value in carried.items()]).alias("_carry"),
-                F.count("*").over(_whole(across)).alias("_runs"),
-            )
-            .where(F.col("_runs") > 1)
-        )
-        result = result.join(F.broadcast(carries), _RUN, "left").withColumns(
-            {name: _corrected(name) for name in added}
-        )
+        carries = F.broadcast(_carries(ranged, sums, previous, following))
+        result = result.join(carries, _RUN, "left").withColumns({name: _corrected(name) for name in added})
     return result.select(*_original_columns(rows, by), *added)
 
 
+def _carries(ranged: DataFrame, sums: Sequence[str], previous: Sequence[str], following: Sequence[str]) -> DataFrame:
+    """What each run needs from the other runs of its group.
+
+    Only a range's first and last group can reach beyond it, so there are at most two rows per partition.
+    """
+    across = _across_runs()
+    per_run, carried = [], []
+    for name in sums:
+        per_run.append(F.sum(name).alias(f"sum_{name}"))
+        carried.append(_sum_of_earlier(f"sum_{name}", across).alias(f"running_{name}"))
+        carried.append(F.sum(f"sum_{name}").over(_whole(across)).alias(f"total_{name}"))
+    for name in previous:
+        per_run.append(F.max_by(name, "_position").alias(f"last_{name}"))
+        carried.append(F.lag(f"last_{name}").over(across).alias(f"previous_{name}"))
+    for name in following:
+        per_run.append(F.min_by(name, "_position").alias(f"first_{name}"))
+        carried.append(F.lead(f"first_{name}").over(across).alias(f"next_{name}"))
+    return (
+        ranged.groupBy(*_RUN)
+        .agg(*per_run)
+        .select(*_RUN, F.struct(*carried).alias("_carry"), F.count("*").over(_whole(across)).alias("_runs"))
+        .where(F.col("_runs") > 1)
+    )
+
+
 def _corrected(name: str) -> Column:
     local, carried = F.col(name), F.col("_carry")[name]
     if name.startswith("running_"):
@@ -144,41 +149,31 @@ def _corrected(name: str) -> Column:
     return F.coalesce(carried, local) if name.startswith("total_") else F.coalesce(local, carried)
 
 
-def even_quantiles(value: Column | str, steps: int) -> Column:
-    """A sketch of the quantiles 0, 1/steps, ..., 1, each off by at most a tenth of a step in rank."""
-    shares = F.expr(f"array({', '.join(f'{step / steps!r}D' for step in range(steps + 1))})")
-    return F.percentile_approx(value, shares, 10 * steps)
-
-
 def top_conditions(rows: DataFrame, score: str, key: str, sizes: Sequence[Callable[[int], int]]) -> list[Column]:
     """One filter per size that admits exactly the ``size(n)`` highest of ``n`` scores, ties by lower key.
 
-    The table is neither sorted nor shuffled. A sketch brackets each cut, and only the rows inside the
-    bracket are ordered to find the last one admitted. The sketch affects the cost, never the answer.
+    The table is neither sorted nor shuffled. Counts per band of [0, 1] locate each cut, and only the rows
+    of that band are ranked to find the last one admitted. A crowded band costs time, never exactness.
     """
     value = F.col(score)
-    n, quantiles = rows.agg(F.count("*"), even_quantiles(score, SKETCH_STEPS)).first()
-    wanted = [size(n) for size in sizes]
-    brackets = []
-    for k in sorted({k for k in wanted if 0 < k < n}):
-        step = (n - k + 1) * SKETCH_STEPS // n
-        low = quantiles[step - 1] if step >= 1 else -math.inf
-        high = quantiles[step + 2] if step + 2 <= SKETCH_STEPS else math.inf
-        brackets.append({"k": k, "low": low, "high": high})
+    band = F.floor(F.greatest(F.lit(0.0), F.least(F.lit(1.0), value)) * SCORE_BANDS)
+    counts = sorted(rows.groupBy(band).count().collect(), reverse=True)
+    above = list(accumulate((count for _, count in counts), initial=0))
+    wanted = [size(above[-1]) for size in sizes]
+    cuts = {}
+    for k in wanted:
+        if 0 < k < above[-1]:
+            index = bisect_left(above, k) - 1
+            cuts[counts[index][0], k - above[index]] = k
 
     conditions = {}
-    if brackets:
-        inside = value <= F.col("high")
-        candidates = (
-            rows.select(score, key, one_row_each(brackets))
-            .where(value >= F.col("low"))
-            .groupBy("k", F.when(inside, value).alias(score), F.when(inside, F.col(key)).alias(key))
-            .agg(F.count("*").alias("n"))
-        )
-        counted = with_running(candidates, [value.desc_nulls_first(), key], by=["k"], sums=["n"])
-        reached = F.col("running_n")
-        for last in counted.where((reached >= F.col("k")) & (reached - F.col("n") < F.col("k"))).collect():
-            conditions[last["k"]] = (value > last[score]) | ((value == last[score]) & (F.col(key) <= last[key]))
+    if cuts:
+        near = rows.select(score, key, band.alias("_band")).where(F.col("_band").isin([number for number, _ in cuts]))
+        ranked = with_rank(near, [value.desc(), key], by=["_band"], rank="_rank", size="_size")
+        is_last = reduce(or_, [(F.col("_band") == number) & (F.col("_rank") == rank) for number, rank in cuts])
+        for last in ranked.where(is_last).collect():
+            among_ties = (value == last[score]) & (F.col(key) <= last[key])
+            conditions[cuts[last["_band"], last["_rank"]]] = (value > last[score]) | among_ties
     return [conditions.get(k, F.lit(k > 0)) for k in wanted]
 
 

@@ -44,6 +44,13 @@ def row_tree_pairs(n_rows: int, trees: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield np.tile(np.arange(n_rows), len(some)), np.repeat(some, n_rows)
 
 
+def by_node(nodes: np.ndarray, buds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A table that gives each bud's value at its node, and -1 at all other nodes."""
+    table = np.full(len(nodes), -1)
+    table[buds["node"]] = values
+    return table
+
+
 class Sample(NamedTuple):
     """Bootstrap draws: a row, the bud that it has reached, and ``2 * copies + label``."""
 
@@ -54,16 +61,19 @@ class Sample(NamedTuple):
 
 def samples(
     nodes: np.ndarray, bud_at: np.ndarray, trees: np.ndarray, codes: np.ndarray, labels: np.ndarray, draws: np.ndarray
-) -> Iterator[Sample]:
-    """The rows that each of ``trees`` draws and that end in a node with a bud (``bud_at`` is -1 elsewhere)."""
+) -> Iterator[tuple[slice, Sample]]:
+    """The rows that each of ``trees`` draws and that reach a bud, a few trees at a time.
+
+    Buds are ordered by tree, so each sample comes with a slice of them, from whose start it counts.
+    """
     for rows, roots in row_tree_pairs(len(codes), trees):
         copies = _COPIES.take((mix(draws.view(np.uint64).take(rows), roots) >> 52).view(np.int64))
         drawn = np.flatnonzero(copies > 0)
         buds = bud_at.take(descend(nodes, codes, rows.take(drawn), roots.take(drawn)))
         drawn, buds = drawn[buds >= 0], buds[buds >= 0]
         if len(drawn):
-            rows = rows.take(drawn)
-            yield Sample(rows, buds, 2 * copies.take(drawn) + labels.take(rows).astype(np.uint8))
+            rows, reached = rows.take(drawn), slice(buds.min(), buds.max() + 1)
+            yield reached, Sample(rows, buds - reached.start, 2 * copies.take(drawn) + labels.take(rows))
 
 
 class Grower(NamedTuple):
@@ -119,8 +129,7 @@ class Grower(NamedTuple):
             parents = buds["node"].take(sample.buds)
             nodes, buds = self.branch(nodes, buds, splits.compress(splits["gain"] > 0))
             buds = buds.compress(buds["levels"] > 0)
-            bud_at = np.full(len(nodes), -1)
-            bud_at[buds["node"]] = np.arange(len(buds))
+            bud_at = by_node(nodes, buds, np.arange(len(buds)))
             reached = bud_at.take(descend(nodes, codes, sample.rows, parents, steps=1))
             going = np.flatnonzero(reached >= 0)
             sample = Sample(sample.rows.take(going), reached.take(going), sample.kinds.take(going))

@@ -1,0 +1,200 @@
+"""Growing a forest across the cluster, after PLANET (Panda et al., VLDB 2009).
+
+* Nodes with many rows form the *crown*. One job splits a whole level of it from merged histograms.
+* Once a node has few enough rows, a shuffle brings them together and a task grows the rest of its
+  subtree. Such nodes are packed into *lots* with a bounded number of rows.
+* Tasks need the crown to route rows. Trees are therefore grown in *groves*: as many at a time as keep
+  their crown within the broadcast limit. Up to some hundred million rows, one grove holds them all.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from stayward.functions.bounded import broadcast_limit, small_table
+from stayward.models.bagging import BUD, Grower, by_node, mix, samples
+from stayward.models.histograms import PARTIAL_SCHEMA, choose_splits, code_matrix, partial_row
+from stayward.models.nodes import CELL_BITS, NODE, SPLIT, add_histograms, best_splits, leaves, run_starts
+from stayward.session import checkpoint, partition_count
+
+SUBTREE_ROWS = 500_000
+LOT_ROWS = 1_000_000
+TASKS_PER_CORE = 100
+BUDS_PER_SHARD = 64
+TASK_HISTOGRAM_CELLS = 2_000_000
+
+
+class Crown(NamedTuple):
+    """The upper nodes of a grove, in which tree ``t`` starts at node ``t``, and ``buds`` among its leaves."""
+
+    nodes: np.ndarray
+    buds: np.ndarray
+
+    def trees(self) -> np.ndarray:
+        return np.unique(self.buds["tree"])
+
+    def share(self, spark: SparkSession, values: np.ndarray | None = None) -> Broadcast:
+        """Broadcast nodes, buds, and a table from node to the bud's position or its entry in ``values``."""
+        values = np.arange(len(self.buds)) if values is None else values
+        return spark.sparkContext.broadcast((*self, by_node(self.nodes, self.buds, values)))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        return small_table(spark, [(self.nodes.tobytes(), self.buds.tobytes())], "nodes binary, buds binary")
+
+    @classmethod
+    def from_row(cls, row: Row) -> Self:
+        return cls(np.frombuffer(row.nodes, NODE), np.frombuffer(row.buds, BUD))
+
+
+def subtree_arrays(subtrees: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From rows of a subtree table: the leaves of the crown to replace, and the nodes that replace them."""
+    for row in subtrees.select(["places", "nodes"]).to_pylist():
+        yield np.frombuffer(row["places"], BUD["node"]), np.frombuffer(row["nodes"], NODE)
+
+
+def lot_visits(visits: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """From arrays of rows and their lots, the distinct pairs as lots and rows, ordered by lot."""
+    packed = [lots.astype(np.int64) << 32 | rows for rows, lots in visits]
+    pairs = np.sort(np.concatenate([np.empty(0, np.int64), *packed]))
+    pairs = pairs.take(run_starts(pairs))
+    return (pairs >> 32).astype(np.int32), pairs & 0xFFFFFFFF
+
+
+def _records(batch: pa.RecordBatch) -> np.ndarray:
+    """Training rows as fixed-width records, which travel to their lots as plain bytes."""
+    codes = code_matrix(batch["_codes"])
+    records = np.empty(len(batch), _record_type(codes.shape[1]))
+    records["codes"], records["label"], records["draw"] = codes, batch["label"], batch["draw"]
+    return records
+
+
+def _record_type(n_columns: int) -> np.dtype:
+    return np.dtype([("codes", "<u2", (n_columns,)), ("label", "u1"), ("draw", "<i8")])
+
+
+def _fields(records: np.ndarray) -> list[np.ndarray]:
+    return [np.ascontiguousarray(records[name]) for name in records.dtype.names]
+
+
+def _split_level(rows: DataFrame, grower: Grower, crown: Crown) -> np.ndarray:
+    """One job over all rows: the best split of each bud that has one."""
+    shared, buds_per_shard, most_cells = crown.share(rows.sparkSession), BUDS_PER_SHARD, TASK_HISTOGRAM_CELLS
+
+    def in_shards(parts: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        histogram = add_histograms(parts)
+        shards = (histogram[0] >> CELL_BITS) // buds_per_shard
+        starts = run_starts(shards)
+        return map(partial_row, shards[starts].tolist(), np.hsplit(histogram, starts[1:]))
+
+    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, buds, bud_at = shared.value
+        trees, parts, n_cells = np.unique(buds["tree"]), [], 0
+        for batch in batches:
+            codes, labels, draws = _fields(_records(batch))
+            for reached, sample in samples(nodes, bud_at, trees, codes, labels, draws):
+                parts.append(grower.histogram(codes, sample, buds["seed"][reached]))
+                parts[-1][0] += reached.start << CELL_BITS
+                n_cells += parts[-1].shape[1]
+                if n_cells > most_cells:
+                    # Merging usually frees the memory. If the buds are too many for that, pass the sums on.
+                    parts, n_cells = [add_histograms(parts)], 0
+                    if parts[0].shape[1] > most_cells:
+                        yield from in_shards([parts.pop()])
+        if parts:
+            yield from in_shards(parts)
+
+    chosen = choose_splits(
+        rows.mapInArrow(histograms, PARTIAL_SCHEMA),
+        lambda _, histogram: best_splits(histogram, grower.layout, grower.min_leaf_rows),
+        n_shards=math.ceil(len(crown.buds) / buds_per_shard),
+        parts_per_shard=partition_count(rows),
+        cells_per_shard=buds_per_shard * len(grower.layout.feature_of_cell),
+    )
+    shared.unpersist()
+    splits = np.concatenate([np.empty(0, SPLIT), *(chosen[shard] for shard in sorted(chosen))])
+    return splits[splits["gain"] > 0]
+
+
+def _grow_crown(rows: DataFrame, grower: Grower, roots: Crown) -> Crown | None:
+    """Split level by level until every leaf is small or final; all leaves then are the crown's buds.
+
+    Gives up on several trees whose crown outgrows the broadcast limit.
+    """
+    (nodes, buds), ends = roots, []
+    while len(buds):
+        splits = _split_level(rows, grower, Crown(nodes, buds))
+        unsplit = np.delete(buds, splits["node"])
+        unsplit["levels"] = 0
+        nodes, children = grower.branch(nodes, buds, splits)
+        if len(roots.buds) > 1 and len(nodes) * (NODE.itemsize + BUD.itemsize) > broadcast_limit(rows.sparkSession):
+            return None
+        large = (children["levels"] > 0) & (children["rows"] > SUBTREE_ROWS)
+        ends += [unsplit, children[~large]]
+        buds = children[large]
+
+    buds = np.sort(np.concatenate(ends), order=["tree", "node"])
+    work = buds["rows"] * (buds["levels"] > 0)
+    lot_rows = min(LOT_ROWS, work.sum() // rows.sparkSession.sparkContext.defaultParallelism + 1)
+    buds["lot"] = (np.cumsum(work) - work) // lot_rows
+    return Crown(nodes, buds)
+
+
+def _grow_subtrees(rows: DataFrame, grower: Grower, crown: Crown) -> DataFrame:
+    """Send each row to the lots whose bootstrap samples hold it, and finish each lot's subtrees."""
+    shared = Crown(crown.nodes, crown.buds[crown.buds["levels"] > 0]).share(rows.sparkSession)
+    record_type = _record_type(grower.layout.column.max() + 1)
+
+    def dispatch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, buds, bud_at = shared.value
+        trees = np.unique(buds["tree"])
+        for records in map(_records, batches):
+            drawn = samples(nodes, bud_at, trees, *_fields(records))
+            lots, members = lot_visits((sample.rows, buds["lot"][reached][sample.buds]) for reached, sample in drawn)
+            starts = run_starts(lots)
+            offsets = (np.append(starts, len(lots)) * records.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(members))]
+            yield pa.record_batch({"lot": lots[starts], "rows": pa.Array.from_buffers(pa.binary(), len(starts), buffers)})
+
+    def finish(members: pa.Table) -> pa.Table:
+        nodes, buds, _ = shared.value
+        lot = members["lot"][0].as_py()
+        codes, labels, draws = _fields(np.frombuffer(b"".join(members["rows"].to_pylist()), record_type))
+        buds, grown = buds[buds["lot"] == lot], {}
+        bud_at = by_node(nodes, buds, np.arange(len(buds)))
+        for reached, sample in samples(nodes, bud_at, np.unique(buds["tree"]), codes, labels, draws):
+            places = buds["node"][reached]
+            grown[places.tobytes()] = grower.finish(nodes[places], buds[reached], codes, sample).tobytes()
+        return pa.table({"lot": np.full(len(grown), lot, np.int32), "places": [*grown], "nodes": [*grown.values()]})
+
+    n_tasks = min(int(crown.buds["lot"].max()) + 1, TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    return (
+        rows.mapInArrow(dispatch, "lot int, rows binary")
+        .repartitionById(n_tasks, "lot")
+        .groupBy("lot")
+        .applyInArrow(finish, "lot int, places binary, nodes binary")
+    )
+
+
+def grow_groves(rows: DataFrame, grower: Grower, depths: np.ndarray, seed: int) -> Iterator[list[DataFrame]]:
+    """Grow one tree per entry of ``depths`` on rows of ``_codes, label, draw``.
+
+    Yields each grove's crown and subtrees as checkpointed tables with its number, ``grove``.
+    """
+    nodes, roots = leaves(np.full(len(depths), 0.5)), np.zeros(len(depths), BUD)
+    roots["node"] = roots["tree"] = np.arange(len(depths))
+    roots["levels"], roots["seed"] = depths, mix(np.array([seed]).astype(np.uint64), roots["tree"])
+    grove, n_trees = 0, len(roots)
+    while len(roots):
+        crown = _grow_crown(rows, grower, Crown(nodes, roots[:n_trees]))
+        if crown is None:
+            n_trees //= 2
+            continue
+        tables = crown.to_table(rows.sparkSession), _grow_subtrees(rows, grower, crown)
+        yield [checkpoint(table.withColumn("grove", F.lit(grove))) for table in tables]
+        grove, roots = grove + 1, roots[n_trees:]

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayward.functions.expressions import sigmoid
+from stayward.functions.expressions import DEFAULT_SEED, sigmoid
 from stayward.models.base import PROBABILITY, TrainingSet
 from stayward.operators.labels import with_class_weight
 from stayward.operators.preparation import Preparation
@@ -50,14 +50,16 @@ class MLlibModel:
         return cls(Preparation.from_record(record["preparation"], tables["vocabulary"]), tables["pipeline"])
 
 
-def fit(training: TrainingSet, classifier: Estimator, balanced: bool = False) -> MLlibModel:
+def with_params(classifier: Estimator, values: Mapping[str, Any]) -> Estimator:
+    """A copy of the classifier with parameters set by name."""
+    return classifier.copy({classifier.getParam(name): value for name, value in values.items()})
+
+
+def fit(training: TrainingSet, classifier: Estimator, balanced: bool = False, seed: int = DEFAULT_SEED) -> MLlibModel:
     """Fit a copy of the classifier on the prepared rows. ``balanced`` weights both classes equally."""
-    classifier = classifier.copy()
-    columns = {**_COLUMNS, "labelCol": training.roles.label}
-    classifier.setParams(**{name: column for name, column in columns.items() if classifier.hasParam(name)})
-    rows = training.rows
+    wanted = {**_COLUMNS, "labelCol": training.roles.label, "seed": seed}
+    rows, params = training.rows, {name: value for name, value in wanted.items() if classifier.hasParam(name)}
     if balanced:
-        classifier.setParams(weightCol="weight")
-        rows = with_class_weight(rows, training.roles, training.sizes)
-    pipeline = Pipeline(stages=[classifier]).fit(training.preparation.with_vector(rows, "_features"))
-    return MLlibModel(training.preparation, pipeline)
+        rows, params["weightCol"] = with_class_weight(rows, training.roles, training.sizes, "_weight"), "_weight"
+    pipeline = Pipeline(stages=[with_params(classifier, params)])
+    return MLlibModel(training.preparation, pipeline.fit(training.preparation.with_vector(rows, "_features")))

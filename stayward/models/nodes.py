@@ -58,6 +58,15 @@ def descend(
     return reached
 
 
+def leaf_of(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Each row's leaf in one small tree. Testing all rows at every node beats looking up each row's node."""
+    reached = np.zeros(columns.shape[1], np.min_scalar_type(len(tree)))
+    for node, (skip, _, column, low, span) in enumerate(tree.tolist()):
+        if skip:
+            reached += (reached == node) * (reached.dtype.type(skip) + (columns[column] - low > span))
+    return reached
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a new value begins."""
     changed = np.ones(len(values), bool)

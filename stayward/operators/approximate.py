@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayward.functions.binning import with_edges_reached
-from stayward.functions.bounded import lookup
+from stayward.functions.bounded import for_sketching, lookup
 from stayward.functions.expressions import ceil_div
-from stayward.functions.ordering import even_quantiles
 from stayward.operators.metrics import curve_areas, label_counts
 
 QUANTILE_STEPS = 2000
@@ -21,8 +20,9 @@ QUANTILE_STEPS = 2000
 
 def _cell_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Label counts and their running sums per cell, from the highest scores down."""
-    positives = scored.where(F.col("label") == 1)
-    sketch = F.array_distinct(even_quantiles(F.col("score") + 0.0, QUANTILE_STEPS)).alias("cuts")
+    positives = for_sketching(scored.where(F.col("label") == 1))
+    shares = F.expr(f"array({', '.join(f'{step / QUANTILE_STEPS}D' for step in range(QUANTILE_STEPS + 1))})")
+    sketch = F.array_distinct(F.percentile_approx(F.abs("score"), shares, 10 * QUANTILE_STEPS)).alias("cuts")
     if by:
         cuts = lookup(positives.groupBy(*by).agg(sketch).select(F.struct(*by).alias("group"), "cuts"))
         rows = scored.select(*by, "label", "score").join(cuts, F.struct(*by) == F.col("group"), "left")

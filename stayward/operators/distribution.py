@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayward.functions.bounded import for_sketching
 from stayward.functions.expressions import number, one_row_each
 from stayward.functions.ordering import with_running
 
@@ -79,7 +80,7 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Sketched percentiles in one pass, each within ``rank_error * n`` ranks: ``feature, pct, n, estimate``."""
     shares = [percent / 100 for percent in percents]
-    sketches = rows.agg(
+    sketches = for_sketching(rows).agg(
         *[
             F.struct(
                 F.count(number(name)).alias("n"),

@@ -43,8 +43,8 @@ def read_scenarios(table: DataFrame) -> list[Scenario]:
 
 def each_scenario(scenarios: Sequence[Scenario]) -> Column:
     """A generator that repeats an aggregated row for every scenario, adding the scenario's fields."""
-    structs = [F.struct(*map(F.lit, astuple(scenario))) for scenario in scenarios]
-    return F.inline(F.array(*structs).cast(f"array<struct<{_SCENARIO_FIELDS}>>"))
+    structs = F.array(*[F.struct(*map(F.lit, astuple(scenario))) for scenario in scenarios])
+    return F.inline(structs.cast(f"array<struct<{_SCENARIO_FIELDS}>>"))
 
 
 def with_expected_value(targeted: DataFrame, scenario: Scenario = BASELINE) -> DataFrame:

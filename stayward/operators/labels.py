@@ -53,7 +53,9 @@ def balanced_weights(sizes: dict[int, int]) -> list[float]:
     return [n / (len(sizes) * sizes[label]) if label in sizes else 0.0 for label in LABELS]
 
 
-def with_class_weight(rows: DataFrame, roles: ColumnRoles, sizes: dict[int, int] | None = None) -> DataFrame:
-    """Add the ``weight`` that makes both classes count equally. Pass ``sizes`` if they are known."""
+def with_class_weight(
+    rows: DataFrame, roles: ColumnRoles, sizes: dict[int, int] | None = None, name: str = "weight"
+) -> DataFrame:
+    """Add the weight that makes both classes count equally. Pass ``sizes`` if they are known."""
     weights = balanced_weights(class_sizes(rows, roles) if sizes is None else sizes)
-    return labelled(rows, roles).withColumn("weight", F.get(F.lit(weights), F.col(roles.label)))
+    return labelled(rows, roles).withColumn(name, F.get(F.lit(weights), F.col(roles.label)))

@@ -35,6 +35,11 @@ def as_scored(rows: DataFrame, label: str, score: str, key: Sequence[str] = ())
     return rows.where(F.col(label).isin(*LABELS) & F.col(score).between(0.0, 1.0)).withColumns(columns)
 
 
+def with_prediction(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Add ``predicted``: 1 where the score reaches the threshold, equality included."""
+    return scored.withColumn("predicted", prediction(F.col("score"), threshold))
+
+
 def label_counts() -> list[Column]:
     return [F.sum("label").alias("positives"), F.sum(1 - F.col("label")).alias("negatives")]
 
@@ -78,18 +83,31 @@ def _steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return running.withColumnsRenamed({"running_positives": "tp", "running_negatives": "fp"})
 
 
+def auc_of_ranges() -> Column:
+    """``roc_auc`` as an aggregate over disjoint score ranges, whose ``range_no`` rises as scores fall.
+
+    Each brings its ``positives``, ``negatives`` and the ordered ``pairs`` inside it. Pairs across ranges
+    follow from the totals.
+    """
+
+    def add(above: Column, scores: Column) -> Column:
+        pairs = above["pairs"] + scores["pairs"] + above["positives"] * scores["negatives"]
+        return F.struct((above["positives"] + scores["positives"]).alias("positives"), pairs.alias("pairs"))
+
+    ranges = F.sort_array(F.collect_list(F.struct("range_no", "positives", "negatives", "pairs")))
+    pairs = F.aggregate(ranges, F.struct(F.lit(0.0).alias("positives"), F.lit(0.0).alias("pairs")), add)["pairs"]
+    return F.try_divide(pairs, _all_pairs()).alias("roc_auc")
+
+
 def _auc_and_hits(scored: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
-    """Pairs inside a score range are counted there; pairs across ranges follow from the ranges' totals."""
-    keys = [*by, F.desc("score")]
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    within_range = Window.partitionBy("range_no", *by).orderBy(F.desc("score")).rowsBetween(*so_far)
-    across_ranges = Window.partitionBy(*by).orderBy("range_no").rowsBetween(*so_far)
+    """One range per partition. Nothing is joined back to the ranges, so they need no checkpoint."""
+    within_range = Window.partitionBy("range_no", *by).orderBy(F.desc("score"))
     ranges = (
         scored.groupBy(*by, "score")
         .agg(*label_counts())
-        .repartitionByRange(*keys)
+        .repartitionByRange(*by, F.desc("score"))
         .withColumn("range_no", F.spark_partition_id())
-        .withColumn("tp", F.sum("positives").over(within_range))
+        .withColumn("tp", F.sum("positives").over(within_range.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("range_no", *by)
         .agg(
             _ordered_pairs().alias("pairs"),
@@ -98,12 +116,11 @@ def _auc_and_hits(scored: DataFrame, by: Sequence[str], threshold: float) -> Dat
             _sum_where_flagged("positives", threshold).alias("hits"),
             _sum_where_flagged("negatives", threshold).alias("false_alarms"),
         )
-        .withColumn("higher", (F.sum("positives").over(across_ranges) - F.col("positives")).cast("double"))
     )
     return ranges.groupBy(*by).agg(
         F.sum("positives").alias("n_positive"),
         F.sum("negatives").alias("n_negative"),
-        F.try_divide(F.sum(F.col("pairs") + F.col("higher") * F.col("negatives")), _all_pairs()).alias("roc_auc"),
+        auc_of_ranges(),
         F.sum("hits").alias("tp"),
         F.sum("false_alarms").alias("fp"),
     )
@@ -176,10 +193,8 @@ def pr_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = (), threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """``actual, predicted, n``: always four rows per group."""
     cells = {f"n_{actual}{predicted}": (actual, predicted) for actual in LABELS for predicted in LABELS}
-    flagged = prediction(F.col("score"), threshold)
-    counts = scored.groupBy(*by).agg(
-        *[F.count_if((F.col("label") == a) & (flagged == p)).alias(name) for name, (a, p) in cells.items()]
-    )
+    sizes = [F.count_if((F.col("label") == a) & (F.col("predicted") == p)).alias(n) for n, (a, p) in cells.items()]
+    counts = with_prediction(scored, threshold).groupBy(*by).agg(*sizes)
     return counts.select(
         *by, one_row_each({"actual": a, "predicted": p, "n": F.col(name)} for name, (a, p) in cells.items())
     )

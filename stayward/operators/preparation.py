@@ -213,16 +213,17 @@ class Preparation:
 
     def matrix_entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The feature matrix as ``slot, encoded_name, feature_value``, without the indicators that are zero."""
-        entries = [
-            F.struct(F.lit(slot), F.lit(scale.feature), scale.standardised()) for slot, scale in enumerate(self.numbers)
-        ]
+        entries = [(slot, scale.feature, scale.standardised()) for slot, scale in enumerate(self.numbers)]
         starts = accumulate((coding.width for coding in self.categories), initial=len(self.numbers))
         entries += [
-            F.struct(F.col(coding.slot_column) + start, coding.encoded_name(), F.lit(1.0))
+            (F.col(coding.slot_column) + start, coding.encoded_name(), 1.0)
             for coding, start in zip(self.categories, starts, strict=False)
         ]
-        matrix = F.array(*entries).cast("array<struct<slot: int, encoded_name: string, feature_value: double>>")
-        return self.with_slots(rows).select(*keep, F.inline(matrix)).where(F.col("slot").isNotNull())
+        matrix = one_row_each(
+            ({"slot": slot, "encoded_name": name, "feature_value": value} for slot, name, value in entries),
+            if_none="slot int, encoded_name string, feature_value double",
+        )
+        return self.with_slots(rows).select(*keep, matrix).where(F.col("slot").isNotNull())
 
     def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the feature matrix as an MLlib vector column."""

@@ -37,10 +37,9 @@ def class_balance(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
 
 def unpivot_categories(features: Sequence[str], overall: bool = False) -> Column:
     """A generator of ``feature`` and ``category``; with ``overall`` also the segment ('all', '')."""
-    segments = [F.struct(F.lit(name), F.col(name).cast("string")) for name in features]
-    segments += [F.struct(F.lit("all"), F.lit(""))] if overall else []
-    segment_type = "struct<feature: string, category: string>"
-    return F.inline(F.array(*[segment.cast(segment_type) for segment in segments]).cast(f"array<{segment_type}>"))
+    segments = [{"feature": name, "category": F.col(name).cast("string")} for name in features]
+    segments += [{"feature": "all", "category": ""}] if overall else []
+    return one_row_each(segments, if_none="feature string, category string")
 
 
 def segment_counts(rows: DataFrame, roles: ColumnRoles, overall: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayward.functions.expressions import days
 from stayward.functions.ordering import latest_per, with_running
 from stayward.session import checkpoint
 
@@ -58,7 +59,7 @@ def exit_warnings(exits: DataFrame, scored: DataFrame, horizon_days: int = HORIZ
     counts are differences of running sums at the two markers.
     """
     exited_at = F.col("exited_at")
-    opens_at = exited_at - F.make_dt_interval(F.lit(horizon_days))
+    opens_at = exited_at - days(horizon_days)
     markers = (
         exits.where(exited_at.isNotNull())
         .select("customer_id", "exited_at")

@@ -74,6 +74,14 @@ SELECT *, valid_auc IS NOT NULL AND row_number() OVER (
 FROM (SELECT model_name, count(*) AS n_valid, {_AUC_SQL} AS valid_auc FROM {_ranked_sql(_VALID_SQL)} GROUP BY ALL)"""
 
 
+def threshold_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out score turned into a yes or no at the default threshold."""
+    return metrics.with_prediction(holdout_scores(spark, data_dir)).select("score_id", "y_true", "y_prob", "predicted")
+
+
+THRESHOLD_LABEL_SQL = f"SELECT score_id, y_true, y_prob, (y_prob >= 0.5)::INT AS predicted FROM {HOLDOUT_SQL}"
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by true and predicted class at the default threshold, per model and split."""
     return metrics.confusion_matrix(holdout_scores(spark, data_dir), _GROUP)
@@ -269,3 +277,25 @@ WITH winner AS (
 SELECT winner.*, coalesce(n, 0) AS n_test, {", ".join(metrics.SUMMARY_MEASURES)}
 FROM winner
 LEFT JOIN (FROM ({_summary_sql("(SELECT threshold FROM winner)")}) WHERE split_name = 'test') USING (model_name)"""
+
+
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the written JSON report as a row, the form in which runs can be tracked over time."""
+    output_dir = new_run_dir(spark, "report")
+    evaluate(holdout_scores(spark, data_dir), output_dir)
+    report = read_report(spark, output_dir)
+    entries = [("model_comparison", name, entry) for name, entry in report["model_comparison"].items()]
+    if report["best_model_name"] is not None:
+        entries.append(("test_metrics", report["best_model_name"], report["test_metrics"]))
+    figures = [(section, name, *figure) for section, name, entry in entries for figure in entry.items()]
+    return small_table(spark, figures, "section string, model_name string, measure string, figure double")
+
+
+RUN_REPORT_SQL = f"""
+SELECT 'model_comparison' AS section, model_name, measure, figure
+FROM (SELECT model_name, n_valid, valid_auc AS valid_roc_auc FROM ({MODEL_SELECTION_SQL}))
+     UNPIVOT INCLUDE NULLS (figure FOR measure IN (n_valid, valid_roc_auc))
+UNION ALL
+SELECT 'test_metrics', model_name, measure, figure
+FROM ({WINNER_REPORT_SQL})
+     UNPIVOT INCLUDE NULLS (figure FOR measure IN (n_test, threshold, {", ".join(metrics.SUMMARY_MEASURES)}))"""

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayward.jobs.load import extract_model_input
-from stayward.operators import preparation
-from stayward.operators.labels import model_input, with_class_weight
+from stayward.operators import labels, preparation
 from stayward.operators.preparation import Preparation
 from stayward.operators.sampling import DEFAULT_FOLDS, with_folds, with_ordered_folds, with_split
 from stayward.operators.snapshots import distinct_snapshots
@@ -84,6 +83,14 @@ SELECT row_num, credit_score, geography, gender, age, tenure, {number_sql("balan
 FROM {LABELLED_SQL}"""
 
 
+def drop_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table without the columns that name a person. The row number stays as its key."""
+    return labels.drop_identifiers(bank_customers(spark, data_dir), BANK)
+
+
+DROP_IDENTIFIERS_SQL = "SELECT * EXCLUDE (customer_id, surname) FROM bank_customers"
+
+
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots' numbers, with missing ones filled by the exact training median."""
     learned, new = _learned_and_new(spark, data_dir, _NUMBERS)
@@ -142,7 +149,7 @@ JOIN slots USING (encoded_name)"""
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row weights that make leavers and stayers count equally in a fit."""
-    return _by_row(with_class_weight(bank_customers(spark, data_dir), BANK), "weight")
+    return _by_row(labels.with_class_weight(bank_customers(spark, data_dir), BANK), "weight")
 
 
 CLASS_WEIGHTS_SQL = f"""
@@ -163,7 +170,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preparation statistics of each fold, learned from the other folds so that tuning leaks nothing."""
-    dealt = with_ordered_folds(model_input(bank_customers(spark, data_dir), BANK), BANK)
+    dealt = with_ordered_folds(labels.model_input(bank_customers(spark, data_dir), BANK), BANK)
     return preparation.fold_statistics(dealt, BANK, DEFAULT_FOLDS)
 
 

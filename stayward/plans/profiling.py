@@ -9,7 +9,7 @@ from stayward.functions.bounded import lookup
 from stayward.jobs.profile import profile_cells, write_profile
 from stayward.operators import profile
 from stayward.operators.distribution import approximate_quantiles
-from stayward.operators.labels import labelled
+from stayward.operators.labels import class_cohort, labelled
 from stayward.plans.inputs import LABELLED_SQL, bank_customers, categories_sql, numbers_sql
 from stayward.roles import BANK, ColumnRoles
 from stayward.session import new_run_dir
@@ -87,6 +87,14 @@ CORRELATION_MATRIX_SQL = " UNION ALL ".join(
 )
 
 
+def leaver_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind one histogram, for drilling down: the leavers whose balance is known."""
+    return class_cohort(bank_customers(spark, data_dir), BANK, 1, "balance").select("row_num", "customer_id", "balance")
+
+
+LEAVER_BALANCES_SQL = "SELECT row_num, customer_id, balance FROM bank_customers WHERE exited = 1 AND NOT isnan(balance)"
+
+
 def class_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature summarised among leavers and among stayers."""
     return profile.cohort_summary(bank_customers(spark, data_dir), BANK)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayward.jobs.rescore import rescore_crm
-from stayward.jobs.score import export_scores
+from stayward.jobs.score import export_scores, score_table
+from stayward.models.bundle import save_bundle
 from stayward.models.scorecard import saved_scorers, score_with_each
 from stayward.operators import explain, monitoring
 from stayward.operators import snapshots as history
@@ -38,6 +39,17 @@ POSITIVE_PROBABILITY_SQL = f"""
 SELECT row_num, model_name, margin, churn_proba, churn_pred FROM {scored_sql("bank_customers", "saved_models")}"""
 
 
+def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the live model as a bundle, and score the customers with what is loaded back from it."""
+    output_dir = new_run_dir(spark, "bundle")
+    save_bundle(spark, live_model(spark, data_dir), BANK, f"{output_dir}/models")
+    scored = score_table(bank_customers(spark, data_dir), f"{output_dir}/models", output_dir)
+    return scored.select("row_num", "churn_proba", "churn_pred")
+
+
+SCORED_CUSTOMERS_SQL = f"SELECT row_num, churn_proba, churn_pred FROM {scored_sql('bank_customers', LIVE_MODEL_SQL)}"
+
+
 def scored_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshots with their scores, exported as CSV and read back, free text included."""
     return export_scores(snapshots(spark, data_dir), live_model(spark, data_dir), new_run_dir(spark, "export"))

@@ -3,15 +3,16 @@
 import json
 from collections.abc import Callable
 
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayward.functions.bounded import small_table
 from stayward.jobs.score import score_table
 from stayward.jobs.train import train, train_from_files
-from stayward.models import boosting, forest, logistic
+from stayward.models import boosting, forest, logistic, mllib
 from stayward.models.base import CrossValidation, Model, TrainingSet
-from stayward.models.search import BOOSTED, FOREST, LOGISTIC, Family, random_search
+from stayward.models.search import BOOSTED, FOREST, LOGISTIC, Family, mllib_family, random_search
 from stayward.operators import explain
 from stayward.operators.metrics import SUMMARY_MEASURES
 from stayward.operators.sampling import with_holdout, with_split
@@ -56,6 +57,11 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_score(spark, data_dir, boosting.fit)
 
 
+def fit_mllib_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for a classifier of the caller's choice, here MLlib's boosted trees, behind the same preparation."""
+    return _fit_and_score(spark, data_dir, lambda training: mllib.fit(training, GBTClassifier()))
+
+
 def _search(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
     return random_search(CrossValidation.of(bank_customers(spark, data_dir), BANK), family).to_table(spark)
 
@@ -75,6 +81,12 @@ def search_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _search(spark, data_dir, BOOSTED)
 
 
+def search_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same search over a classifier and space of the caller's choice: one decision tree, which people can read."""
+    space = {"maxDepth": (4, 5, 6, 8), "minInstancesPerNode": (20, 50), "impurity": ("gini", "entropy")}
+    return _search(spark, data_dir, mllib_family("decision_tree", DecisionTreeClassifier(), space, balanced=True))
+
+
 def boosting_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of boosting until the loss on a held-out tenth stops improving."""
     curve = boosting.fit_until_no_gain(bank_customers(spark, data_dir), BANK)

@@ -68,6 +68,12 @@ def partition_count(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few partitions for that, as one compressed file does."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * partition_count(rows) <= cores else rows
+
+
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Tasks for work that is heavy per row, where sizing partitions by bytes would leave cores idle."""
     useful = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / FEWEST_TASK_ROWS))

@@ -3,13 +3,18 @@
 None of these streams sets a watermark: a row counts however late it comes, so state is never evicted.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayward.functions.bounded import lookup
+from stayward.functions.expressions import days
 from stayward.models.base import PREDICTION, PROBABILITY, Scorer
 from stayward.operators.monitoring import with_month
-from stayward.operators.snapshots import exit_warnings, latest_snapshots
+from stayward.operators.snapshots import HORIZON_DAYS, exit_warnings, latest_snapshots
 from stayward.session import checkpoint
 from stayward.sources.tables import write_table
 from stayward.streaming.runtime import RunningStream, Sink
@@ -27,13 +32,23 @@ def keep_latest_risk(snapshots: DataFrame, scorer: Scorer, sink: Sink) -> Runnin
     return sink.upsert(latest, schema, ["customer_id"])
 
 
+def _without_nearby_copies(snapshots: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch. Streaming deduplication has no such step before its shuffle."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["snapshot_id"], return_index=True)[1])
+
+    return snapshots.mapInArrow(thin, snapshots.schema)
+
+
 def keep_monthly_risk(snapshots: DataFrame, scorer: Scorer, sink: Sink) -> RunningStream:
     """Keep totals per month and branch ('' if unknown), counting each snapshot once."""
     key = ["snapshot_month", "branch_code"]
+    scored = with_month(scorer.score(snapshots)).select("snapshot_id", *key, PROBABILITY, PREDICTION)
     totals = (
-        with_month(scorer.score(snapshots))
+        _without_nearby_copies(scored)
         .fillna("", ["branch_code"])
-        .select("snapshot_id", *key, PROBABILITY, PREDICTION)
         .dropDuplicates(["snapshot_id"])
         .groupBy(*key)
         .agg(F.count("*").alias("n"), F.sum(PREDICTION).alias("n_flagged"), F.avg(PROBABILITY).alias("mean_proba"))
@@ -42,11 +57,26 @@ def keep_monthly_risk(snapshots: DataFrame, scorer: Scorer, sink: Sink) -> Runni
     return sink.upsert(totals, schema, key)
 
 
+def _exits_near(exits: DataFrame, events: DataFrame) -> DataFrame:
+    """The exits that lie between a customer's first of the ``events`` and the horizon after their last."""
+    at = F.coalesce("snapshot_at", "exited_at")
+    spans = events.groupBy("customer_id").agg(F.min(at).alias("since"), (F.max(at) + days(HORIZON_DAYS)).alias("until"))
+    near = exits.join(lookup(spans), "customer_id").where(F.col("exited_at").between(F.col("since"), F.col("until")))
+    return near.select("customer_id", "exited_at").distinct()
+
+
+def _snapshots_before(snapshots: DataFrame, exits: DataFrame) -> DataFrame:
+    """The leavers' snapshots from the earliest window on. The constant date lets the scan skip older files."""
+    [since] = exits.agg((F.min("exited_at") - days(HORIZON_DAYS)).cast("string")).first()
+    recent = snapshots.where(F.col("snapshot_at") >= F.lit(since).cast("timestamp_ntz"))
+    return recent.join(lookup(exits.select("customer_id").distinct()), "customer_id", "semi")
+
+
 def keep_exit_warnings(exits: DataFrame, snapshots: DataFrame, scorer: Scorer, sink: Sink) -> RunningStream:
     """Keep ``operators.snapshots.exit_warnings`` current, whichever of the two streams delivers first.
 
     A stream-stream join would hold a busy customer's rows under one state key and emit all their pairs.
-    So each batch is logged under ``events``, and the exits of the customers it touches are recomputed.
+    So each batch is logged under ``events``, and only the exits that it can affect are recomputed.
     """
     scored = scorer.score(snapshots).select("customer_id", "snapshot_id", "snapshot_at", PREDICTION)
     dated = exits.where(F.col("exited_at").isNotNull()).select("customer_id", "exited_at")
@@ -60,10 +90,8 @@ def keep_exit_warnings(exits: DataFrame, snapshots: DataFrame, scorer: Scorer, s
     def rematch(batch: DataFrame, batch_no: int) -> DataFrame:
         arrived = write_table(batch, f"{log}/batch={batch_no}", partition_by=["kind"])
         history = exits.sparkSession.read.schema(events.schema).parquet(log)
-        touched = arrived.select("customer_id").distinct()
-        affected = checkpoint(history.where(F.col("kind") == "exit").join(lookup(touched), "customer_id", "semi"))
-        leavers = lookup(affected.select("customer_id").distinct())
-        return exit_warnings(affected, history.where(F.col("kind") == "snapshot").join(leavers, "customer_id", "semi"))
+        affected = checkpoint(_exits_near(history.where(F.col("kind") == "exit"), arrived))
+        return exit_warnings(affected, _snapshots_before(history.where(F.col("kind") == "snapshot"), affected))
 
     schema = (
         "customer_id bigint, exited_at timestamp_ntz, n_snapshots bigint, n_flagged bigint, "

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from stayward.operators import metrics
+from stayward.operators import bulk_auc, metrics
 from stayward.operators.thresholds import best_f1_threshold, grid_counts, threshold_sweep
 from tests.support import mean_precision, pairwise_auc, scored_rows
 
@@ -61,6 +61,17 @@ def test_areas_equal_their_definitions(spark, as_if_large, decimals):
     assert metrics.average_precision(rows).first().pr_auc == pytest.approx(mean_precision(labels, scores))
 
 
+@pytest.mark.parametrize("boundaries", [[], [0.0, 0.2, 0.5, 0.5, 0.55, 1.0]])
+def test_bulk_auc_is_exact_whatever_the_boundaries(spark, boundaries, monkeypatch):
+    monkeypatch.setattr(bulk_auc, "PACKED_ROWS", 1)
+    random = np.random.default_rng(0)
+    scores = np.where(random.random(1800) < 0.5, random.choice([-0.0, 0.0, 0.5, 1.0], 1800), random.random(1800))
+    labels = random.random(1800) < 0.1 + 0.5 * scores
+    rows = scored_rows(spark, labels, scores).selectExpr("*", "key % 3 AS part")
+    expected = {part: pairwise_auc(labels[part::3], scores[part::3]) for part in range(3)}
+    assert dict(bulk_auc.bulk_roc_auc(rows, "part", boundaries).collect()) == expected
+
+
 def test_thinning_drops_points_but_no_area(spark, any_size):
     rows = scored_rows(spark, LABELS, SCORES)
     full, thin = (metrics.roc_curve(rows, thin=thin).orderBy("tp", "fp").toPandas() for thin in (False, True))

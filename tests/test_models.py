@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from stayward.functions.bounded import BROADCAST_SETTING, small_table
-from stayward.models import boosting, forest, histograms, logistic, mllib
+from stayward.models import boosting, forest, groves, histograms, logistic, mllib
 from stayward.models.base import CrossValidation, Scorer, TrainingSet
 from stayward.models.boosting import BoostingSettings
 from stayward.models.bundle import load_bundle, load_roles, load_threshold, save_bundle
@@ -151,16 +151,38 @@ def test_early_stopping_returns_the_model_of_the_last_loss(spark):
     assert len(curve.model.trees) == len(curve.train_losses) - 1 == boosting.stopping_point(curve.valid_losses) < 100
 
 
-@pytest.mark.parametrize("name", ["forest", "boosted"])
-def test_trees_are_the_same_however_the_work_is_divided(spark, training, models, unseen, name, monkeypatch):
-    for limit, value in {"SUBTREE_ROWS": 400, "LOT_ROWS": 900, "BUDS_PER_SHARD": 8, "TASK_HISTOGRAM_CELLS": 99}.items():
-        monkeypatch.setattr(forest, limit, value)
+@pytest.fixture
+def tiny_limits(spark, monkeypatch):
+    """Limits so low that 2,000 rows take every path that billions would."""
+    for limit, value in {"SUBTREE_ROWS": 700, "LOT_ROWS": 900, "BUDS_PER_SHARD": 8, "TASK_HISTOGRAM_CELLS": 99}.items():
+        monkeypatch.setattr(groves, limit, value)
+    monkeypatch.setattr(forest, "VISITORS_PER_GROUP", 300)
+    monkeypatch.setattr(boosting, "ROWS_PER_TEAM_MEMBER", 1000)
     monkeypatch.setattr(histograms, "MERGE_FAN_IN", 3)
     monkeypatch.setattr("stayward.session.MOST_TASK_ROWS", 400)
-    with settings(spark, {BROADCAST_SETTING: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
-        divided = LEARNERS[name](TrainingSet.of(training.rows.repartition(5), TOY))
-        scores = scores_by_id(divided.transform(unseen))
-    assert (scores == scores_by_id(models[name].transform(unseen))).all()
+    with settings(spark, {BROADCAST_SETTING: "7000", "spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
+        yield
+
+
+@pytest.fixture(scope="module")
+def expected_scores(models, unseen):
+    return {name: scores_by_id(model.transform(unseen)) for name, model in models.items()}
+
+
+def test_the_forest_is_the_same_however_the_work_is_divided(spark, training, unseen, expected_scores, tiny_limits, tmp_path):
+    divided = forest.fit(TrainingSet.of(training.rows.repartition(5), TOY), FEW_TREES)
+    assert divided.n_groves > 1
+    save_bundle(spark, Scorer("forest", divided), TOY, str(tmp_path))
+    scored = load_bundle(spark, str(tmp_path)).score(unseen)
+    assert "forest_votes" not in physical_plan(scored)
+    assert (scores_by_id(scored) == expected_scores["forest"]).all()
+
+
+def test_boosting_is_the_same_however_the_work_is_divided(training, unseen, expected_scores, tiny_limits):
+    together = [BoostingSettings(n_trees=2), FEW_STEPS, FEW_STEPS]
+    [[_, in_a_team, alone]] = boosting.fit_many([TrainingSet.of(training.rows.repartition(5), TOY)], together)
+    for model in (in_a_team, alone):
+        assert (scores_by_id(model.transform(unseen)) == expected_scores["boosted"]).all()
 
 
 def test_an_unlimited_forest_learns_a_rule_that_needs_depth(spark):
@@ -230,7 +252,9 @@ def test_each_shuffle_permutes_one_feature_and_keeps_the_rest(spark):
     assert np.abs(np.corrcoef([first.y, first.x, second.x]) - np.eye(3)).max() < 0.07
 
 
-def test_importance_finds_the_features_that_matter(training, models):
+@pytest.mark.parametrize("range_rows", [10_000, 300])
+def test_importance_finds_the_features_that_matter(training, models, range_rows, monkeypatch):
+    monkeypatch.setattr("stayward.operators.explain.RANGE_ROWS", range_rows)
     rows = training.rows.withColumn("plan", F.lit("a"))
     ranked = permutation_importance(rows, TOY, models["boosted"], repeats=3).collect()
     drops = {row.feature: row.mean_drop for row in ranked}

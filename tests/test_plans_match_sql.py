@@ -17,10 +17,12 @@ QUERIES = [
     (profiling.class_histograms, profiling.CLASS_HISTOGRAMS_SQL),
     (profiling.shared_bin_churn_rates, profiling.SHARED_BIN_CHURN_RATES_SQL),
     (profiling.correlation_matrix, profiling.CORRELATION_MATRIX_SQL),
+    (profiling.leaver_balances, profiling.LEAVER_BALANCES_SQL),
     (profiling.class_cohort_summary, profiling.CLASS_COHORT_SUMMARY_SQL),
     (profiling.crossed_segment_rates, profiling.CROSSED_SEGMENT_RATES_SQL),
     (profiling.lapse_rates_by_segment, profiling.LAPSE_RATES_BY_SEGMENT_SQL),
     (features.features_and_label, features.FEATURES_AND_LABEL_SQL),
+    (features.drop_identifiers, features.DROP_IDENTIFIERS_SQL),
     (features.impute_median, features.IMPUTE_MEDIAN_SQL),
     (features.standardize, features.STANDARDIZE_SQL),
     (features.impute_mode, features.IMPUTE_MODE_SQL),
@@ -29,7 +31,9 @@ QUERIES = [
     (features.class_weights, features.CLASS_WEIGHTS_SQL),
     (features.fold_statistics, features.FOLD_STATISTICS_SQL),
     (evaluation.evaluation_job, evaluation.WINNER_REPORT_SQL),
+    (evaluation.run_report, evaluation.RUN_REPORT_SQL),
     (evaluation.model_selection, evaluation.MODEL_SELECTION_SQL),
+    (evaluation.threshold_label, evaluation.THRESHOLD_LABEL_SQL),
     (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     (evaluation.threshold_metrics, evaluation.THRESHOLD_METRICS_SQL),
     (evaluation.best_f1_threshold, evaluation.BEST_F1_THRESHOLD_SQL),
@@ -44,6 +48,7 @@ QUERIES = [
     (evaluation.metrics_by_segment, evaluation.METRICS_BY_SEGMENT_SQL),
     (evaluation.calibration_table, evaluation.CALIBRATION_TABLE_SQL),
     (scoring.positive_probability, scoring.POSITIVE_PROBABILITY_SQL),
+    (scoring.model_bundle, scoring.SCORED_CUSTOMERS_SQL),
     (scoring.scored_sink, scoring.SCORED_EXPORT_SQL),
     (scoring.crm_rescore_job, scoring.RESCORED_CRM_SQL),
     (scoring.scoring_input_audit, scoring.SCORING_INPUT_AUDIT_SQL),

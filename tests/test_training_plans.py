@@ -59,6 +59,11 @@ def test_boosting_on_held_out_customers(spark, data_dir, customers):
     assert held_out.churn_proba.mean() == pytest.approx(customers.exited.mean(), abs=0.03)
 
 
+def test_an_mllib_classifier_on_held_out_customers(spark, data_dir, customers):
+    held_out = held_out_part(training.fit_mllib_classifier(spark, data_dir).toPandas(), customers)
+    assert 0.80 < pairwise_auc(held_out.label, held_out.churn_proba) < 0.93
+
+
 def test_out_of_fold_scores(spark, data_dir, customers):
     scored = training.out_of_fold_scores(spark, data_dir).toPandas()
     assert sorted(scored.row_num) == sorted(customers.row_num) and np.ptp(np.bincount(scored.fold)) <= 1
@@ -76,7 +81,12 @@ def test_learning_curve(spark, data_dir, customers):
 
 @pytest.mark.parametrize(
     ("search", "low", "high"),
-    [(training.search_logistic, 0.72, 0.82), (training.search_forest, 0.82, 0.92), (training.search_boosted, 0.82, 0.92)],
+    [
+        (training.search_logistic, 0.72, 0.82),
+        (training.search_forest, 0.82, 0.92),
+        (training.search_boosted, 0.82, 0.92),
+        (training.search_decision_tree, 0.78, 0.90),
+    ],
 )
 def test_searches(spark, data_dir, customers, search, low, high):
     trials = search(spark, data_dir).toPandas()
