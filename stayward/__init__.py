@@ -1,6 +1,13 @@
 """Customer-retention analytics on Spark: profile, train, evaluate, score and target."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from stayward.roles import BANK, ColumnRoles
 from stayward.session import build_session
 
 __all__ = ["BANK", "ColumnRoles", "build_session"]
+
+# Task functions carry their code with them, so executors need no installation of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

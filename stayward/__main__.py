@@ -1,7 +1,7 @@
 """The command line: ``python -m stayward <job> --help``."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,7 +48,7 @@ def _arguments() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stayward", description="Customer-retention jobs on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def job(name: str, run: object, purpose: str, takes: str, needs_model: bool = False) -> argparse.ArgumentParser:
+    def job(name: str, run: Callable, purpose: str, takes: str, needs_model: bool = False) -> argparse.ArgumentParser:
         options = jobs.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(run=run)
         options.add_argument("--input", required=True, help=takes)
@@ -62,7 +62,7 @@ def _arguments() -> argparse.ArgumentParser:
     train.add_argument("--untuned", action="store_true", help="fit each candidate once, with its default settings")
     job("score", _score, "add churn scores to customer files", "CSV file or folder", needs_model=True)
     job("profile", _profile, "describe who leaves", "Parquet table of labelled customers")
-    campaign = job("campaign", _campaign, "list and value the riskiest customers", "Parquet snapshots", needs_model=True)
+    campaign = job("campaign", _campaign, "list and value whom to contact", "Parquet snapshots", needs_model=True)
     campaign.add_argument("--fraction", type=float, default=0.1, help="share of customers to contact")
     for name in ("save_rate", "customer_value", "contact_cost"):
         campaign.add_argument(f"--{name.replace('_', '-')}", type=float, default=getattr(BASELINE, name))

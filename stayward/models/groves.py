@@ -84,11 +84,11 @@ def _fields(records: np.ndarray) -> list[np.ndarray]:
 
 def _split_level(rows: DataFrame, grower: Grower, crown: Crown) -> np.ndarray:
     """One job over all rows: the best split of each bud that has one."""
-    shared, buds_per_shard, most_cells = crown.share(rows.sparkSession), BUDS_PER_SHARD, TASK_HISTOGRAM_CELLS
+    shared = crown.share(rows.sparkSession)
 
     def in_shards(parts: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
         histogram = add_histograms(parts)
-        shards = (histogram[0] >> CELL_BITS) // buds_per_shard
+        shards = (histogram[0] >> CELL_BITS) // BUDS_PER_SHARD
         starts = run_starts(shards)
         return map(partial_row, shards[starts].tolist(), np.hsplit(histogram, starts[1:]))
 
@@ -101,10 +101,10 @@ def _split_level(rows: DataFrame, grower: Grower, crown: Crown) -> np.ndarray:
                 parts.append(grower.histogram(codes, sample, buds["seed"][reached]))
                 parts[-1][0] += reached.start << CELL_BITS
                 n_cells += parts[-1].shape[1]
-                if n_cells > most_cells:
+                if n_cells > TASK_HISTOGRAM_CELLS:
                     # Merging usually frees the memory. If the buds are too many for that, pass the sums on.
                     parts, n_cells = [add_histograms(parts)], 0
-                    if parts[0].shape[1] > most_cells:
+                    if parts[0].shape[1] > TASK_HISTOGRAM_CELLS:
                         yield from in_shards([parts.pop()])
         if parts:
             yield from in_shards(parts)
@@ -112,9 +112,9 @@ def _split_level(rows: DataFrame, grower: Grower, crown: Crown) -> np.ndarray:
     chosen = choose_splits(
         rows.mapInArrow(histograms, PARTIAL_SCHEMA),
         lambda _, histogram: best_splits(histogram, grower.layout, grower.min_leaf_rows),
-        n_shards=math.ceil(len(crown.buds) / buds_per_shard),
+        n_shards=math.ceil(len(crown.buds) / BUDS_PER_SHARD),
         parts_per_shard=partition_count(rows),
-        cells_per_shard=buds_per_shard * len(grower.layout.feature_of_cell),
+        cells_per_shard=BUDS_PER_SHARD * len(grower.layout.feature_of_cell),
     )
     shared.unpersist()
     splits = np.concatenate([np.empty(0, SPLIT), *(chosen[shard] for shard in sorted(chosen))])
@@ -159,7 +159,8 @@ def _grow_subtrees(rows: DataFrame, grower: Grower, crown: Crown) -> DataFrame:
             starts = run_starts(lots)
             offsets = (np.append(starts, len(lots)) * records.itemsize).astype(np.int32)
             buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(members))]
-            yield pa.record_batch({"lot": lots[starts], "rows": pa.Array.from_buffers(pa.binary(), len(starts), buffers)})
+            parcels = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+            yield pa.record_batch({"lot": lots[starts], "rows": parcels})
 
     def finish(members: pa.Table) -> pa.Table:
         nodes, buds, _ = shared.value

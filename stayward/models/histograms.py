@@ -1,17 +1,16 @@
 """The Spark side of growing trees: bin the rows, then add up the tasks' histograms and choose splits."""
 
 import math
-import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayward.functions.batches import as_matrix
 from stayward.functions.bounded import broadcast_limit
 from stayward.models.nodes import CELL_BITS, SPLIT, Layout, add_histograms
 from stayward.operators.preparation import Preparation
@@ -20,9 +19,6 @@ PARTIAL_SCHEMA = "shard int, histogram binary"
 MERGE_FAN_IN = 64
 CELL_BYTES = 32
 
-# Task functions carry their code with them, so executors need no installation of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__package__])
-
 
 def cell_layout(preparation: Preparation) -> Layout:
     """Number the cells: one for all rows, then each number's bins, then each category."""
@@ -60,14 +56,7 @@ def with_codes(rows: DataFrame, preparation: Preparation) -> DataFrame:
 
 def code_matrix(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty batch of ``_codes`` as a matrix with one row per row."""
-    lists = codes.combine_chunks() if isinstance(codes, pa.ChunkedArray) else codes
-    return lists.flatten().to_numpy().view(np.uint16).reshape(len(lists), -1)
-
-
-def as_lists(matrix: np.ndarray) -> pa.Array:
-    """Each row of a matrix as a list."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return as_matrix(codes).view(np.uint16)
 
 
 def partial_row(shard: int, histogram: np.ndarray) -> pa.RecordBatch:

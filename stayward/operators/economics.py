@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayward.functions.bounded import collect_settings, small_table
-from stayward.functions.expressions import one_row_each, ratio_or_zero, sum_or_zero
+from stayward.functions.expressions import ratio_or_zero, sum_or_zero
 from stayward.functions.ordering import with_running
 from stayward.operators.targeting import Strategy, riskiest_first, scored_customers, target_conditions
 from stayward.session import checkpoint

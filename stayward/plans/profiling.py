@@ -136,7 +136,7 @@ def lapse_rates_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     places = nation.join(region, F.col("n_regionkey") == F.col("r_regionkey"), "left")
     customers = (
         customer.join(active, F.col("c_custkey") == F.col("o_custkey"), "left")
-        .join(lookup(places.select(F.col("n_nationkey").alias("c_nationkey"), "n_name", "r_name")), "c_nationkey", "left")
+        .join(lookup(places), F.col("c_nationkey") == F.col("n_nationkey"), "left")
         .withColumn("lapsed", F.col("o_custkey").isNull().cast("int"))
     )
     roles = ColumnRoles(label="lapsed", categorical=("c_mktsegment", "n_name", "r_name"))

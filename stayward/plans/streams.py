@@ -38,7 +38,8 @@ def _new_sink(spark: SparkSession) -> Sink:
 
 def score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot, scored by the live model as it arrives."""
-    stream = risk.score_continuously(_arriving_snapshots(spark, data_dir), live_model(spark, data_dir), _new_sink(spark))
+    snapshots = _arriving_snapshots(spark, data_dir)
+    stream = risk.score_continuously(snapshots, live_model(spark, data_dir), _new_sink(spark))
     return stream.result().select("snapshot_id", "customer_id", "snapshot_at", "churn_proba", "churn_pred")
 
 

@@ -18,7 +18,7 @@ from stayward.operators.metrics import SUMMARY_MEASURES
 from stayward.operators.sampling import with_holdout, with_split
 from stayward.plans.inputs import bank_customers, snapshots
 from stayward.roles import BANK
-from stayward.session import new_run_dir
+from stayward.session import new_run_dir, spread
 from stayward.sources.tables import table_path
 
 
@@ -44,7 +44,8 @@ def fit_and_apply_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_and_score(spark: SparkSession, data_dir: str, fit: Callable[[TrainingSet], Model]) -> DataFrame:
     customers = with_holdout(bank_customers(spark, data_dir), BANK, fraction=0.3)
     model = fit(TrainingSet.of(customers.where(~F.col("held_out")), BANK))
-    return model.transform(customers).select("row_num", F.col(BANK.label).alias("label"), "held_out", "churn_proba")
+    scored = model.transform(spread(customers))
+    return scored.select("row_num", F.col(BANK.label).alias("label"), "held_out", "churn_proba")
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +136,6 @@ def train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train untuned and save the winner, then score the snapshots with nothing but the saved bundle."""
     output_dir = new_run_dir(spark, "train-then-score")
     run = train(bank_customers(spark, data_dir), BANK, output_dir, tune=False)
-    scored = score_table(snapshots(spark, data_dir), run.bundle_dir, output_dir)
+    scored = score_table(spread(snapshots(spark, data_dir)), run.bundle_dir, output_dir)
     chosen = [F.lit(run.scorer.name).alias("model_name"), F.lit(run.scorer.threshold).alias("threshold")]
     return scored.select("snapshot_id", "customer_id", *chosen, "churn_proba", "churn_pred").distinct()

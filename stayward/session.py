@@ -22,6 +22,9 @@ SESSION_DEFAULTS = {
     # Tree training runs many short Python stages; local sockets cut the latency of each.
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let Python workers reuse the memory of NumPy's temporaries instead of faulting it in each time.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 << 20),
     # Streams keep state per customer or record, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -26,12 +26,13 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type that holds all its values, and the counts behind it."""
     headers = file_headers(lines)
     padded = F.concat("fields", F.array_repeat(F.lit(""), F.size("names") - F.size("fields")))
+    per_kind = [F.count_if(F.col("kind") == i).alias(kind) for i, kind in enumerate(KINDS)]
     counts = (
         split_data_lines(lines, headers)
         .select("file_name", F.posexplode(F.when(~F.col("malformed"), padded)).alias("column_no", "field"))
         .withColumn("kind", _kind(F.col("field")))
         .groupBy("file_name", "column_no")
-        .agg(F.max("kind").alias("widest"), *[F.count_if(F.col("kind") == i).alias(kind) for i, kind in enumerate(KINDS)])
+        .agg(F.max("kind").alias("widest"), *per_kind)
     )
     return (
         headers.select("file_name", F.posexplode("names").alias("column_no", "column_name"))

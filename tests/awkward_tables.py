@@ -4,12 +4,14 @@ All names, notes and broken CSV lines here are made up for the tests.
 """
 
 import random
+from dataclasses import asdict
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from stayward.operators.economics import BASELINE, Scenario
 from stayward.roles import BANK, BANK_CSV_HEADERS
 
 NAN = float("nan")
@@ -165,9 +167,11 @@ def csv_files() -> dict[str, list[str | None]]:
     """The lines of each file. ``None`` stands for a header line that is absent."""
     header = ",".join(BANK_CSV_HEADERS.values())
     good = "1,15,Ash,600,North,F,40,3,10.5,1,1,0,5e4,1"
-    ages = [" 42 ", "+3", ".5", "5.", "4.85E-2", "1e999", "inf", "NaN", "0x1A", "4d", "\u0664", '"4,2"', " ", "\t4", "."]
+    ages = [" 42 ", "+3", ".5", "5.", "4.85E-2"]
+    ages += ["1e999", "inf", "NaN", "0x1A", "4d", "\u0664", '"4,2"', " ", "\t4", "."]
     ids = ["007", "9223372036854775807", "9223372036854775808", "-4", "4.0", " 4", '""', "N/A"]
-    names = ['"O""Neil, Jr."', '""""', 'a"b', '"a"b', ' "a"', '"open', "\ufeffAsh", "a\u2028b", '"' + 'x"",' * 9000 + '"']
+    names = ['"O""Neil, Jr."', '""""', 'a"b', '"a"b', ' "a"', '"open', "\ufeffAsh", "a\u2028b"]
+    names.append('"' + 'x"",' * 9000 + '"')
     return {
         "plain.csv": [
             header,
@@ -206,7 +210,9 @@ def _shop(draw: random.Random) -> dict[str, list[dict]]:
             {"c_custkey": key, "c_nationkey": draw.choice([None, 0, 1, 2, 9]), "c_mktsegment": draw.choice(REGIONS)}
             for key in range(60)
         ],
-        "orders": [{"o_custkey": draw.choice([None, *range(70)]), "o_orderdate": draw.choice(dates)} for _ in range(90)],
+        "orders": [
+            {"o_custkey": draw.choice([None, *range(70)]), "o_orderdate": draw.choice(dates)} for _ in range(90)
+        ],
     }
 
 
@@ -218,7 +224,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         for number, line in enumerate(texts)
         if line is not None
     ]
-    scenarios = [("free", 0.1, 100.0, 0.0), ("even", 0.2, 200.0, 5.0), ("dear", 0.1, 9.0, 50.0), ("idle", 0.0, 0.0, 0.0)]
+    scenarios = [BASELINE, Scenario("free", 0.1, 100, 0), Scenario("dear", 0.1, 9, 50), Scenario("idle", 0, 0, 0)]
     return {
         "bank_customers": _customers(draw),
         "customer_snapshots": _snapshots(draw),
@@ -228,9 +234,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "saved_models": _models(),
         "training_csv": lines,
         "scoring_csv": lines,
-        "campaign_scenarios": [
-            dict(zip(("scenario", "save_rate", "customer_value", "contact_cost"), row, strict=True)) for row in scenarios
-        ],
+        "campaign_scenarios": [asdict(scenario) for scenario in scenarios],
         **_shop(draw),
     }
 

@@ -70,11 +70,12 @@ def exact_logistic(
     numeric = list(roles.numeric)
     fills = {**table[numeric].median(), **{name: min(table[name].mode()) for name in roles.categorical}}
     filled = table.fillna(fills)
+    categories = [(name, value) for name in roles.categorical for value in set(filled[name])]
 
     def design(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.fillna(fills)
         scaled = (rows[numeric] - filled[numeric].mean()) / filled[numeric].std(ddof=0)
-        indicators = {f"{name}_{value}": rows[name] == value for name in roles.categorical for value in set(filled[name])}
+        indicators = {f"{name}_{value}": rows[name] == value for name, value in categories}
         return scaled.assign(**indicators, intercept=1).astype(float)
 
     x, y = design(table).to_numpy(), table[roles.label].to_numpy(int)

@@ -77,7 +77,8 @@ def assert_top_tenth(listed, scores):
 @pytest.mark.parametrize(("shape", "n"), [("smooth", N), ("equal", N), ("equal", 35), ("tied", 9), ("tied", 0)])
 def test_top_fraction(spark, shape, n):
     scores = labels_and_scores(shape)[1][:n]
-    customers = small_table(spark, [*enumerate(scores), (-1, None), (-2, math.nan)], "customer_id long, churn_proba double")
+    rows = [*enumerate(scores), (-1, None), (-2, math.nan)]
+    customers = small_table(spark, rows, "customer_id long, churn_proba double")
     assert_top_tenth(approximate_top_fraction(checkpoint(customers), 0.1).toPandas(), scores)
 
 

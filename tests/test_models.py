@@ -64,7 +64,9 @@ def test_training_needs_both_labels(spark):
         TrainingSet.of(toy_customers(spark, 50).where("left = 0"), TOY)
 
 
-@pytest.mark.parametrize(("name", "least_auc"), [("logistic", 0.75), ("forest", 0.82), ("boosted", 0.84), ("mllib", 0.8)])
+@pytest.mark.parametrize(
+    ("name", "least_auc"), [("logistic", 0.75), ("forest", 0.82), ("boosted", 0.84), ("mllib", 0.8)]
+)
 def test_models_rank_unseen_customers_and_score_odd_ones(models, unseen, name, least_auc):
     scored = models[name].transform(unseen.drop("left"))
     assert scored.columns == [*unseen.drop("left").columns, "churn_proba"]
@@ -169,7 +171,9 @@ def expected_scores(models, unseen):
     return {name: scores_by_id(model.transform(unseen)) for name, model in models.items()}
 
 
-def test_the_forest_is_the_same_however_the_work_is_divided(spark, training, unseen, expected_scores, tiny_limits, tmp_path):
+def test_the_forest_is_the_same_however_the_work_is_divided(
+    spark, training, unseen, expected_scores, tiny_limits, tmp_path
+):
     divided = forest.fit(TrainingSet.of(training.rows.repartition(5), TOY), FEW_TREES)
     assert divided.n_groves > 1
     save_bundle(spark, Scorer("forest", divided), TOY, str(tmp_path))

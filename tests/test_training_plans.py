@@ -98,13 +98,15 @@ def test_searches(spark, data_dir, customers, search, low, high):
 
 
 def test_importance_under_the_fitted_model(spark, data_dir):
-    ranked = training.fitted_model_importance(spark, data_dir).orderBy("importance_rank").toPandas().set_index("feature")
-    assert set(ranked.index[:2]) == {"age", "num_of_products"} and (ranked.mean_drop.iloc[:2] > 0.05).all()
+    ranked = training.fitted_model_importance(spark, data_dir).toPandas().set_index("feature")
+    assert set(ranked.importance_rank[["age", "num_of_products"]]) == {1, 2}
+    assert (ranked.mean_drop[["age", "num_of_products"]] > 0.05).all()
     assert (ranked.mean_drop[["has_cr_card", "estimated_salary"]].abs() < 0.015).all()
 
 
 def test_importance_under_the_live_model_matches_plain_shuffles(spark, data_dir):
-    scored, random = run_sql(f"FROM {scored_sql(LABELLED_SQL, LIVE_MODEL_SQL)}", data_dir).to_pandas(), np.random.default_rng(0)
+    random = np.random.default_rng(0)
+    scored = run_sql(f"FROM {scored_sql(LABELLED_SQL, LIVE_MODEL_SQL)}", data_dir).to_pandas()
     baseline = pairwise_auc(scored.exited, scored.churn_proba)
     importances = scoring.permutation_importance(spark, data_dir).collect()
     assert {row.feature for row in importances} == set(BANK.features)
@@ -118,7 +120,8 @@ def test_importance_under_the_live_model_matches_plain_shuffles(spark, data_dir)
 def test_training_from_the_csv_files(spark, data_dir):
     n = len(run_sql(files.TRAINING_RECORDS_SQL, data_dir))
     report = training.train_job(spark, data_dir).toPandas().set_index("model_name")
-    assert (report.n_train + report.n_valid + report.n_test == n).all() and (report.n_train == n - np.ceil(0.3 * n)).all()
+    assert (report.n_train + report.n_valid + report.n_test == n).all()
+    assert (report.n_train == n - np.ceil(0.3 * n)).all()
     assert report.index[report.selected].tolist() == [report.valid_auc.idxmax()]
     assert (report[["threshold", *SUMMARY_MEASURES]].notna().T == report.selected).all(axis=None)
     assert (report.cv_auc[["random_forest", "hgb"]] > 0.70).all()
@@ -129,7 +132,8 @@ def test_a_saved_model_foresees_next_years_exits(spark, data_dir):
     scored = training.train_then_score(spark, data_dir).toPandas().set_index("snapshot_id", verify_integrity=True)
     assert (scored.churn_pred == (scored.churn_proba >= scored.threshold)).all()
     latest = run_sql(
-        f"SELECT snapshot_id, customer_id IN (SELECT customer_id FROM customer_exits) AS gone FROM {LATEST_SNAPSHOTS_SQL}",
+        f"""SELECT snapshot_id, customer_id IN (SELECT customer_id FROM customer_exits) AS gone
+            FROM {LATEST_SNAPSHOTS_SQL}""",
         data_dir,
     ).to_pandas()
     assert pairwise_auc(latest.gone, scored.churn_proba[latest.snapshot_id]) >= 0.76
