@@ -1,8 +1,10 @@
 """What every model offers, and what every learner is given."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 from typing import Any, Protocol, Self
 
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from stayward.operators.labels import LABELS, class_sizes, model_input
 from stayward.operators.preparation import ALL_ROWS, Preparation, other_folds
 from stayward.operators.sampling import DEFAULT_FOLDS, with_folds
 from stayward.roles import ColumnRoles
-from stayward.session import checkpoint, partition_count, task_count
+from stayward.session import checkpoint, in_parallel, partition_count, task_count
 
 PROBABILITY, PREDICTION = "churn_proba", "churn_pred"
 
@@ -46,10 +48,12 @@ class Scorer[M: Model]:
 
 
 def _frozen(rows: DataFrame, n: int) -> DataFrame:
-    """Checkpoint rows that learners read many times, over enough partitions to keep the cores busy."""
+    """Checkpoint rows that learners read many times, in as many partitions as their number calls for."""
     rows, wanted = checkpoint(rows), task_count(rows.sparkSession, n)
-    too_few = partition_count(rows) < min(wanted, rows.sparkSession.sparkContext.defaultParallelism)
-    return checkpoint(rows.repartition(wanted)) if too_few else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if partition_count(rows) < min(wanted, cores):
+        return checkpoint(rows.repartition(wanted))
+    return rows.coalesce(wanted) if wanted < cores else rows
 
 
 @dataclass(frozen=True)
@@ -109,3 +113,17 @@ class CrossValidation:
 
         folds = [Fold(number, without(number), rows.where(F.col("fold") == number)) for number in range(n_folds)]
         return cls(without(ALL_ROWS), folds)
+
+
+def score_fit_by_fit[S](
+    fit: Callable[[TrainingSet, S, int], Model], folds: Sequence[Fold], settings: Sequence[S], seed: int
+) -> DataFrame:
+    """Each fold's rows, once per ``setting_no``, scored by a model of their own that ``fit`` makes."""
+
+    def score(task: tuple[Fold, int]) -> DataFrame:
+        fold, number = task
+        scored = fit(fold.training, settings[number], seed).transform(fold.held_out)
+        return checkpoint(scored.withColumn("setting_no", F.lit(number)).drop(*fold.training.roles.features))
+
+    tasks = product(folds, range(len(settings)))
+    return reduce(DataFrame.unionByName, in_parallel(folds[0].held_out.sparkSession, score, tasks))

@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from stayward.functions.bounded import BROADCAST_SETTING, small_table
-from stayward.models import boosting, forest, groves, histograms, logistic, mllib
+from stayward.models import boosting, forest, groves, histograms, logistic, mllib, penalty_path
 from stayward.models.base import CrossValidation, Scorer, TrainingSet
 from stayward.models.boosting import BoostingSettings
 from stayward.models.bundle import load_bundle, load_roles, load_threshold, save_bundle
@@ -59,6 +59,20 @@ def test_logistic_reaches_the_minimum_of_its_objective(training, c):
     assert logistic.objective(training, model, logistic.LogisticSettings(c)) == pytest.approx(minimum, rel=1e-9)
 
 
+def test_wide_logistic_searches_use_mllib_and_agree(spark, monkeypatch):
+    folds, penalties = CrossValidation.of(toy_customers(spark, 300), TOY, n_folds=2).folds, [LOGISTIC.defaults]
+    together = scores_by_id(logistic.score_folds(folds, penalties))
+    monkeypatch.setattr(penalty_path, "MOST_FEATURES", 0)
+    assert scores_by_id(logistic.score_folds(folds, penalties)) == pytest.approx(together, abs=1e-5)
+
+
+def test_logistic_search_converges_on_separable_rows_with_an_outlier(spark):
+    rows = [(i, 1e6 if i == 0 else -i, float(i % 7), 0.0, f"plan {i % 30}", int(i < 12)) for i in range(200)]
+    folds = CrossValidation.of(small_table(spark, rows, TOY_SCHEMA), TOY, n_folds=2).folds
+    scores = scores_by_id(logistic.score_folds(folds, [logistic.LogisticSettings(1e4)]))
+    assert np.isfinite(scores).all() and scores[0] > 0.99
+
+
 def test_training_needs_both_labels(spark):
     with pytest.raises(ValueError, match="both labels"):
         TrainingSet.of(toy_customers(spark, 50).where("left = 0"), TOY)
