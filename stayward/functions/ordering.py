@@ -110,11 +110,16 @@ def with_running(
     added |= {f"previous_{name}": F.lag(name).over(run) for name in previous}
     added |= {f"next_{name}": F.lead(name).over(run) for name in following}
 
-    result = ranged.withColumns(added)
-    if partition_count(ranged) > 1:
-        carries = F.broadcast(_carries(ranged, sums, previous, following))
-        result = result.join(carries, _RUN, "left").withColumns({name: _corrected(name) for name in added})
-    return result.select(*_original_columns(rows, by), *added)
+    n_ranges, columns = partition_count(ranged), [*_original_columns(rows, by), *added]
+    if n_ranges <= 1:
+        return ranged.withColumns(added).select(columns)
+    return (
+        ranged.repartitionById(n_ranges, "_range")
+        .withColumns(added)
+        .join(F.broadcast(_carries(ranged, sums, previous, following)), _RUN, "left")
+        .withColumns({name: _corrected(name) for name in added})
+        .select(columns)
+    )
 
 
 def _carries(ranged: DataFrame, sums: Sequence[str], previous: Sequence[str], following: Sequence[str]) -> DataFrame:

@@ -153,23 +153,43 @@ def cohort_summary(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     return summary.select("feature", F.col("subset").alias("label"), *statistics)
 
 
+def _pair_moments(values: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """The moments of each ``pair`` of columns, within each set of rows that lack the same other columns.
+
+    Such sets are few, so the rows are aggregated once and only the aggregates are repeated per pair.
+    """
+    gaps = F.concat(*[F.when(F.col(name).isNull(), "-").otherwise("+") for name in values.columns])
+    statistics = {"low": F.min, "high": F.max, "mean": F.avg, "variance": F.var_pop}
+    sets = values.groupBy(gaps.alias("_gaps")).agg(
+        F.count("*").alias("_n"),
+        F.array(*[F.covar_pop(a, b) if a != b else F.var_pop(a) for a, b in pairs]).alias("_covariances"),
+        *[F.struct(*[of(name).alias(key) for key, of in statistics.items()]).alias(name) for name in values.columns],
+    )
+    per_pair = one_row_each(
+        {"pair": i, "n": F.col("_n"), "a": F.col(a), "b": F.col(b), "covariance": F.col("_covariances")[i]}
+        for i, (a, b) in enumerate(pairs)
+    )
+    return sets.select(per_pair).where(F.col("covariance").isNotNull())
+
+
 def correlation_matrix(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     """Pearson's r among the numeric features and the label, each pair on the rows that have both values.
 
     ``r`` is null where either column is constant on those rows.
     """
-    names = [*roles.numeric, roles.label]
+    names, n = [*roles.numeric, roles.label], F.col("n")
     pairs = list(combinations_with_replacement(names, 2))
-    a, b = F.col("a"), F.col("b")
-    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    moments = checkpoint(_pair_moments(labelled(rows, roles).select([number(x).alias(x) for x in names]), pairs))
+    centres = moments.groupBy("pair").agg(*[(F.sum(n * F.col(x)["mean"]) / F.sum(n)).alias(f"mean_{x}") for x in "ab"])
+    off_a, off_b = (F.col(x)["mean"] - F.col(f"mean_{x}") for x in "ab")
+    scale = F.sqrt(F.sum(n * (F.col("a.variance") + off_a**2))) * F.sqrt(F.sum(n * (F.col("b.variance") + off_b**2)))
+    r = F.try_divide(F.sum(n * (F.col("covariance") + off_a * off_b)), scale)
+    varies = (F.min("a.low") < F.max("a.high")) & (F.min("b.low") < F.max("b.high"))
+    # One row of centres per pair of columns.
     measured = (
-        labelled(rows, roles)
-        .select(*[number(name).alias(name) for name in names])
-        .select(one_row_each({"pair": i, "a": F.col(x), "b": F.col(y)} for i, (x, y) in enumerate(pairs)))
-        .where(a.isNotNull() & b.isNotNull())
+        moments.join(F.broadcast(centres), "pair")
         .groupBy("pair")
-        .agg(F.count("*").alias("n_pairs"), F.when(varies, r).alias("r"))
+        .agg(F.sum(n).alias("n_pairs"), F.when(varies, r).alias("r"))
     )
     pair_no = {frozenset(pair): i for i, pair in enumerate(pairs)}
     cells = small_table(

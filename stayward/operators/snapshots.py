@@ -32,12 +32,16 @@ def latest_snapshots(snapshots: DataFrame, columns: Sequence[str], within: Seque
 
 
 def risk_changes(scored: DataFrame, threshold: float) -> DataFrame:
-    """The snapshots at which a customer's ``churn_proba`` crosses the threshold, 'flagged' or 'cleared'."""
+    """The snapshots at which a customer's ``churn_proba`` crosses the threshold, 'flagged' or 'cleared'.
+
+    Copies need no removal: they sort next to each other and so never make a change. Ordering them by
+    their source partition lets even a flood of copies spread over many tasks.
+    """
     known = scored.where(F.col("customer_id").isNotNull())
-    history = distinct_snapshots(known, ["customer_id", "snapshot_at", "churn_proba"])
+    history = known.select(*SNAPSHOT_ORDER, "customer_id", "churn_proba", F.spark_partition_id().alias("source"))
     flagged = F.col("churn_proba") >= threshold
     return (
-        with_running(history, SNAPSHOT_ORDER, by=["customer_id"], previous=["snapshot_id", "churn_proba"])
+        with_running(history, [*SNAPSHOT_ORDER, "source"], by=["customer_id"], previous=["snapshot_id", "churn_proba"])
         .where(flagged != (F.col("previous_churn_proba") >= threshold))
         .select(
             "snapshot_id",

@@ -12,6 +12,7 @@ from stayward.jobs.score import score_table
 from stayward.jobs.train import train, train_from_files
 from stayward.models import boosting, forest, logistic, mllib
 from stayward.models.base import CrossValidation, Model, TrainingSet
+from stayward.models.bundle import THRESHOLD_FILE
 from stayward.models.search import BOOSTED, FOREST, LOGISTIC, Family, mllib_family, random_search
 from stayward.operators import explain
 from stayward.operators.metrics import SUMMARY_MEASURES
@@ -19,6 +20,7 @@ from stayward.operators.sampling import with_holdout, with_split
 from stayward.plans.inputs import bank_customers, snapshots
 from stayward.roles import BANK
 from stayward.session import new_run_dir, spread
+from stayward.sources.files import read_record
 from stayward.sources.tables import table_path
 
 
@@ -135,7 +137,8 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train untuned and save the winner, then score the snapshots with nothing but the saved bundle."""
     output_dir = new_run_dir(spark, "train-then-score")
-    run = train(bank_customers(spark, data_dir), BANK, output_dir, tune=False)
-    scored = score_table(spread(snapshots(spark, data_dir)), run.bundle_dir, output_dir)
-    chosen = [F.lit(run.scorer.name).alias("model_name"), F.lit(run.scorer.threshold).alias("threshold")]
+    bundle_dir = train(bank_customers(spark, data_dir), BANK, output_dir, tune=False).bundle_dir
+    scored = score_table(spread(snapshots(spark, data_dir)), bundle_dir, output_dir)
+    record = read_record(spark, f"{bundle_dir}/{THRESHOLD_FILE}")
+    chosen = [F.lit(record["model"]).alias("model_name"), F.lit(record["threshold"]).alias("threshold")]
     return scored.select("snapshot_id", "customer_id", *chosen, "churn_proba", "churn_pred").distinct()

@@ -28,6 +28,13 @@ def require_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def folder_of(spark: SparkSession, path: str) -> str:
+    """The absolute path of a folder, or of the one holding a file, without scheme, host or trailing slash."""
+    system, location = _locate(spark, path)
+    location = system.makeQualified(location)
+    return (location.getParent() if system.isFile(location) else location).toUri().getPath().rstrip("/")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly under a folder, sorted; none if it does not exist."""
     system, location = _locate(spark, folder)

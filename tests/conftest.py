@@ -12,7 +12,16 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    """Tasks get a second attempt, as on a cluster. The JVM is tuned for many short queries."""
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            "-Djdk.lang.Process.launchMechanism=vfork"
+        ),
+    }
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
