@@ -5,14 +5,14 @@ Every function here ignores rows whose label is not 0 or 1.
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement, product, starmap
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayward.functions.binning import with_edges_reached
-from stayward.functions.bounded import small_table
+from stayward.functions.bounded import lookup, small_table
 from stayward.functions.expressions import number, one_row_each
 from stayward.functions.ordering import with_rank
 from stayward.operators.distribution import feature_name, summarise_numbers, unpivot_numbers
@@ -154,22 +154,32 @@ def cohort_summary(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
 
 
 def _pair_moments(values: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """The moments of each ``pair`` of columns, within each set of rows that lack the same other columns.
+    """Means, ranges and centred sums of products of each ``pair``, per set of rows that lack the same columns.
 
-    Such sets are few, so the rows are aggregated once and only the aggregates are repeated per pair.
+    Such sets are few, so only their aggregates are repeated per pair. Taking the means in a scan of their
+    own keeps the sums stable, and both aggregates narrow enough for generated code.
     """
-    gaps = F.concat(*[F.when(F.col(name).isNull(), "-").otherwise("+") for name in values.columns])
-    statistics = {"low": F.min, "high": F.max, "mean": F.avg, "variance": F.var_pop}
-    sets = values.groupBy(gaps.alias("_gaps")).agg(
-        F.count("*").alias("_n"),
-        F.array(*[F.covar_pop(a, b) if a != b else F.var_pop(a) for a, b in pairs]).alias("_covariances"),
-        *[F.struct(*[of(name).alias(key) for key, of in statistics.items()]).alias(name) for name in values.columns],
+    names = values.columns
+    values = values.withColumn("_gaps", F.concat(*[F.when(F.col(x).isNull(), "-").otherwise("+") for x in names]))
+    means = lookup(values.groupBy("_gaps").agg(*[F.avg(x).alias(f"_mean_{x}") for x in names]))
+
+    def products(a: str, b: str) -> Column:
+        return F.sum((F.col(a) - F.col(f"_mean_{a}")) * (F.col(b) - F.col(f"_mean_{b}")))
+
+    def summary(x: str) -> Column:
+        mean, squares = F.max(f"_mean_{x}").alias("mean"), products(x, x).alias("squares")
+        return F.struct(F.min(x).alias("low"), F.max(x).alias("high"), mean, squares).alias(x)
+
+    sets = (
+        values.join(means, "_gaps")
+        .groupBy("_gaps")
+        .agg(F.count("*").alias("_n"), F.array(*starmap(products, pairs)).alias("_products"), *map(summary, names))
     )
     per_pair = one_row_each(
-        {"pair": i, "n": F.col("_n"), "a": F.col(a), "b": F.col(b), "covariance": F.col("_covariances")[i]}
+        {"pair": i, "n": F.col("_n"), "a": F.col(a), "b": F.col(b), "products": F.col("_products")[i]}
         for i, (a, b) in enumerate(pairs)
     )
-    return sets.select(per_pair).where(F.col("covariance").isNotNull())
+    return sets.select(per_pair).where(F.col("products").isNotNull())
 
 
 def correlation_matrix(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
@@ -182,8 +192,8 @@ def correlation_matrix(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     moments = checkpoint(_pair_moments(labelled(rows, roles).select([number(x).alias(x) for x in names]), pairs))
     centres = moments.groupBy("pair").agg(*[(F.sum(n * F.col(x)["mean"]) / F.sum(n)).alias(f"mean_{x}") for x in "ab"])
     off_a, off_b = (F.col(x)["mean"] - F.col(f"mean_{x}") for x in "ab")
-    scale = F.sqrt(F.sum(n * (F.col("a.variance") + off_a**2))) * F.sqrt(F.sum(n * (F.col("b.variance") + off_b**2)))
-    r = F.try_divide(F.sum(n * (F.col("covariance") + off_a * off_b)), scale)
+    scale = F.sqrt(F.sum(F.col("a.squares") + n * off_a**2)) * F.sqrt(F.sum(F.col("b.squares") + n * off_b**2))
+    r = F.try_divide(F.sum(F.col("products") + n * off_a * off_b), scale)
     varies = (F.min("a.low") < F.max("a.high")) & (F.min("b.low") < F.max("b.high"))
     # One row of centres per pair of columns.
     measured = (

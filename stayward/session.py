@@ -79,10 +79,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * partition_count(rows) <= cores else rows
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
+def task_count(spark: SparkSession, n_rows: int, most_rows: int = MOST_TASK_ROWS) -> int:
     """Tasks for work that is heavy per row, where sizing partitions by bytes would leave cores idle."""
     useful = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / FEWEST_TASK_ROWS))
-    return max(1, useful, math.ceil(n_rows / MOST_TASK_ROWS))
+    return max(1, useful, math.ceil(n_rows / most_rows))
 
 
 def in_parallel[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

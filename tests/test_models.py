@@ -175,7 +175,8 @@ def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr(forest, "VISITORS_PER_GROUP", 300)
     monkeypatch.setattr(boosting, "ROWS_PER_TEAM_MEMBER", 1000)
     monkeypatch.setattr(histograms, "MERGE_FAN_IN", 3)
-    monkeypatch.setattr("stayward.session.MOST_TASK_ROWS", 400)
+    monkeypatch.setattr("stayward.session.FEWEST_TASK_ROWS", 400)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 400)
     with settings(spark, {BROADCAST_SETTING: "7000", "spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
         yield
 
