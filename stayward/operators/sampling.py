@@ -57,10 +57,8 @@ def _deal(
     seed: int,
 ) -> Column:
     """The part, from 0, that each row goes to, given each label's number of rows per part."""
-    if not roles.key:
-        raise ValueError("Random assignment needs key columns in the column roles.")
     label = F.col(roles.label)
-    random_bits = F.shiftrightunsigned(seeded_hash(seed, purpose, *roles.key), 64 - _DRAW_BITS)
+    random_bits = F.shiftrightunsigned(seeded_hash(seed, purpose, *roles.required_key()), 64 - _DRAW_BITS)
     draw = F.shiftleft(label.cast("long"), _DRAW_BITS) + random_bits
     draws = rows.select(draw.alias("draw"))
 

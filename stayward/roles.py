@@ -30,6 +30,11 @@ class ColumnRoles:
     def features(self) -> tuple[str, ...]:
         return self.numeric + self.categorical
 
+    def required_key(self) -> tuple[str, ...]:
+        if not self.key:
+            raise ValueError("Random draws derive from the row's key, so the column roles must name one.")
+        return self.key
+
     def to_record(self) -> dict[str, Any]:
         return {
             "target": self.label,

@@ -3,7 +3,7 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -38,7 +38,14 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works in any other session."""
     builder = SparkSession.builder.appName("stayward").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,7 +56,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="stayward-")
     if context.getCheckpointDir() is None:
@@ -73,10 +80,17 @@ def partition_count(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few partitions for that, as one compressed file does."""
+def spread(rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+    """Give every core a share of a scan that has too few partitions for that, as one compressed file does.
+
+    With ``order_by``, the shares are consecutive and sorted.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * partition_count(rows) <= cores else rows
+    if 2 * partition_count(rows) > cores:
+        return rows
+    if order_by:
+        return rows.repartitionByRange(cores, *order_by).sortWithinPartitions(*order_by)
+    return rows.repartition(cores)
 
 
 def task_count(spark: SparkSession, n_rows: int, most_rows: int = MOST_TASK_ROWS) -> int:
