@@ -9,19 +9,20 @@ from stayward.roles import ColumnRoles, require_columns
 LABELS = (0, 1)
 
 
-def _has_label(roles: ColumnRoles) -> Column:
-    return F.col(roles.label).isin(*LABELS)
+def is_label(name: str) -> Column:
+    """Whether a number or boolean is exactly 0 or 1; null if it is missing."""
+    return F.col(name).cast("double").isin(*LABELS)
 
 
 def labelled(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     """The rows whose label is 0 or 1, with the label as an int. Fails if it or a feature is absent."""
     require_columns(rows, [*roles.features, roles.label])
-    return rows.where(_has_label(roles)).withColumn(roles.label, F.col(roles.label).cast("int"))
+    return rows.where(is_label(roles.label)).withColumn(roles.label, F.col(roles.label).cast("int"))
 
 
 def badly_labelled(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     """The rows that ``labelled`` leaves out."""
-    return rows.where(F.col(roles.label).isNull() | ~_has_label(roles))
+    return rows.where(F.col(roles.label).isNull() | ~is_label(roles.label))
 
 
 def drop_identifiers(rows: DataFrame, roles: ColumnRoles) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stayward.functions.expressions import DEFAULT_THRESHOLD, ceil_div, one_row_each, prediction, ratio_or_zero
 from stayward.functions.ordering import with_rank, with_running
-from stayward.operators.labels import LABELS
+from stayward.operators.labels import LABELS, is_label
 from stayward.operators.profile import unpivot_categories
 
 SUMMARY_MEASURES = (
@@ -32,7 +32,7 @@ def as_scored(rows: DataFrame, label: str, score: str, key: Sequence[str] = ())
     columns = {"label": F.col(label).cast("int"), "score": F.col(score).cast("double")}
     if key:
         columns["key"] = F.struct(*key) if len(key) > 1 else F.col(key[0])
-    return rows.where(F.col(label).isin(*LABELS) & F.col(score).between(0.0, 1.0)).withColumns(columns)
+    return rows.where(is_label(label) & F.col(score).between(0.0, 1.0)).withColumns(columns)
 
 
 def with_prediction(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

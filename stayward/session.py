@@ -20,8 +20,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Tree training runs many short Python stages; local sockets cut the latency of each.
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let Python workers reuse the memory of NumPy's temporaries instead of faulting it in each time.
     "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
@@ -34,18 +32,23 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Tree training runs many short Python stages, and these sockets cut the latency of each. They are left to
+# the cluster's own settings elsewhere, because container paths can be too long for them.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works in any other session."""
-    builder = SparkSession.builder.appName("stayward").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    defaults = SESSION_DEFAULTS | LOCAL_DEFAULTS if master and _is_local(master) else SESSION_DEFAULTS
+    builder = SparkSession.builder.appName("stayward").config(map={**defaults, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+    if _is_local(spark.sparkContext.master) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -56,7 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not _is_local(spark):
+        if not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="stayward-")
     if context.getCheckpointDir() is None:

@@ -66,6 +66,11 @@ def test_a_fractional_label_is_not_rounded(spark):
     assert labelled(rows, ColumnRoles("y")).collect() == [(1,)]
 
 
+def test_booleans_serve_as_labels(spark):
+    rows = small_table(spark, [(True,), (False,), (None,)], "y boolean")
+    assert profile.class_balance(rows, ColumnRoles("y")).collect() == [(0, 1, 0.5), (1, 1, 0.5)]
+
+
 def test_cohort_leaves_out_missing_values(spark):
     rows = table(spark, [1.0, 2.0, NAN, 4.0, None], "aaaaa")
     assert [row.id for row in class_cohort(rows, ROLES, 0, "x").collect()] == [0]
