@@ -14,6 +14,7 @@ import numpy as np
 MOST_ROUNDS = 200
 TOLERANCE = 1e-7
 PSEUDO_COUNT = 1.0
+MAJORITY_WEIGHT = 0.02
 
 
 def _pair_rates(fired: np.ndarray, weights: np.ndarray, overall: np.ndarray) -> np.ndarray:
@@ -55,10 +56,12 @@ class LabelModel:
         """Learn from patterns of ``fired`` voters, their ``counts`` and their ``known`` label, NaN if there is none.
 
         ``says`` is the label for which each voter fires. Their majority is the first guess, so labels are optional.
+        It keeps a small weight in every round, because voters that determine each other leave the likelihood flat.
         """
-        guess, overall = 1 / (1 + np.exp(-(fired @ (2 * says - 1)))), _pair_rates(fired, counts, np.array(0.25))
+        guess = majority = (1 + np.sign(fired @ (2 * says - 1))) / 2
+        overall = _pair_rates(fired, counts, np.array(0.25))
         for _ in range(MOST_ROUNDS):
-            positive = np.where(np.isnan(known), guess, known)
+            positive = np.where(np.isnan(known), guess + MAJORITY_WEIGHT * (majority - guess), known)
             weights = counts * np.stack([1 - positive, positive])
             prior = (weights.sum(axis=1) + PSEUDO_COUNT) / (counts.sum() + 2 * PSEUDO_COUNT)
             pairs = np.stack([_pair_rates(fired, own, overall) for own in weights])

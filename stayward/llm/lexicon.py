@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from stayward.llm.words import Words, text_blocks
 
-COUNTED_BYTES_AT_ONCE = 8 << 20
+COUNTED_BYTES_AT_ONCE = 4 << 20
 ALL_DOCUMENTS = ""
 
 
 def document_counts(
-    docs: DataFrame, names: list[str], weigh: Callable[[pa.RecordBatch, Words], list[np.ndarray]]
+    docs: DataFrame,
+    names: list[str],
+    weigh: Callable[[pa.RecordBatch, Words], list[np.ndarray]],
+    split: Callable[[pa.Array], Words] = Words.plain,
 ) -> DataFrame:
-    """Per plain ``word`` and for each name, the total weight of the documents that hold it.
+    """Per ``word`` and for each name, the total weight of the documents that hold it.
 
     ``weigh`` gives a block's documents one weight per name. The word ``ALL_DOCUMENTS`` stands for every document.
     Each block is summed before it leaves Python, so a frequent word sends one row per block.
@@ -24,7 +27,7 @@ def document_counts(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, COUNTED_BYTES_AT_ONCE):
-            words = Words.plain(block["text"])
+            words = split(block["text"])
             texts, codes, _ = words.occurrences()
             sums = [
                 np.append(np.bincount(codes, weights[texts], len(words.vocabulary)), weights.sum()).astype(float)

@@ -30,7 +30,8 @@ from stayward.llm.words import Words, text_blocks
 from stayward.session import checkpoint, in_parallel, task_count
 
 N_FOLDS = 4
-SMOOTHING_WORDS = 50
+STEM_LETTERS = 5
+SMOOTHING_TERMS = 100
 
 
 @dataclass(frozen=True)
@@ -39,8 +40,12 @@ class ToxicitySettings:
 
     voters: Sequence[Voter] = SEED_VOTERS
     most_words: int = 5000
-    least_evidence: float = 6.0
-    penalty: float = 0.1
+    least_evidence: float = 5.0
+    penalty: float = 0.03
+
+
+def _terms(texts: pa.Array) -> Words:
+    return Words.plain(texts).with_stems(STEM_LETTERS)
 
 
 @dataclass(frozen=True)
@@ -88,7 +93,7 @@ def _jury(examples: DataFrame, settings: ToxicitySettings) -> _Jury:
     def total(label: int, without: int | None = None) -> Column:
         return sum(F.col(name) for name, (own, fold) in cells.items() if own == label and fold != without)
 
-    counts = document_counts(examples.where(~F.isnan("known")), list(cells), weigh)
+    counts = document_counts(examples.where(~F.isnan("known")), list(cells), weigh, _terms)
     counts = _likely_markers(counts, total(TOXIC), total(CLEAN))
 
     def panel(fold: int) -> list[Voter]:
@@ -101,7 +106,7 @@ def _jury(examples: DataFrame, settings: ToxicitySettings) -> _Jury:
 def _label_model(examples: DataFrame, jury: _Jury) -> LabelModel:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            fired = jury.votes(block, Words.plain(block["text"]))
+            fired = jury.votes(block, _terms(block["text"]))
             yield pa.record_batch({"fired": as_lists(fired), "known": block["known"]})
 
     votes = examples.mapInArrow(vote, "fired array<boolean>, known double")
@@ -112,9 +117,9 @@ def _label_model(examples: DataFrame, jury: _Jury) -> LabelModel:
 
 
 def _features(words: Words, listed: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts, listed words and their damped rate per hundred words. Smoothing keeps one word from condemning a phrase."""
+    """Texts, listed terms and their damped percentage. Smoothing keeps one word from condemning a short text."""
     texts, found, counts = words.occurrences(pa.array(listed, pa.string()))
-    return texts, found, np.log1p(100 * counts / (words.lengths[texts] + SMOOTHING_WORDS))
+    return texts, found, np.log1p(100 * counts / (words.lengths[texts] + SMOOTHING_TERMS))
 
 
 @dataclass(frozen=True)
@@ -135,7 +140,7 @@ class _Teacher:
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches):
-                words = Words.plain(block["text"])
+                words = _terms(block["text"])
                 texts, found, rates = _features(words, listed)
                 offsets = texts.searchsorted(np.arange(len(block) + 1))
                 lists = [pa.ListArray.from_arrays(offsets, values) for values in (found, rates)]
@@ -182,7 +187,8 @@ class ToxicityModel:
         jury = _jury(examples, settings)
         teacher = _Teacher(jury, _label_model(examples, jury))
         toxic, clean = F.col("toxic"), F.col("clean")
-        counts = _likely_markers(document_counts(examples, ["toxic", "clean"], teacher.soft_labels), toxic, clean)
+        counts = document_counts(examples, ["toxic", "clean"], teacher.soft_labels, _terms)
+        counts = _likely_markers(counts, toxic, clean)
         words = sorted(marker_words(counts, toxic, clean, settings.most_words, settings.least_evidence))
         if words:
             weights, intercept = _fit_linear(teacher.design(examples, words), settings.penalty)
@@ -195,7 +201,7 @@ class ToxicityModel:
 
     def _score_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            texts, found, rates = _features(Words.plain(block["text"]), self.words)
+            texts, found, rates = _features(_terms(block["text"]), self.words)
             margins = self.intercept + np.bincount(texts, rates * self.weights[found], len(block))
             yield block.select(["doc_id"]).append_column("score", pa.array(np.exp(-np.logaddexp(0, -margins))))
 

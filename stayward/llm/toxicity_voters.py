@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from stayward.llm.words import Words
 
 CLEAN, TOXIC = 0, 1
-DENSE_SHARE = 0.01
+DENSE_SHARE = 0.005
 
 # English seed words. Those of other languages are mined from labelled documents.
 INSULTS = ("clown", "coward", "creep", "fool", "idiot", "idiots", "imbecile", "jerk", "loser", "losers", "moron", "scum")
@@ -25,7 +25,7 @@ class Voter(Protocol):
     says: int
 
     def fires(self, texts: pa.Array, words: Words) -> np.ndarray:
-        """Whether it votes on each text of a block. ``words`` are the texts' plain words."""
+        """Whether it votes on each text of a block. ``words`` are the texts' plain words and their stems."""
 
 
 @dataclass(frozen=True)

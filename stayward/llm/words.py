@@ -106,6 +106,12 @@ class Words:
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def with_stems(self, n_letters: int) -> Self:
+        """Every word followed by its beginning, marked with a hyphen, under which its inflections count together."""
+        stems = pc.utf8_replace_slice(self.vocabulary, n_letters, 1 << 31, "-").dictionary_encode()
+        codes = np.column_stack([self.codes, len(self.vocabulary) + stems.indices.to_numpy().take(self.codes)])
+        return type(self)(pa.concat_arrays([self.vocabulary, stems.dictionary]), codes.ravel(), 2 * self.offsets)
+
     def take(self, texts: np.ndarray) -> Self:
         lengths = self.lengths[texts]
         return type(self)(self.vocabulary, self.codes[ranges(self.offsets[texts], lengths)], offsets_of(lengths))
