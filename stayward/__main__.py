@@ -2,13 +2,16 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayward.functions.expressions import DEFAULT_SEED
 from stayward.jobs.campaign import run_campaign
+from stayward.jobs.monitor import monitor_bundle
 from stayward.jobs.profile import write_profile
 from stayward.jobs.rescore import rescore_crm
+from stayward.jobs.retrain import retrain
 from stayward.jobs.score import score_files
 from stayward.jobs.train import train_from_files
 from stayward.models.bundle import load_scorer
@@ -16,6 +19,7 @@ from stayward.operators.economics import BASELINE
 from stayward.roles import BANK
 from stayward.session import build_session
 from stayward.sources.files import require_path
+from stayward.sources.tables import write_table
 
 
 def _table(spark: SparkSession, path: str) -> DataFrame:
@@ -44,6 +48,16 @@ def _rescore(spark: SparkSession, args: argparse.Namespace) -> None:
     rescore_crm(_table(spark, args.crm), _table(spark, args.input), load_scorer(spark, args.model).model, args.output)
 
 
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    customers = monitor_bundle(_table(spark, args.input), args.candidate, load_scorer(spark, args.model), args.output)
+    write_table(customers, f"{args.output}/customers")
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    live = load_scorer(spark, args.model)
+    retrain(_table(spark, args.input), _table(spark, args.exits), live, args.cutoff, args.output)
+
+
 def _arguments() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stayward", description="Customer-retention jobs on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -68,6 +82,11 @@ def _arguments() -> argparse.ArgumentParser:
         campaign.add_argument(f"--{name.replace('_', '-')}", type=float, default=getattr(BASELINE, name))
     rescore = job("rescore", _rescore, "merge fresh scores into the CRM table", "Parquet snapshots", needs_model=True)
     rescore.add_argument("--crm", required=True, help="Parquet table from which the first run starts")
+    monitor = job("monitor", _monitor, "compare a new model with the live one", "Parquet snapshots", needs_model=True)
+    monitor.add_argument("--candidate", required=True, help="bundle of the new model")
+    again = job("retrain", _retrain, "learn anew, and keep the model if better", "Parquet snapshots", needs_model=True)
+    again.add_argument("--exits", required=True, help="Parquet table of the customers who left")
+    again.add_argument("--cutoff", required=True, type=datetime.fromisoformat, help="start of the test period")
     return parser
 
 

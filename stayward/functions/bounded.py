@@ -12,7 +12,8 @@ from stayward.session import checkpoint
 
 BROADCAST_SETTING = "spark.stayward.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
-MOST_SKETCHES = 4000
+SKETCH_TASKS_SETTING = "spark.stayward.sketchTasks"
+DEFAULT_SKETCH_TASKS = 4000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -38,11 +39,11 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Bound the number of partitions, since each yields a sketch per group and one task merges them all."""
-    return rows.coalesce(MOST_SKETCHES)
+    return rows.coalesce(int(rows.sparkSession.conf.get(SKETCH_TASKS_SETTING, str(DEFAULT_SKETCH_TASKS))))
 
 
 def collect_settings(rows: DataFrame, what: str, most: int = 1000) -> list[Row]:
-    """Fetch a hand-kept list such as models or scenarios. A longer one is an error, never cut short."""
+    """Fetch a hand-kept list such as the saved models. A longer one is an error, never cut short."""
     fetched = rows.take(most + 1)
     if len(fetched) > most:
         raise ValueError(f"Expected at most {most} {what}.")

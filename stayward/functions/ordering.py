@@ -1,8 +1,8 @@
-"""Ranks, running sums and neighbours over groups of any size.
+"""Ranks, top rows and latest rows of groups of any size.
 
 A plain window sends each group to one task. Here the rows are range-partitioned on group *and* order, so
-a hot group spreads over as many tasks as it needs. The part of a group inside one range is a *run*. Runs
-are processed on their own and then corrected from a table with one row per run.
+a hot group spreads over as many tasks as it needs. The part of a group inside one range is a *run*. Rows
+are numbered within their run and then corrected from a table with one row per run.
 """
 
 from bisect import bisect_left
@@ -11,10 +11,11 @@ from functools import reduce
 from itertools import accumulate
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayward.functions.bounded import lookup
+from stayward.functions.running import original_columns, sum_of_earlier, whole, with_group
 from stayward.session import checkpoint, partition_count
 
 SCORE_BANDS = 4096
@@ -25,36 +26,8 @@ _RUN = ["_range", "_group"]
 def _in_ranges(rows: DataFrame, order_by: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
     """Sort into ranges and freeze them: range bounds are sampled, so two evaluations would differ."""
     keys = [*by, *order_by]
-    return checkpoint(
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .select(
-            *[name for name in rows.columns if name not in by],
-            F.struct(*by or [F.lit(0)]).alias("_group"),
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_position"),
-        )
-    )
-
-
-def _original_columns(rows: DataFrame, by: Sequence[str]) -> list[Column | str]:
-    return [F.col("_group")[name].alias(name) if name in by else name for name in rows.columns]
-
-
-def _within_run() -> WindowSpec:
-    return Window.partitionBy(*_RUN).orderBy("_position")
-
-
-def _across_runs() -> WindowSpec:
-    return Window.partitionBy("_group").orderBy("_range")
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _sum_of_earlier(name: str, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    place = [F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_position")]
+    return checkpoint(with_group(rows.repartitionByRange(*keys).sortWithinPartitions(*keys), by, *place))
 
 
 def with_rank(
@@ -69,91 +42,28 @@ def with_rank(
     End ``order_by`` with a unique key: it makes the result repeatable and lets heavy ties span tasks.
     """
     ranged = _in_ranges(rows, order_by, by)
+    within_run = Window.partitionBy(*_RUN).orderBy("_position")
+    across_runs = Window.partitionBy("_group").orderBy("_range")
     if partition_count(ranged) <= 1:
         return ranged.select(
-            *_original_columns(rows, by),
-            F.row_number().over(_within_run()).cast("long").alias(rank),
-            F.count("*").over(_whole(_within_run())).alias(size),
+            *original_columns(rows, by),
+            F.row_number().over(within_run).cast("long").alias(rank),
+            F.count("*").over(whole(within_run)).alias(size),
         )
     runs = ranged.groupBy(*_RUN).agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
     shifts = runs.select(
         *_RUN,
-        (_sum_of_earlier("_rows", _across_runs()) - F.col("_first") + 1).alias("_shift"),
-        F.sum("_rows").over(_whole(_across_runs())).alias("_size"),
+        (sum_of_earlier("_rows", across_runs) - F.col("_first") + 1).alias("_shift"),
+        F.sum("_rows").over(whole(across_runs)).alias("_size"),
     )
     # Without groups there is one run per partition; with them, the number of runs has to be measured.
     return ranged.join(lookup(shifts) if by else F.broadcast(shifts), _RUN).select(
-        *_original_columns(rows, by),
+        *original_columns(rows, by),
         (F.col("_position") + F.col("_shift")).alias(rank),
         F.col("_size").alias(size),
     )
 
 
-def with_running(
-    rows: DataFrame,
-    order_by: Sequence[Column | str],
-    by: Sequence[str] = (),
-    sums: Sequence[str] = (),
-    previous: Sequence[str] = (),
-    following: Sequence[str] = (),
-) -> DataFrame:
-    """Add running sums and neighbouring values within each group.
-
-    A column ``x`` in ``sums`` gives ``running_x`` (up to and including the row) and ``total_x``. In
-    ``previous`` it gives ``previous_x``, and in ``following`` it gives ``next_x``. None may hold nulls.
-    """
-    ranged, run = _in_ranges(rows, order_by, by), _within_run()
-    so_far, whole = run.rowsBetween(Window.unboundedPreceding, Window.currentRow), _whole(run)
-    added = {}
-    for name in sums:
-        added |= {f"running_{name}": F.sum(name).over(so_far), f"total_{name}": F.sum(name).over(whole)}
-    added |= {f"previous_{name}": F.lag(name).over(run) for name in previous}
-    added |= {f"next_{name}": F.lead(name).over(run) for name in following}
-
-    n_ranges, columns = partition_count(ranged), [*_original_columns(rows, by), *added]
-    if n_ranges <= 1:
-        return ranged.withColumns(added).select(columns)
-    return (
-        ranged.repartitionById(n_ranges, "_range")
-        .withColumns(added)
-        .join(F.broadcast(_carries(ranged, sums, previous, following)), _RUN, "left")
-        .withColumns({name: _corrected(name) for name in added})
-        .select(columns)
-    )
-
-
-def _carries(ranged: DataFrame, sums: Sequence[str], previous: Sequence[str], following: Sequence[str]) -> DataFrame:
-    """What each run needs from the other runs of its group.
-
-    Only a range's first and last group can reach beyond it, so there are at most two rows per partition.
-    """
-    across = _across_runs()
-    per_run, carried = [], []
-    for name in sums:
-        per_run.append(F.sum(name).alias(f"sum_{name}"))
-        carried.append(_sum_of_earlier(f"sum_{name}", across).alias(f"running_{name}"))
-        carried.append(F.sum(f"sum_{name}").over(_whole(across)).alias(f"total_{name}"))
-    for name in previous:
-        per_run.append(F.max_by(name, "_position").alias(f"last_{name}"))
-        carried.append(F.lag(f"last_{name}").over(across).alias(f"previous_{name}"))
-    for name in following:
-        per_run.append(F.min_by(name, "_position").alias(f"first_{name}"))
-        carried.append(F.lead(f"first_{name}").over(across).alias(f"next_{name}"))
-    return (
-        ranged.groupBy(*_RUN)
-        .agg(*per_run)
-        .select(*_RUN, F.struct(*carried).alias("_carry"), F.count("*").over(_whole(across)).alias("_runs"))
-        .where(F.col("_runs") > 1)
-    )
-
-
-def _corrected(name: str) -> Column:
-    local, carried = F.col(name), F.col("_carry")[name]
-    if name.startswith("running_"):
-        return local + F.coalesce(carried, F.lit(0))
-    return F.coalesce(carried, local) if name.startswith("total_") else F.coalesce(local, carried)
-
-
 def top_conditions(rows: DataFrame, score: str, key: str, sizes: Sequence[Callable[[int], int]]) -> list[Column]:
     """One filter per size that admits exactly the ``size(n)`` highest of ``n`` scores, ties by lower key.
 

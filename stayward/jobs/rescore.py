@@ -17,45 +17,51 @@ def stored_crm(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/crm", CRM_SCHEMA, ["customer_id"])
 
 
-def merge_scores(crm: DataFrame, scored: DataFrame) -> DataFrame:
-    """The CRM's rows with each customer's latest scored snapshot merged in, and the ``merge_action`` taken.
+def _may_replace(scored_at: Column) -> Column:
+    return scored_at.isNull() | (scored_at <= F.col("scored_at"))
 
-    New customers are 'inserted'. A score is 'updated' unless the CRM's is newer, and else 'kept'. The
-    CRM stays the authority on branch and region.
+
+def fresh_scores(crm: DataFrame, scored: DataFrame) -> DataFrame:
+    """The rows that each customer's latest scored snapshot brings to the CRM, with the ``merge_action``.
+
+    New customers are 'inserted'. A score is 'updated' unless the CRM's is newer. The CRM stays the authority on
+    branch and region.
     """
     latest = latest_snapshots(scored, ["branch_code", "geography", PROBABILITY])
-    fields = F.struct("branch_code", "geography", PROBABILITY, "scored_at")
-    both = crm.select("customer_id", fields.alias("old")).join(
-        latest.withColumnRenamed("snapshot_at", "scored_at").select("customer_id", fields.alias("new")),
-        "customer_id",
-        "full",
-    )
-    old, new = F.col("old"), F.col("new")
-    inserted = old.isNull()
-    rescored = new.isNotNull() & (old["scored_at"].isNull() | (old["scored_at"] <= new["scored_at"]))
-
-    def new_if(condition: Column, name: str) -> Column:
-        return F.when(condition, new[name]).otherwise(old[name]).alias(name)
-
-    return both.select(
-        "customer_id",
-        new_if(inserted, "branch_code"),
-        new_if(inserted, "geography"),
-        new_if(rescored, PROBABILITY),
-        new_if(rescored, "scored_at"),
-        F.when(inserted, "inserted").when(rescored, "updated").otherwise("kept").alias("merge_action"),
+    listed = crm.select("customer_id", F.struct("branch_code", "geography", "scored_at").alias("old"))
+    old = F.col("old")
+    return (
+        latest.withColumnRenamed("snapshot_at", "scored_at")
+        .join(listed, "customer_id", "left")
+        .where(_may_replace(old["scored_at"]))
+        .select(
+            "customer_id",
+            *[F.when(old.isNull(), F.col(name)).otherwise(old[name]).alias(name) for name in ("branch_code", "geography")],
+            PROBABILITY,
+            "scored_at",
+            F.when(old.isNull(), "inserted").otherwise("updated").alias("merge_action"),
+        )
     )
 
 
+def _not_yet_stored(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Leave out what an earlier run has written already, or has overtaken with a newer score."""
+    old = F.col("old")
+    both = fresh.join(stored.select("customer_id", F.struct(*fresh.columns).alias("old")), "customer_id", "left")
+    return both.where(_may_replace(old["scored_at"]) & ~old.eqNullSafe(F.struct(*fresh.columns))).drop("old")
+
+
 def rescore_crm(crm: DataFrame, snapshots: DataFrame, model: Model, output_dir: str) -> DataFrame:
-    """Upsert fresh scores into the stored table ``crm``, which starts as a copy of the given one.
+    """Upsert fresh scores into the stored table ``crm``, which starts as a copy of the given one, all 'kept'.
 
-    The merged table becomes visible in one step. A run that stops early leaves the previous version in
-    place, and running again completes the merge without changing any score twice.
+    Only rows that change are written, and they become visible in one step. A run that stops early leaves the
+    previous version in place. ``merge_action`` compares with the given table, so a rerun returns the same rows.
     """
     table = stored_crm(crm.sparkSession, output_dir)
-    scored = model.transform(snapshots)
+    changes = fresh_scores(crm, model.transform(snapshots))
     if table.last_version() < 0:
         table.replace(crm.withColumn("merge_action", F.lit("kept")))
-    table.replace(merge_scores(table.read(), scored))
+    else:
+        changes = _not_yet_stored(changes, table.read())
+    table.upsert(changes, table.last_version() + 1)
     return table.read()

@@ -3,7 +3,6 @@
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import product
 from typing import Any, Protocol, Self
 
@@ -11,13 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayward.functions.expressions import DEFAULT_SEED, DEFAULT_THRESHOLD, prediction
-from stayward.operators.labels import LABELS, class_sizes, model_input
+from stayward.operators.labels import LABELS, class_sizes, model_input, with_class_weight
 from stayward.operators.preparation import ALL_ROWS, Preparation, other_folds
 from stayward.operators.sampling import DEFAULT_FOLDS, with_folds
 from stayward.roles import ColumnRoles
-from stayward.session import checkpoint, in_parallel, partition_count, task_count
+from stayward.session import checkpoint, in_parallel, spread, task_count, union_all
 
 PROBABILITY, PREDICTION = "churn_proba", "churn_pred"
+FEATURES, WEIGHT = "_features", "_weight"
+
+# A fit is hundreds of short jobs, in which smaller tasks would cost more to start than they save.
+FEWEST_FIT_ROWS = 20_000
 
 
 class Model(Protocol):
@@ -26,11 +29,14 @@ class Model(Protocol):
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``churn_proba``, the probability of label 1, to rows with the raw features."""
 
-    def to_parts(self) -> tuple[dict[str, Any], dict[str, DataFrame]]:
-        """What has to be stored: plain values, and tables for whatever grows with the data."""
+    def with_unseen(self, rows: DataFrame, feature: str, name: str) -> DataFrame:
+        """Add the column ``name``: the value of a categorical feature if training never saw it, else null."""
+
+    def to_parts(self) -> tuple[dict[str, Any], dict[str, Any]]:
+        """What has to be stored: plain values, and tables or MLlib pipelines for whatever grows with the data."""
 
     @classmethod
-    def from_parts(cls, record: Mapping[str, Any], tables: Mapping[str, DataFrame]) -> Self:
+    def from_parts(cls, record: Mapping[str, Any], parts: Mapping[str, Any]) -> Self:
         """The inverse of ``to_parts``."""
 
 
@@ -47,32 +53,32 @@ class Scorer[M: Model]:
         return self.model.transform(rows).withColumn(PREDICTION, prediction(F.col(PROBABILITY), self.threshold))
 
 
-def _frozen(rows: DataFrame, n: int) -> DataFrame:
-    """Checkpoint rows that learners read many times, in as many partitions as their number calls for."""
-    rows, wanted = checkpoint(rows), task_count(rows.sparkSession, n)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if partition_count(rows) < min(wanted, cores):
-        return checkpoint(rows.repartition(wanted))
-    return rows.coalesce(wanted) if wanted < cores else rows
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows, and the preparation and class sizes learned from exactly those rows."""
+    """Labelled rows, and the preparation and class sizes learned from exactly those rows.
+
+    ``design`` has their feature vectors, labels and class weights, stored once for all fits. Its rows are placed
+    by their key, so that MLlib's random draws do not depend on how the input was stored.
+    """
 
     rows: DataFrame
     preparation: Preparation
     sizes: dict[int, int]
-
-    def __post_init__(self) -> None:
-        if set(self.sizes) != set(LABELS):
-            raise ValueError(f"Training needs rows of both labels. Rows per label: {self.sizes}")
+    design: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, roles: ColumnRoles) -> Self:
-        sizes = class_sizes(rows, roles)
-        rows = _frozen(model_input(rows, roles), sum(sizes.values()))
-        return cls(rows, Preparation.fit(rows, roles), sizes)
+        rows = checkpoint(spread(model_input(rows, roles)))
+        return cls.prepared(rows, Preparation.fit(rows, roles), class_sizes(rows, roles))
+
+    @classmethod
+    def prepared(cls, rows: DataFrame, preparation: Preparation, sizes: dict[int, int]) -> Self:
+        if set(sizes) != set(LABELS):
+            raise ValueError(f"Training needs rows of both labels. Rows per label: {sizes}")
+        roles, n_tasks = preparation.roles, task_count(rows.sparkSession, sum(sizes.values()), FEWEST_FIT_ROWS)
+        encoded = preparation.with_vector(with_class_weight(rows, roles, sizes, WEIGHT), FEATURES)
+        placed = encoded.repartition(n_tasks, *roles.key).sortWithinPartitions(*roles.key or rows.columns)
+        return cls(rows, preparation, sizes, checkpoint(placed.select(FEATURES, roles.label, WEIGHT)))
 
     @property
     def roles(self) -> ColumnRoles:
@@ -82,6 +88,10 @@ class TrainingSet:
     def n(self) -> int:
         return sum(self.sizes.values())
 
+    @property
+    def churn_rate(self) -> float:
+        return self.sizes[1] / self.n
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -101,18 +111,17 @@ class CrossValidation:
 
     @classmethod
     def of(cls, rows: DataFrame, roles: ColumnRoles, n_folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED) -> Self:
-        rows = with_folds(model_input(rows, roles), roles, n_folds, seed)
+        rows = checkpoint(with_folds(model_input(rows, roles), roles, n_folds, seed))
         counts = rows.groupBy("fold", roles.label).count().collect()
-        rows = _frozen(rows, sum(count for _, _, count in counts))
         subsets = {ALL_ROWS: F.lit(True), **other_folds(n_folds)}
         preparations = Preparation.fit_subsets(rows, roles, subsets)
 
         def without(held_out: int) -> TrainingSet:
             sizes = sum((Counter({label: count}) for fold, label, count in counts if fold != held_out), Counter())
-            return TrainingSet(rows.where(subsets[held_out]), preparations[held_out], dict(sizes))
+            return TrainingSet.prepared(rows.where(subsets[held_out]), preparations[held_out], dict(sizes))
 
-        folds = [Fold(number, without(number), rows.where(F.col("fold") == number)) for number in range(n_folds)]
-        return cls(without(ALL_ROWS), folds)
+        whole, *others = in_parallel(rows.sparkSession, without, subsets)
+        return cls(whole, [Fold(i, training, rows.where(F.col("fold") == i)) for i, training in enumerate(others)])
 
 
 def score_fit_by_fit[S](
@@ -126,4 +135,4 @@ def score_fit_by_fit[S](
         return checkpoint(scored.withColumn("setting_no", F.lit(number)).drop(*fold.training.roles.features))
 
     tasks = product(folds, range(len(settings)))
-    return reduce(DataFrame.unionByName, in_parallel(folds[0].held_out.sparkSession, score, tasks))
+    return union_all(in_parallel(folds[0].held_out.sparkSession, score, tasks))

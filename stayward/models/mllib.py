@@ -1,4 +1,4 @@
-"""Any MLlib binary classifier behind the same preparation, scoring and storage as the built-in models."""
+"""Any MLlib binary classifier behind the preparation, scoring and storage that all models share."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayward.functions.expressions import DEFAULT_SEED, sigmoid
-from stayward.models.base import PROBABILITY, TrainingSet
-from stayward.operators.labels import with_class_weight
+from stayward.models.base import FEATURES, PROBABILITY, WEIGHT, TrainingSet
 from stayward.operators.preparation import Preparation
 
 # Private names for MLlib's columns, so that they cannot clash with those of the scored table.
 _COLUMNS = {
-    "featuresCol": "_features",
+    "featuresCol": FEATURES,
     "predictionCol": "_prediction",
     "probabilityCol": "_probability",
     "rawPredictionCol": "_margins",
@@ -37,17 +36,24 @@ class MLlibModel:
     preparation: Preparation
     pipeline: PipelineModel
 
+    def _probability(self, predictions: DataFrame) -> Column:
+        return positive_probability(predictions)
+
     def transform(self, rows: DataFrame) -> DataFrame:
-        predictions = self.pipeline.transform(self.preparation.with_vector(rows, "_features"))
-        return predictions.withColumn(PROBABILITY, positive_probability(predictions)).drop(*_COLUMNS.values())
+        predictions = self.pipeline.transform(self.preparation.with_vector(rows, FEATURES))
+        helpers = [name for name in predictions.columns if name not in rows.columns]
+        return predictions.withColumn(PROBABILITY, self._probability(predictions)).drop(*helpers)
+
+    def with_unseen(self, rows: DataFrame, feature: str, name: str) -> DataFrame:
+        return self.preparation.with_unseen(rows, feature, name)
 
     def to_parts(self) -> tuple[dict[str, Any], dict[str, Any]]:
         parts = {"vocabulary": self.preparation.vocabulary, "pipeline": self.pipeline}
         return {"preparation": self.preparation.to_record()}, parts
 
     @classmethod
-    def from_parts(cls, record: Mapping[str, Any], tables: Mapping[str, Any]) -> Self:
-        return cls(Preparation.from_record(record["preparation"], tables["vocabulary"]), tables["pipeline"])
+    def from_parts(cls, record: Mapping[str, Any], parts: Mapping[str, Any]) -> Self:
+        return cls(Preparation.from_record(record["preparation"], parts["vocabulary"]), parts["pipeline"])
 
 
 def with_params(classifier: Estimator, values: Mapping[str, Any]) -> Estimator:
@@ -58,8 +64,7 @@ def with_params(classifier: Estimator, values: Mapping[str, Any]) -> Estimator:
 def fit(training: TrainingSet, classifier: Estimator, balanced: bool = False, seed: int = DEFAULT_SEED) -> MLlibModel:
     """Fit a copy of the classifier on the prepared rows. ``balanced`` weights both classes equally."""
     wanted = {**_COLUMNS, "labelCol": training.roles.label, "seed": seed}
-    rows, params = training.rows, {name: value for name, value in wanted.items() if classifier.hasParam(name)}
+    params = {name: value for name, value in wanted.items() if classifier.hasParam(name)}
     if balanced:
-        rows, params["weightCol"] = with_class_weight(rows, training.roles, training.sizes, "_weight"), "_weight"
-    pipeline = Pipeline(stages=[with_params(classifier, params)])
-    return MLlibModel(training.preparation, pipeline.fit(training.preparation.with_vector(rows, "_features")))
+        params["weightCol"] = WEIGHT
+    return MLlibModel(training.preparation, Pipeline(stages=[with_params(classifier, params)]).fit(training.design))

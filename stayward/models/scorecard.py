@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from math import log
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Row
@@ -54,6 +55,11 @@ class Scorecard:
     numbers: Sequence[NumberTerm]
     categories: Sequence[CategoryTerm]
 
+    @classmethod
+    def constant(cls, probability: float) -> Self:
+        """What any learner comes to when no feature varies."""
+        return cls(log(probability / (1 - probability)), [], [])
+
     @property
     def features(self) -> list[str]:
         return [term.feature for term in (*self.numbers, *self.categories)]
@@ -76,11 +82,15 @@ class Scorecard:
     def transform(self, rows: DataFrame) -> DataFrame:
         return require_columns(rows, self.features).withColumn(PROBABILITY, self.probability())
 
-    def to_parts(self) -> tuple[dict[str, Any], dict[str, DataFrame]]:
+    def with_unseen(self, rows: DataFrame, feature: str, name: str) -> DataFrame:
+        terms = {term.feature: term for term in self.categories}
+        return rows.withColumn(name, terms.get(feature, CategoryTerm(feature, "", {})).unseen_value())
+
+    def to_parts(self) -> tuple[dict[str, Any], dict[str, Any]]:
         return asdict(self), {}
 
     @classmethod
-    def from_parts(cls, record: Mapping[str, Any], tables: Mapping[str, DataFrame]) -> Self:
+    def from_parts(cls, record: Mapping[str, Any], parts: Mapping[str, Any]) -> Self:
         numbers = [NumberTerm(**term) for term in record["numbers"]]
         return cls(record["intercept"], numbers, [CategoryTerm(**term) for term in record["categories"]])
 

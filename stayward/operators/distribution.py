@@ -1,15 +1,18 @@
 """Order statistics of numeric columns."""
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stayward.functions.bounded import for_sketching
+from stayward.functions.bounded import for_sketching, small_table
 from stayward.functions.expressions import number, one_row_each
-from stayward.functions.ordering import with_running
+from stayward.functions.running import with_running
+from stayward.session import spread
 
-MAX_BINS = 255
+BRACKET_RANK_ERROR = 0.001
 
 
 def unpivot_numbers(features: Sequence[str]) -> Column:
@@ -21,57 +24,58 @@ def feature_name(features: Sequence[str], position: str = "feature_no") -> Colum
     return F.get(F.lit(list(features)).cast("array<string>"), F.col(position))
 
 
+def _exact_medians(values: DataFrame, summaries: Mapping[int, Row]) -> dict[int, float]:
+    """Rank only the values inside each cell's bracket. Those below it count as its lower end."""
+    medians = {cell: row.bracket[0] for cell, row in summaries.items() if row.n and len(set(row.bracket)) == 1}
+    unknown = {cell: [*row.bracket, row.n] for cell, row in summaries.items() if row.n and cell not in medians}
+    if not unknown:
+        return medians
+    table = F.from_json(F.lit(json.dumps(list(map(unknown.get, range(max(unknown) + 1))))), "array<array<double>>")
+    value, (low, high, n) = F.col("value"), (F.get(table, "cell")[field] for field in range(3))
+    counts = values.where(value <= high).groupBy("cell", F.greatest(value, low).alias("value")).count()
+    upto = F.col("running_count")
+    lower_middle, upper_middle = F.min(F.when(2 * upto >= n, value)), F.min(F.when(2 * upto > n, value))
+    ranked = with_running(counts, ["value"], by=["cell"], sums=["count"])
+    return medians | dict(ranked.groupBy("cell").agg(lower_middle / 2 + upper_middle / 2).collect())
+
+
 def summarise_numbers(rows: DataFrame, features: Sequence[str], subsets: Mapping[int, Column]) -> DataFrame:
     """Exact statistics of each feature within each subset of the rows. Subsets may overlap.
 
-    One row per non-empty ``subset`` and ``feature``: ``n``, ``n_missing``, ``min_value``, ``median_value``,
-    ``mean_value``, ``std_value`` (population), ``max_value``, and ``edges``, the upper ends of at most 255
-    bins of about equal count. Spark's own exact median holds a column's distinct values in one task; this
-    takes running sums over value counts instead, for all features and subsets in one scan.
+    One row per non-empty ``subset`` and ``feature``: ``n``, ``n_missing``, ``min_value``, ``mean_value``,
+    ``std_value`` (population), ``max_value`` and ``median_value``. Spark's own exact median holds a column's
+    distinct values in one task. Here a sketch brackets the middle ranks, and a second scan finds them exactly.
     """
-    value = F.col("value")
-    counts = (
-        rows.select(*[member.alias(f"in_{i}") for i, member in enumerate(subsets.values())], unpivot_numbers(features))
-        .groupBy("feature_no", "value")
-        .agg(*[F.count_if(f"in_{i}").alias(f"rows_{i}") for i in range(len(subsets))])
+    cells, value = list(product(subsets, features)), F.col("value")
+    first_cells = F.array(*[F.when(member, i * len(features)) for i, member in enumerate(subsets.values())])
+    values = (
+        spread(rows.select(*features, first_cells.alias("_first_cells")))
+        .withColumn("_first_cell", F.explode("_first_cells"))
+        .where(F.col("_first_cell").isNotNull())
+        .select("_first_cell", unpivot_numbers(features))
+        .select((F.col("_first_cell") + F.col("feature_no")).alias("cell"), "value")
     )
-    sums = {}
-    for i in range(len(subsets)):
-        count = F.when(value.isNotNull(), F.col(f"rows_{i}")).otherwise(0)
-        sums[f"count_{i}"] = count
-        sums[f"mass_{i}"] = F.coalesce(count * value, F.lit(0.0))
-        sums[f"distinct_{i}"] = (count > 0).cast("long")
-    running = with_running(counts.withColumns(sums), ["value"], by=["feature_no"], sums=list(sums))
-    per_subset = running.select(
-        "feature_no",
-        "value",
-        one_row_each(
-            {
-                "subset": subset,
-                "rows": F.col(f"rows_{i}"),
-                "upto": F.col(f"running_count_{i}"),
-                "n": F.col(f"total_count_{i}"),
-                "mean": F.try_divide(f"total_mass_{i}", f"total_count_{i}"),
-                "n_distinct": F.col(f"total_distinct_{i}"),
-            }
-            for i, subset in enumerate(subsets)
-        ),
-    ).where(F.col("rows") > 0)
-
-    count, upto, n = F.col("rows"), F.col("upto"), F.col("n")
-    lower_middle, upper_middle = F.min(F.when(2 * upto >= n, value)), F.min(F.when(2 * upto > n, value))
+    # In a small cell the two middle ranks are further apart than the sketch's error, so all values are ranked.
+    around_middle = [0.5 - 3 * BRACKET_RANK_ERROR, 0.5 + 3 * BRACKET_RANK_ERROR]
+    sketched = F.percentile_approx(value, around_middle, round(1 / BRACKET_RANK_ERROR))
+    bracket = F.when(F.count(value) * BRACKET_RANK_ERROR >= 1, sketched).otherwise(F.array(F.min(value), F.max(value)))
     constant = F.min(value) == F.max(value)
-    variance = F.try_divide(F.sum(count * (value - F.col("mean")) ** 2), F.max(n))
-    ends_bin = F.floor(F.try_divide(upto * MAX_BINS, n)) > F.floor(F.try_divide((upto - count) * MAX_BINS, n))
-    return per_subset.groupBy("subset", feature_name(features).alias("feature")).agg(
-        F.max(n).alias("n"),
-        (F.sum(count) - F.max(n)).alias("n_missing"),
-        F.min(value).alias("min_value"),
-        (lower_middle / 2 + upper_middle / 2).alias("median_value"),
-        F.when(constant, F.min(value)).otherwise(F.max("mean")).alias("mean_value"),
-        F.when(constant, 0.0).otherwise(F.sqrt(variance)).alias("std_value"),
-        F.max(value).alias("max_value"),
-        F.sort_array(F.collect_list(F.when(ends_bin | (F.col("n_distinct") <= MAX_BINS), value))).alias("edges"),
+    found = for_sketching(values).groupBy("cell").agg(
+        bracket.alias("bracket"),
+        F.count(value).alias("n"),
+        F.count_if(value.isNull()),
+        F.min(value),
+        F.when(constant, F.min(value)).otherwise(F.avg(value)),
+        F.when(constant, 0.0).otherwise(F.stddev_pop(value)),
+        F.max(value),
+    )
+    summaries = {row.cell: row for row in found.collect()}
+    medians = _exact_medians(values, summaries)
+    return small_table(
+        rows.sparkSession,
+        [(*cells[cell], *statistics, medians.get(cell)) for cell, _, *statistics in summaries.values()],
+        "subset int, feature string, n bigint, n_missing bigint, min_value double, mean_value double, "
+        "std_value double, max_value double, median_value double",
     )
 
 

@@ -7,13 +7,13 @@ taken at face value. Class-balanced models overstate them, so check ``metrics.ca
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayward.functions.bounded import collect_settings, small_table
+from stayward.functions.bounded import small_table
 from stayward.functions.expressions import ratio_or_zero, sum_or_zero
-from stayward.functions.ordering import with_running
-from stayward.operators.targeting import Strategy, riskiest_first, scored_customers, target_conditions
+from stayward.functions.running import with_running
+from stayward.operators.targeting import Strategy, scored_customers, target_conditions
 from stayward.session import checkpoint
 
 
@@ -35,13 +35,15 @@ STANDARD_SCENARIOS = (BASELINE, CONSERVATIVE, OPTIMISTIC)
 
 _SCENARIO_FIELDS = "scenario string, save_rate double, customer_value double, contact_cost double"
 
+# Halving [0, 2] this often leaves two neighbouring doubles, even next to zero.
+_BISECTIONS = 1076
 
-def read_scenarios(table: DataFrame) -> list[Scenario]:
-    rows = collect_settings(table.select("scenario", "save_rate", "customer_value", "contact_cost"), "scenarios")
-    return [Scenario(*row) for row in rows]
 
+def scenario_table(spark: SparkSession, scenarios: Sequence[Scenario] = STANDARD_SCENARIOS) -> DataFrame:
+    return small_table(spark, map(astuple, scenarios), _SCENARIO_FIELDS)
 
-def each_scenario(scenarios: Sequence[Scenario]) -> Column:
+
+def _each_scenario(scenarios: Sequence[Scenario]) -> Column:
     """A generator that repeats an aggregated row for every scenario, adding the scenario's fields."""
     structs = F.array(*[F.struct(*map(F.lit, astuple(scenario))) for scenario in scenarios])
     return F.inline(structs.cast(f"array<struct<{_SCENARIO_FIELDS}>>"))
@@ -102,7 +104,7 @@ def compare_strategies(
         scored_customers(customers)
         .agg(F.array(*lists).alias("lists"))
         .select(F.inline("lists"))
-        .select("*", each_scenario(scenarios))
+        .select("*", _each_scenario(scenarios))
         .withColumns({"expected_revenue": revenue, "cost": cost, "profit": revenue - cost})
         .select("strategy", "scenario", "n_targeted", "expected_revenue", "cost", "profit")
     )
@@ -127,7 +129,8 @@ def profit_curve(customers: DataFrame, scenario: Scenario = BASELINE) -> DataFra
         "profit": worth * risk - cost,
         "random_profit": k * (worth * (all_risk / F.col("total_contacts")) - scenario.contact_cost),
     }
-    sizes = with_running(scored, riskiest_first(), sums=["contacts", "churn_proba"], following=["churn_proba"]).select(
+    riskiest_first = [-F.col("churn_proba"), "customer_id"]
+    sizes = with_running(scored, riskiest_first, sums=["contacts", "churn_proba"], following=["churn_proba"]).select(
         k.alias("k"),
         *[value.alias(name) for name, value in measures.items()],
         (pays("churn_proba") & ~pays("next_churn_proba")).alias("is_best"),
@@ -140,23 +143,44 @@ def profit_curve(customers: DataFrame, scenario: Scenario = BASELINE) -> DataFra
     return nobody.unionByName(sizes)
 
 
-def best_campaign_size(customers: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
-    """Per scenario: how many customers are worth contacting, down to which risk, and what that earns."""
-    risk, n = F.col("churn_proba"), F.col("n")
-    gain = risk * F.col("save_rate") * F.col("customer_value") - F.col("contact_cost")
-    best_size = sum_or_zero(F.when(gain > 0, n))
-    outcomes = (
-        scored_customers(customers)
-        .groupBy("churn_proba")
-        .agg(F.count("*").alias("n"))
-        .select("*", each_scenario(scenarios))
-        .groupBy("scenario")
-        .agg(
-            best_size.alias("best_size"),
-            F.min(F.when(gain > 0, risk)).alias("min_proba"),
-            F.sum(F.when(gain > 0, n * gain)).alias("profit"),
-            F.when(best_size > 0, best_size * (F.sum(n * gain) / F.sum(n))).alias("random_profit"),
-        )
+def _gain(risk: Column) -> Column:
+    return risk * F.col("save_rate") * F.col("customer_value") - F.col("contact_cost")
+
+
+def _least_paying_risk() -> Column:
+    """The smallest double at which a contact gains something, above 1 if no probability does.
+
+    Dividing the cost by the worth could be off in the last bit, and misjudge a whole group of tied customers.
+    """
+
+    def halve(span: Column, _: Column) -> Column:
+        middle = (span[0] + span[1]) / 2
+        return F.when(_gain(middle) > 0, F.array(span[0], middle)).otherwise(F.array(middle, span[1]))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), F.lit([0.0, 2.0]), halve)[1]
+
+
+def best_campaign_size(customers: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Per row of ``scenarios``: how many customers are worth contacting, down to which risk, and what that earns.
+
+    Each scenario joins the descending scores as a marker at its break-even risk, and reads the running sums there.
+    So the work grows with scores plus scenarios, not with their product.
+    """
+    risk, names = F.col("churn_proba"), ["scenario", "save_rate", "customer_value", "contact_cost"]
+    scores = scored_customers(customers).groupBy("churn_proba").agg(F.count("*").alias("n"))
+    markers = scenarios.select(*names, _least_paying_risk().alias("churn_proba"), F.lit(0).alias("n"))
+    entries = scores.unionByName(markers, allowMissingColumns=True).withColumn("risk", F.col("n") * risk)
+    is_marker, best_size = F.col("n") == 0, F.col("running_n")
+    ranked = checkpoint(with_running(entries, [-risk, is_marker, "scenario"], sums=["n", "risk"]))
+    last_contacted = ranked.where(~is_marker).select("running_n", risk.alias("min_proba"))
+
+    def profit(mean_risk: Column) -> Column:
+        return F.when(best_size > 0, best_size * _gain(mean_risk)).otherwise(0.0)
+
+    return ranked.where(is_marker).join(last_contacted, "running_n", "left").select(
+        "scenario",
+        best_size.alias("best_size"),
+        "min_proba",
+        F.greatest(profit(F.try_divide("running_risk", best_size)), F.lit(0.0)).alias("profit"),
+        profit(F.try_divide("total_risk", "total_n")).alias("random_profit"),
     )
-    names = small_table(customers.sparkSession, [(scenario.scenario,) for scenario in scenarios], "scenario string")
-    return names.join(outcomes, "scenario", "left").fillna(0, ["best_size", "profit", "random_profit"])

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayward.functions.expressions import DEFAULT_THRESHOLD, ceil_div, one_row_each, prediction, ratio_or_zero
-from stayward.functions.ordering import with_rank, with_running
+from stayward.functions.ordering import with_rank
+from stayward.functions.running import with_running
 from stayward.operators.labels import LABELS, is_label
 from stayward.operators.profile import unpivot_categories
 
@@ -27,12 +28,17 @@ SUMMARY_MEASURES = (
 )
 
 
+def with_score(rows: DataFrame, score: str) -> DataFrame:
+    """Keep the rows with a score in [0, 1], labelled or not, and add it as ``score``."""
+    return rows.where(F.col(score).between(0.0, 1.0)).withColumn("score", F.col(score).cast("double"))
+
+
 def as_scored(rows: DataFrame, label: str, score: str, key: Sequence[str] = ()) -> DataFrame:
     """Keep the rows with a 0/1 label and a score in [0, 1], and add the columns of a scored table."""
-    columns = {"label": F.col(label).cast("int"), "score": F.col(score).cast("double")}
+    columns = {"label": F.col(label).cast("int")}
     if key:
         columns["key"] = F.struct(*key) if len(key) > 1 else F.col(key[0])
-    return rows.where(is_label(label) & F.col(score).between(0.0, 1.0)).withColumns(columns)
+    return with_score(rows.where(is_label(label)), score).withColumns(columns)
 
 
 def with_prediction(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -79,7 +85,7 @@ def curve_areas() -> list[Column]:
 def _steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per distinct score, with ``tp`` and ``fp``: the rows of each label that score at least as high."""
     counts, labels = scored.groupBy(*by, "score").agg(*label_counts()), ["positives", "negatives"]
-    running = with_running(counts, [F.desc("score")], by, sums=labels, following=labels)
+    running = with_running(counts, [-F.col("score")], by, sums=labels, following=labels)
     return running.withColumnsRenamed({"running_positives": "tp", "running_negatives": "fp"})
 
 

@@ -28,13 +28,13 @@ ALL_ROWS = -1
 
 @dataclass(frozen=True)
 class NumberScale:
-    """How one numeric feature is filled and standardised, and the bin ``edges`` at which trees may split it."""
+    """How one numeric feature is filled and standardised, and whether it has more than one value."""
 
     feature: str
     fill: float
     center: float
     spread: float
-    edges: Sequence[float] = ()
+    varies: bool
 
     def filled(self) -> Column:
         return F.coalesce(number(self.feature), F.lit(self.fill))
@@ -74,7 +74,7 @@ def _number_scales(rows: DataFrame, roles: ColumnRoles, subsets: Mapping[int, Co
         F.col("median_value").alias("fill"),
         (F.col("mean_value") + filled_share * gap).alias("center"),
         F.when(deviation > 0, deviation).otherwise(1.0).alias("spread"),
-        "edges",
+        (F.col("min_value") < F.col("max_value")).alias("varies"),
     )
 
 
@@ -110,7 +110,7 @@ def fold_statistics(rows: DataFrame, roles: ColumnRoles, n_folds: int) -> DataFr
         [(fold, name, sizes[fold]) for fold in subsets for name in roles.features],
         "subset int, feature string, n_fit bigint",
     )
-    numbers = _number_scales(rows, roles, subsets).withColumnRenamed("fill", "fill_number").drop("edges")
+    numbers = _number_scales(rows, roles, subsets).withColumnRenamed("fill", "fill_number").drop("varies")
     categories = _category_codings(_category_counts(rows, roles, subsets))
     return (
         cells.join(numbers, ["subset", "feature"], "left")
@@ -172,6 +172,11 @@ class Preparation:
         """The number of encoded features."""
         return len(self.numbers) + sum(coding.width for coding in self.categories)
 
+    @property
+    def varies(self) -> bool:
+        """Whether any two training rows differ in a feature."""
+        return any(scale.varies for scale in self.numbers) or any(coding.width > 1 for coding in self.categories)
+
     def fill(self, rows: DataFrame) -> DataFrame:
         """Fill missing values in place. A feature that was left out becomes null."""
         return self._replace(rows, {part.feature: part.filled() for part in (*self.numbers, *self.categories)})
@@ -197,6 +202,13 @@ class Preparation:
             rows = rows.join(side, coding.filled() == F.col("_category"), "left").drop("_category")
         return rows
 
+    def with_unseen(self, rows: DataFrame, feature: str, name: str) -> DataFrame:
+        """Add the column ``name``: the value of a categorical feature if it has no indicator, else null."""
+        known = self.vocabulary.where(F.col("feature") == feature).select(F.col("category").alias("_category"))
+        value = F.col(feature).cast("string")
+        matched = rows.join(join_side(known, self.vocabulary_is_small), value == F.col("_category"), "left")
+        return matched.withColumn(name, F.when(F.col("_category").isNull(), value)).drop("_category")
+
     def indicators(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per row and categorical feature: ``width``, and ``slot`` and ``encoded_name`` of its single 1."""
         blank = {"width": 0, "slot": F.lit(None).cast("int"), "encoded_name": F.lit(None).cast("string")}

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayward.functions.expressions import days
-from stayward.functions.ordering import latest_per, with_running
+from stayward.functions.ordering import latest_per
+from stayward.functions.running import with_running
 from stayward.session import checkpoint
 
 SNAPSHOT_ORDER = ("snapshot_at", "snapshot_id")
@@ -77,7 +78,7 @@ def exit_warnings(exits: DataFrame, scored: DataFrame, horizon_days: int = HORIZ
     )
     events = markers.unionByName(moments, allowMissingColumns=True).fillna(0, ["seen", "flagged"])
     # Markers go before snapshots of the same moment: a window includes its start but not its end.
-    order = ["at", exited_at.asc_nulls_last()]
+    order = ["at", exited_at.isNull(), exited_at]
     timeline = checkpoint(with_running(events, order, by=["customer_id"], sums=["seen", "flagged"]))
     windows = (
         timeline.where(exited_at.isNotNull())

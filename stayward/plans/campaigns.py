@@ -133,8 +133,7 @@ FROM (SELECT risk_rank AS k, sum(churn_proba) OVER (ORDER BY risk_rank) AS risk
 
 def best_campaign_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the planners' scenarios, how many customers are worth contacting and what that earns."""
-    scenarios = economics.read_scenarios(read_table(spark, data_dir, "campaign_scenarios"))
-    return economics.best_campaign_size(crm_scores(spark, data_dir), scenarios)
+    return economics.best_campaign_size(crm_scores(spark, data_dir), read_table(spark, data_dir, "campaign_scenarios"))
 
 
 BEST_CAMPAIGN_SIZE_SQL = f"""

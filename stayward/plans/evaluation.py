@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from stayward.functions.bounded import small_table
 from stayward.jobs.evaluate import evaluate, read_report
-from stayward.operators import approximate, metrics, thresholds
-from stayward.operators.economics import read_scenarios
+from stayward.operators import approximate, metrics, recalibration, thresholds
 from stayward.plans.inputs import HOLDOUT_SQL, categories_sql, holdout_scores
 from stayward.roles import BANK
 from stayward.session import new_run_dir
@@ -27,6 +26,10 @@ def _split(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return holdout_scores(spark, data_dir).where(F.col("split_name") == name)
 
 
+def _all_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.with_score(read_table(spark, data_dir, "holdout_scores"), "y_prob")
+
+
 def _ranked_sql(scores: str, group: str = "model_name, split_name") -> str:
     """Each row with its ``place`` from the top, its ``mid_rank`` from below, and the precision at its score."""
     return f"""(
@@ -75,11 +78,19 @@ FROM (SELECT model_name, count(*) AS n_valid, {_AUC_SQL} AS valid_auc FROM {_ran
 
 
 def threshold_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every held-out score turned into a yes or no at the default threshold."""
-    return metrics.with_prediction(holdout_scores(spark, data_dir)).select("score_id", "y_true", "y_prob", "predicted")
+    """Every held-out score, with or without a label, turned into a yes or no at the default threshold."""
+    return metrics.with_prediction(_all_scores(spark, data_dir)).select("score_id", "y_true", "y_prob", "predicted")
+
+
+THRESHOLD_LABEL_SQL = """
+SELECT score_id, y_true, y_prob, (y_prob >= 0.5)::INT AS predicted
+FROM holdout_scores WHERE y_prob BETWEEN 0 AND 1 AND NOT isnan(y_prob)"""
 
 
-THRESHOLD_LABEL_SQL = f"SELECT score_id, y_true, y_prob, (y_prob >= 0.5)::INT AS predicted FROM {HOLDOUT_SQL}"
+def recalibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score mapped to the churn rate that its model's validation rows showed at that score."""
+    scores = _all_scores(spark, data_dir).select("score_id", "model_name", "split_name", "customer_id", "y_prob")
+    return recalibration.with_calibrated(scores, recalibration.fit_mappings(_split(spark, data_dir, "valid")), "y_prob")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +135,7 @@ BEST_F1_THRESHOLD_SQL = f"SELECT model_name, grid_index, threshold, f1 FROM ({BE
 
 def profit_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold that earns most on validation rows in each scenario, and what it earns on test rows."""
-    scenarios = read_scenarios(read_table(spark, data_dir, "campaign_scenarios"))
+    scenarios = read_table(spark, data_dir, "campaign_scenarios")
     return thresholds.best_profit_threshold(holdout_scores(spark, data_dir), scenarios, _MODEL)
 
 

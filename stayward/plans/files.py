@@ -8,7 +8,7 @@ from stayward.jobs.score import score_files
 from stayward.plans.inputs import LIVE_MODEL_SQL, scored_sql
 from stayward.roles import BANK, BANK_CSV_HEADERS
 from stayward.session import new_run_dir
-from stayward.sources.csv_inference import infer_column_types, read_inferred
+from stayward.sources.csv_inference import infer_column_types
 from stayward.sources.csv_lines import MISSING_MARKERS
 from stayward.sources.csv_records import BANK_CSV, check_files
 from stayward.sources.tables import read_table, table_path
@@ -73,8 +73,8 @@ VALIDATED_SCAN_SQL = " UNION ALL ".join(
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted training files as they are, extra columns included, with types inferred from the values."""
-    return read_inferred(read_table(spark, data_dir, "training_csv"), BANK_CSV.required(labelled=True))
+    """The accepted training files with all their columns, typed by inference. Unreadable lines are reported."""
+    return load.scan_files(spark, table_path(data_dir, "training_csv"), new_run_dir(spark, "scan"))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

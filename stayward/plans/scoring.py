@@ -84,7 +84,7 @@ FROM crm_scores ANTI JOIN updated USING (customer_id)"""
 
 def scoring_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how often the live model silently fills a value or ignores an unknown category."""
-    return monitoring.input_audit(snapshots(spark, data_dir), live_model(spark, data_dir).model)
+    return monitoring.input_audit(snapshots(spark, data_dir), live_model(spark, data_dir).model, BANK)
 
 
 SCORING_INPUT_AUDIT_SQL = f"""
@@ -168,7 +168,7 @@ FROM cases GROUP BY snapshot_month"""
 def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the flagged customers and the top-tenth list would change under each other saved model."""
     scorers = saved_scorers(read_table(spark, data_dir, "saved_models"))
-    return monitoring.swap_impact(snapshots(spark, data_dir), scorers, TopFraction(0.1))
+    return monitoring.swap_impact(snapshots(spark, data_dir), scorers, TopFraction(0.1), BANK)
 
 
 MODEL_SWAP_IMPACT_SQL = f"""

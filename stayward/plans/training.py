@@ -2,26 +2,32 @@
 
 import json
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayward.functions.bounded import small_table
+from stayward.functions.expressions import DEFAULT_SEED
+from stayward.jobs.monitor import monitor_bundle
+from stayward.jobs.retrain import retrain
 from stayward.jobs.score import score_table
 from stayward.jobs.train import train, train_from_files
 from stayward.models import boosting, forest, logistic, mllib
 from stayward.models.base import CrossValidation, Model, TrainingSet
-from stayward.models.bundle import THRESHOLD_FILE
+from stayward.models.bundle import THRESHOLD_FILE, current_version
 from stayward.models.search import BOOSTED, FOREST, LOGISTIC, Family, mllib_family, random_search
 from stayward.operators import explain
 from stayward.operators.metrics import SUMMARY_MEASURES
 from stayward.operators.sampling import with_holdout, with_split
-from stayward.plans.inputs import bank_customers, snapshots
+from stayward.plans.inputs import bank_customers, live_model, snapshots
 from stayward.roles import BANK
 from stayward.session import new_run_dir, spread
 from stayward.sources.files import read_record
-from stayward.sources.tables import table_path
+from stayward.sources.tables import read_table, table_path
+
+RETRAINING_CUTOFF = datetime(2025, 10, 1)
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +67,7 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_mllib_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for a classifier of the caller's choice, here MLlib's boosted trees, behind the same preparation."""
+    """The same for a classifier of the caller's choice, here twenty boosted trees, behind the same preparation."""
     return _fit_and_score(spark, data_dir, lambda training: mllib.fit(training, GBTClassifier()))
 
 
@@ -104,7 +110,7 @@ def boosting_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for every labelled customer from boosted trees that never saw that row."""
     validation = CrossValidation.of(bank_customers(spark, data_dir), BANK)
-    scored = boosting.score_folds(validation.folds, [BOOSTED.defaults])
+    scored = BOOSTED.score_folds(validation.folds, [BOOSTED.defaults], DEFAULT_SEED)
     return scored.select("row_num", F.col(BANK.label).alias("label"), "fold", "churn_proba")
 
 
@@ -139,6 +145,19 @@ def train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = new_run_dir(spark, "train-then-score")
     bundle_dir = train(bank_customers(spark, data_dir), BANK, output_dir, tune=False).bundle_dir
     scored = score_table(spread(snapshots(spark, data_dir)), bundle_dir, output_dir)
-    record = read_record(spark, f"{bundle_dir}/{THRESHOLD_FILE}")
+    record = read_record(spark, f"{current_version(spark, bundle_dir)}/{THRESHOLD_FILE}")
     chosen = [F.lit(record["model"]).alias("model_name"), F.lit(record["threshold"]).alias("threshold")]
     return scored.select("snapshot_id", "customer_id", *chosen, "churn_proba", "churn_pred").distinct()
+
+
+def winner_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a winner, then show per customer what it would fill or ignore, and decide otherwise."""
+    output_dir = new_run_dir(spark, "monitor")
+    bundle_dir = train(bank_customers(spark, data_dir), BANK, output_dir, tune=False).bundle_dir
+    return monitor_bundle(snapshots(spark, data_dir), bundle_dir, live_model(spark, data_dir), output_dir)
+
+
+def retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees learned from the snapshots before October 2025, tested against the live model on later ones."""
+    exits, live = read_table(spark, data_dir, "customer_exits"), live_model(spark, data_dir)
+    return retrain(snapshots(spark, data_dir), exits, live, RETRAINING_CUTOFF, new_run_dir(spark, "retrain"))

@@ -32,9 +32,9 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Tree training runs many short Python stages, and these sockets cut the latency of each. They are left to
-# the cluster's own settings elsewhere, because container paths can be too long for them.
-LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
+# These cut the latency of short stages on one machine. On a cluster, container paths can be too long for Unix
+# sockets, and large broadcasts travel better in large blocks.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true", "spark.broadcast.blockSize": "256k"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -96,10 +96,16 @@ def spread(rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     return rows.repartition(cores)
 
 
-def task_count(spark: SparkSession, n_rows: int, most_rows: int = MOST_TASK_ROWS) -> int:
+def task_count(spark: SparkSession, n_rows: int, fewest_rows: int = FEWEST_TASK_ROWS) -> int:
     """Tasks for work that is heavy per row, where sizing partitions by bytes would leave cores idle."""
-    useful = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / FEWEST_TASK_ROWS))
-    return max(1, useful, math.ceil(n_rows / most_rows))
+    useful = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / fewest_rows))
+    return max(1, useful, math.ceil(n_rows / MOST_TASK_ROWS))
+
+
+def union_all(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all tables. Uniting them in halves keeps the plan shallow, however many they are."""
+    half = len(tables) // 2
+    return union_all(tables[:half]).unionByName(union_all(tables[half:])) if half else tables[0]
 
 
 def in_parallel[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

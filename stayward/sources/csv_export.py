@@ -27,6 +27,6 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.withColumns(without_nan).write.mode("overwrite").options(**DIALECT, emptyValue="").csv(path)
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote, given the schema of the written rows."""
-    return spark.read.schema(schema).options(**DIALECT, multiLine="true", mode="FAILFAST").csv(path)
+def read_csv_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read what ``write_csv`` wrote, given the schema of the written rows, or else with every column as text."""
+    return spark.read.options(**DIALECT, multiLine="true", mode="FAILFAST").csv(path, schema)

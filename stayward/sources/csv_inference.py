@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stayward.functions.bounded import collect_settings
 from stayward.sources.csv_lines import as_number, file_headers, is_integer, present
-from stayward.sources.csv_records import accepted_headers, split_data_lines
+from stayward.sources.csv_records import accepted_headers, split_data_lines, why_unreadable
+from stayward.session import checkpoint
 
 MOST_COLUMNS = 20_000
 
@@ -81,14 +82,21 @@ def all_columns(headers: DataFrame, reserved: Sequence[str]) -> dict[str, Column
     return columns
 
 
-def read_inferred(lines: DataFrame, required: Iterable[str] = ()) -> DataFrame:
-    """The well-formed lines of the files that have the ``required`` names, as one typed table.
+def read_inferred(
+    lines: DataFrame, required: Iterable[str] = (), numeric: Iterable[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The data lines of the files that have the ``required`` names: one typed table, and the lines set aside.
 
-    Columns bind by name. Each becomes a bigint, a double or a string, judged from all its values.
+    Columns bind by name. Each becomes a bigint, a double or a string, judged from all its values. Malformed lines,
+    repeated headers and text in a ``numeric`` column are set aside first, with a ``reason``, so that one bad line
+    does not turn a column into text.
     """
     headers, place = accepted_headers(lines, required), ["file_name", "line_no"]
-    columns = all_columns(headers, reserved=place)
-    records = split_data_lines(lines, headers).where(~F.col("malformed"))
+    columns, bad = all_columns(headers, reserved=place), F.col("reason").isNotNull()
+    reason = why_unreadable({name: (_field(name, 0), as_number(_field(name, 0))) for name in numeric})
+    checked = split_data_lines(lines, headers).withColumn("reason", reason)
+    checked = checkpoint(checked.withColumn("line_text", F.when(bad, F.col("line_text"))))
+    records = checked.where(~bad)
 
     def widest(field: Column) -> Column:
         too_large = F.when(is_integer(field), field.try_cast("long").isNull())
@@ -101,4 +109,4 @@ def read_inferred(lines: DataFrame, required: Iterable[str] = ()) -> DataFrame:
 
     [kinds] = records.agg(F.array(*map(widest, columns.values()))).first()
     values = [typed(field, kind).alias(title) for (title, field), kind in zip(columns.items(), kinds, strict=True)]
-    return records.select(*place, *values)
+    return records.select(*place, *values), checked.where(bad).select(*place, "reason", "line_text")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from stayward.functions.bounded import small_table
 from stayward.functions.ordering import latest_per
+from stayward.session import union_all
 from stayward.sources.files import list_names, write_text
 from stayward.sources.tables import write_table
 
@@ -22,6 +23,7 @@ class KeyedTable:
 
     An upsert stores just the changed rows, so its cost follows the batch and not the table. Once
     ``most_versions`` folders have to be merged on reading, the next upsert writes the table whole again.
+    A writer lists the markers once, and from then on remembers what it has written.
     """
 
     spark: SparkSession
@@ -30,20 +32,30 @@ class KeyedTable:
     key: Sequence[str]
     most_versions: int = 16
 
+    @cached_property
+    def _known_versions(self) -> list[int]:
+        return self._current_versions()
+
     def last_version(self) -> int:
-        """The newest complete version, -1 for a table that was never written."""
-        return max(self._current_versions(), default=-1)
+        """The newest complete version that this writer knows, -1 for a table that was never written."""
+        return max(self._known_versions, default=-1)
 
     def read(self) -> DataFrame:
         return self._newest_rows([self._read_version(version) for version in self._current_versions()])
 
+    def superseded_paths(self) -> list[str]:
+        """The folders and markers that the table no longer needs. They may go once no reader is still using them."""
+        oldest = min(self._current_versions(), default=0)
+        markers = [name for name in list_names(self.spark, f"{self.path}/commits") if name < f"{oldest:012d}"]
+        return [f"{self.path}/{name}" for marker in markers for name in (marker.partition(".")[0], f"commits/{marker}")]
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content. They may derive from ``read()``."""
         self._commit(rows, self.last_version() + 1, _WHOLE)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, which hold each key once, as a version newer than all stored ones."""
-        current = self._current_versions()
+        current = self._known_versions
         if current and version <= current[-1]:
             raise ValueError(f"Version {version} is not newer than version {current[-1]} of {self.path}.")
         if len(current) < self.most_versions:
@@ -68,8 +80,12 @@ class KeyedTable:
         if len(versions) <= 1:
             return versions[0] if versions else small_table(self.spark, [], self.schema)
         numbered = [rows.withColumn("_version", F.lit(age)) for age, rows in enumerate(versions)]
-        return latest_per(reduce(DataFrame.unionByName, numbered), self.key, ["_version"]).drop("_version")
+        return latest_per(union_all(numbered), self.key, ["_version"]).drop("_version")
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        known = self._known_versions
         write_table(rows.to(StructType.fromDDL(self.schema)), f"{self.path}/{version:012d}")
         write_text(self.spark, f"{self.path}/commits/{version:012d}.{kind}", "")
+        if kind == _WHOLE:
+            known.clear()
+        known.append(version)

@@ -3,22 +3,20 @@
 None of these streams sets a watermark: a row counts however late it comes, so state is never evicted.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayward.functions.bounded import lookup
-from stayward.functions.expressions import days
+from stayward.functions.expressions import days, month_of
 from stayward.models.base import PREDICTION, PROBABILITY, Scorer
 from stayward.operators.monitoring import with_month
 from stayward.operators.snapshots import HORIZON_DAYS, exit_warnings, latest_snapshots
 from stayward.session import checkpoint
-from stayward.sources.tables import write_table
+from stayward.sources.event_log import EventLog, cells_of
 from stayward.streaming.runtime import RunningStream, Sink
 
+CUSTOMER_BUCKETS = 8
+
 
 def score_continuously(snapshots: DataFrame, scorer: Scorer, sink: Sink) -> RunningStream:
     """Append every arriving row, with all its columns and its scores."""
@@ -32,23 +30,12 @@ def keep_latest_risk(snapshots: DataFrame, scorer: Scorer, sink: Sink) -> Runnin
     return sink.upsert(latest, schema, ["customer_id"])
 
 
-def _without_nearby_copies(snapshots: DataFrame) -> DataFrame:
-    """Drop repeats within each Arrow batch. Streaming deduplication has no such step before its shuffle."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["snapshot_id"], return_index=True)[1])
-
-    return snapshots.mapInArrow(thin, snapshots.schema)
-
-
 def keep_monthly_risk(snapshots: DataFrame, scorer: Scorer, sink: Sink) -> RunningStream:
     """Keep totals per month and branch ('' if unknown), counting each snapshot once."""
     key = ["snapshot_month", "branch_code"]
     scored = with_month(scorer.score(snapshots)).select("snapshot_id", *key, PROBABILITY, PREDICTION)
     totals = (
-        _without_nearby_copies(scored)
-        .fillna("", ["branch_code"])
+        scored.fillna("", ["branch_code"])
         .dropDuplicates(["snapshot_id"])
         .groupBy(*key)
         .agg(F.count("*").alias("n"), F.sum(PREDICTION).alias("n_flagged"), F.avg(PROBABILITY).alias("mean_proba"))
@@ -57,41 +44,43 @@ def keep_monthly_risk(snapshots: DataFrame, scorer: Scorer, sink: Sink) -> Runni
     return sink.upsert(totals, schema, key)
 
 
-def _exits_near(exits: DataFrame, events: DataFrame) -> DataFrame:
-    """The exits that lie between a customer's first of the ``events`` and the horizon after their last."""
-    at = F.coalesce("snapshot_at", "exited_at")
-    spans = events.groupBy("customer_id").agg(F.min(at).alias("since"), (F.max(at) + days(HORIZON_DAYS)).alias("until"))
-    near = exits.join(lookup(spans), "customer_id").where(F.col("exited_at").between(F.col("since"), F.col("until")))
-    return near.select("customer_id", "exited_at").distinct()
+def _cell(kind: Column, moment: str, n_buckets: int) -> Column:
+    """The log keeps events apart by kind, month and a hash of the customer."""
+    return F.concat_ws("_", kind, month_of(moment), F.pmod(F.xxhash64("customer_id"), F.lit(n_buckets)))
 
 
-def _snapshots_before(snapshots: DataFrame, exits: DataFrame) -> DataFrame:
-    """The leavers' snapshots from the earliest window on. The constant date lets the scan skip older files."""
-    [since] = exits.agg((F.min("exited_at") - days(HORIZON_DAYS)).cast("string")).first()
-    recent = snapshots.where(F.col("snapshot_at") >= F.lit(since).cast("timestamp_ntz"))
-    return recent.join(lookup(exits.select("customer_id").distinct()), "customer_id", "semi")
+def _logged_during(log: EventLog, kind: str, spans: DataFrame, n_buckets: int) -> DataFrame:
+    """Each ``customer_id``'s events of one kind in the months from ``since`` to ``until``, from those cells alone."""
+    months = F.sequence(F.trunc("since", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))
+    wanted = lookup(spans.select("customer_id", F.explode(months).alias("month")).distinct())
+    events = log.read(cells_of(wanted, _cell(F.lit(kind), "month", n_buckets)))
+    return events.withColumn("month", F.trunc("at", "month")).join(wanted, ["customer_id", "month"], "semi")
 
 
-def keep_exit_warnings(exits: DataFrame, snapshots: DataFrame, scorer: Scorer, sink: Sink) -> RunningStream:
+def keep_exit_warnings(
+    exits: DataFrame, snapshots: DataFrame, scorer: Scorer, sink: Sink, n_buckets: int = CUSTOMER_BUCKETS
+) -> RunningStream:
     """Keep ``operators.snapshots.exit_warnings`` current, whichever of the two streams delivers first.
 
     A stream-stream join would hold a busy customer's rows under one state key and emit all their pairs.
-    So each batch is logged under ``events``, and only the exits that it can affect are recomputed.
+    So each batch is logged under ``events``, and only the exits that it can affect are recomputed, from the
+    months and customer buckets that they touch. ``n_buckets`` must stay the same when the stream resumes.
     """
-    scored = scorer.score(snapshots).select("customer_id", "snapshot_id", "snapshot_at", PREDICTION)
-    dated = exits.where(F.col("exited_at").isNotNull()).select("customer_id", "exited_at")
-    events = (
-        scored.unionByName(dated, allowMissingColumns=True)
-        .where(F.col("customer_id").isNotNull())
-        .withColumn("kind", F.when(F.col("exited_at").isNull(), "snapshot").otherwise("exit"))
-    )
-    log = f"{sink.output_dir}/events"
+    scored = scorer.score(snapshots).select("customer_id", F.col("snapshot_at").alias("at"), "snapshot_id", PREDICTION)
+    dated = exits.select("customer_id", F.col("exited_at").alias("at"), F.lit("exit").alias("kind"))
+    both = scored.withColumn("kind", F.lit("snapshot")).unionByName(dated, allowMissingColumns=True)
+    events, at, horizon = both.dropna(subset=["customer_id", "at"]), F.col("at"), days(HORIZON_DAYS)
 
     def rematch(batch: DataFrame, batch_no: int) -> DataFrame:
-        arrived = write_table(batch, f"{log}/batch={batch_no}", partition_by=["kind"])
-        history = exits.sparkSession.read.schema(events.schema).parquet(log)
-        affected = checkpoint(_exits_near(history.where(F.col("kind") == "exit"), arrived))
-        return exit_warnings(affected, _snapshots_before(history.where(F.col("kind") == "snapshot"), affected))
+        arrived = checkpoint(batch)
+        log = EventLog.before(batch_no, exits.sparkSession, f"{sink.output_dir}/events", events.schema)
+        log = log.append(arrived, _cell(F.col("kind"), "at", n_buckets), batch_no)
+        reach = F.when(F.col("kind") == "exit", at).otherwise(at + horizon)
+        after_arrivals = arrived.select("customer_id", at.alias("since"), reach.alias("until"))
+        affected = checkpoint(_logged_during(log, "exit", after_arrivals, n_buckets))
+        before_exits = affected.select("customer_id", (at - horizon).alias("since"), at.alias("until"))
+        history = _logged_during(log, "snapshot", before_exits, n_buckets).withColumnRenamed("at", "snapshot_at")
+        return exit_warnings(affected.withColumnRenamed("at", "exited_at"), history)
 
     schema = (
         "customer_id bigint, exited_at timestamp_ntz, n_snapshots bigint, n_flagged bigint, "

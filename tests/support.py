@@ -1,5 +1,6 @@
 """Helpers, and slow but obvious versions of what the library computes."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -8,6 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stayward import ColumnRoles
@@ -16,6 +18,10 @@ from stayward.functions.bounded import small_table
 TOY = ColumnRoles(label="left", numeric=("x", "y", "noise"), categorical=("plan",), identifiers=("id",), key=("id",))
 TOY_SCHEMA = "id bigint, x double, y double, noise double, plan string, left int"
 
+full_search = pytest.mark.skipif(
+    not os.environ.get("FULL_SEARCHES"), reason="sixty tree ensembles take many minutes; set FULL_SEARCHES=1"
+)
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -7,13 +8,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from stayward.functions.bounded import BROADCAST_SETTING, small_table
-from stayward.models import boosting, forest, groves, histograms, logistic, mllib, penalty_path
-from stayward.models.base import CrossValidation, Scorer, TrainingSet
+from stayward.models import boosting, bundle, forest, logistic, mllib
+from stayward.models.base import FEATURES, CrossValidation, Scorer, TrainingSet
 from stayward.models.boosting import BoostingSettings
-from stayward.models.bundle import load_bundle, load_roles, load_threshold, save_bundle
+from stayward.models.bundle import load_bundle, load_threshold, load_with_roles, save_bundle
 from stayward.models.forest import ForestSettings
 from stayward.models.search import BOOSTED, CANDIDATES, FOREST, LOGISTIC, random_search
 from stayward.operators.explain import odds_ratios, permutation_importance, shuffled_variants
+from stayward.operators.monitoring import input_audit, swap_impact
+from stayward.operators.targeting import TopFraction
 from tests.support import (
     TOY,
     TOY_SCHEMA,
@@ -59,17 +62,16 @@ def test_logistic_reaches_the_minimum_of_its_objective(training, c):
     assert logistic.objective(training, model, logistic.LogisticSettings(c)) == pytest.approx(minimum, rel=1e-9)
 
 
-def test_wide_logistic_searches_use_mllib_and_agree(spark, monkeypatch):
-    folds, penalties = CrossValidation.of(toy_customers(spark, 300), TOY, n_folds=2).folds, [LOGISTIC.defaults]
-    together = scores_by_id(logistic.score_folds(folds, penalties))
-    monkeypatch.setattr(penalty_path, "MOST_FEATURES", 0)
-    assert scores_by_id(logistic.score_folds(folds, penalties)) == pytest.approx(together, abs=1e-5)
+def test_the_broadcast_limit_changes_no_logistic_fit(spark, training, models):
+    with settings(spark, {BROADCAST_SETTING: "0"}):
+        unbroadcast = logistic.fit(TrainingSet.of(training.rows, TOY))
+    assert dict(unbroadcast.coefficients()) == pytest.approx(dict(models["logistic"].coefficients()), abs=1e-6)
 
 
 def test_logistic_search_converges_on_separable_rows_with_an_outlier(spark):
     rows = [(i, 1e6 if i == 0 else -i, float(i % 7), 0.0, f"plan {i % 30}", int(i < 12)) for i in range(200)]
     folds = CrossValidation.of(small_table(spark, rows, TOY_SCHEMA), TOY, n_folds=2).folds
-    scores = scores_by_id(logistic.score_folds(folds, [logistic.LogisticSettings(1e4)]))
+    scores = scores_by_id(LOGISTIC.score_folds(folds, [logistic.LogisticSettings(1e4)], 42))
     assert np.isfinite(scores).all() and scores[0] > 0.99
 
 
@@ -93,10 +95,33 @@ def test_models_rank_unseen_customers_and_score_odd_ones(models, unseen, name, l
 def test_each_saved_model_replaces_the_last_and_scores_the_same(spark, models, unseen, tmp_path):
     for name, model in reversed(models.items()):
         save_bundle(spark, Scorer(name, model, 0.3), TOY, str(tmp_path))
-        loaded = load_bundle(spark, str(tmp_path))
-        assert (loaded.name, loaded.threshold, load_roles(spark, str(tmp_path))) == (name, 0.3, TOY)
+        loaded, roles = load_with_roles(spark, str(tmp_path))
+        assert (loaded.name, loaded.threshold, roles) == (name, 0.3, TOY)
         assert (scores_by_id(loaded.score(unseen)) == scores_by_id(model.transform(unseen))).all()
-    assert [part.name for part in (tmp_path / "model").iterdir() if part.is_dir()] == ["part=description"]
+
+
+def test_a_save_that_stops_midway_leaves_the_previous_model_with_its_threshold(spark, models, tmp_path, monkeypatch):
+    old, new = Scorer("old", models["logistic"], 0.3), Scorer("new", replace(models["logistic"], intercept=9.0), 0.7)
+    save_bundle(spark, old, TOY, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(bundle, "save_threshold", Mock(side_effect=OSError))
+        save_bundle(spark, new, TOY, str(tmp_path))
+    assert load_bundle(spark, str(tmp_path)) == old
+    save_bundle(spark, new, TOY, str(tmp_path))
+    assert load_bundle(spark, str(tmp_path)) == new
+
+
+def test_every_kind_of_model_can_be_audited_and_compared(models, unseen):
+    at = F.lit("2025-01-01").cast("timestamp_ntz")
+    snapshots = unseen.withColumns({"snapshot_id": F.col("id"), "customer_id": F.col("id"), "snapshot_at": at})
+    audits = [sorted(input_audit(snapshots, model, TOY).collect()) for model in models.values()]
+    assert all(audit == audits[0] for audit in audits)
+    assert {row.feature: row.n_unseen for row in audits[0]} == {"x": 0, "y": 0, "noise": 0, "plan": 1}
+
+    flags = {name: scores_by_id(model.transform(unseen)) >= 0.4 for name, model in models.items()}
+    scorers = [Scorer(name, model, 0.4) for name, model in models.items()]
+    impacts = swap_impact(snapshots, scorers, TopFraction(0.1), TOY).select("model_name", "n_flagged", "n_added")
+    assert impacts.collect() == [(name, own.sum(), (own & ~flags["logistic"]).sum()) for name, own in flags.items()]
 
 
 def test_threshold_defaults_when_its_record_or_field_is_absent(spark, tmp_path):
@@ -117,35 +142,29 @@ def test_a_model_without_probability_or_margin_is_refused(training, unseen):
         mllib.fit(training, LinearRegression(regParam=0.1)).transform(unseen)
 
 
-def test_boosted_stumps_equal_an_exhaustive_search(spark):
-    rows = toy_customers(spark, 500).fillna({"x": 0.0, "plan": "a"})
-    rows = rows.withColumns({"x": F.round("x", 1), "noise": F.round("noise", 1)})
-    table = rows.orderBy("id").toPandas()
-    sides = [table[name] <= value for name in TOY.numeric for value in table[name].unique()]
-    sides = [side for side in sides + [table.plan == plan for plan in set(table.plan)] if 20 <= side.sum() <= 480]
-    margin = np.full(500, np.log(table.left.mean() / (1 - table.left.mean())))
-    for _ in range(12):
-        risk = 1 / (1 + np.exp(-margin))
-        gradient, curvature = table.left.to_numpy() - risk, risk * (1 - risk)
-        best = max(sides, key=lambda side: sum(gradient[s].sum() ** 2 / curvature[s].sum() for s in (side, ~side)))
-        for side in (best, ~best):
-            margin[side] += 0.1 * gradient[side].sum() / curvature[side].sum()
-    model = boosting.fit(TrainingSet.of(rows, TOY), BoostingSettings(max_leaves=2, n_trees=12))
-    assert scores_by_id(model.transform(rows)) == pytest.approx(1 / (1 + np.exp(-margin)), abs=1e-5)
-
-
-def test_every_boosted_leaf_is_large_enough_and_a_newton_step_on_the_trees_before(training, models):
-    model, labels = models["boosted"], training.rows.orderBy("id").toPandas().left.to_numpy()
-    for n_trees in (0, 5, 11):
-        before, after = (
-            scores_by_id(replace(model, trees=model.trees[:n]).transform(training.rows)) for n in (n_trees, n_trees + 1)
-        )
-        steps = (np.log(after / (1 - after)) - np.log(before / (1 - before))).astype(np.float32)
-        assert 4 < len(set(steps)) <= 7
-        for step in set(steps):
-            leaf = steps == step
-            newton = (labels - before)[leaf].sum() / (before * (1 - before))[leaf].sum()
-            assert leaf.sum() >= 20 and step == pytest.approx(0.3 * newton, abs=1e-4)
+def exhaustive_tree(gradient, sides, members, depth):
+    """The leaf means of the best regression tree that greedy splitting finds, with at least 20 rows per leaf."""
+    splits = [(members & side, members & ~side) for side in sides]
+    splits = [parts for parts in splits if depth and min(part.sum() for part in parts) >= 20]
+    if not splits:
+        return members * gradient[members].mean()
+    best = max(splits, key=lambda parts: sum(gradient[part].sum() ** 2 / part.sum() for part in parts))
+    return sum(exhaustive_tree(gradient, sides, part, depth - 1) for part in best)
+
+
+def test_each_boosted_tree_is_the_best_for_the_gradients_of_all_earlier_trees(spark):
+    rows = toy_customers(spark, 800).withColumns({"x": F.round("x", 1), "noise": F.round("noise", 1)})
+    training = TrainingSet.of(rows, TOY)
+    [fitted] = boosting.fit(training, BoostingSettings(0.3, max_leaves=8, n_trees=6)).pipeline.stages
+    design = training.design.collect()
+    signs = np.array([2 * row.left - 1 for row in design])
+    sides = [column <= value for column in np.array([row[FEATURES].toArray() for row in design]).T for value in set(column)]
+    margin, *steps = (np.array([tree.predict(row[FEATURES]) for row in design]) for tree in fitted.trees)
+    assert [tree.depth for tree in fitted.trees] == [3] * 6
+    for step in steps:
+        gradient = 4 * signs / (1 + np.exp(2 * signs * margin))
+        assert step == pytest.approx(exhaustive_tree(gradient, sides, np.ones(len(design), bool), 3))
+        margin += 0.3 * step
 
 
 @pytest.mark.parametrize(
@@ -162,50 +181,35 @@ def test_stopping_rule(losses, last):
 
 
 def test_early_stopping_returns_the_model_of_the_last_loss(spark):
-    curve = boosting.fit_until_no_gain(toy_customers(spark, 600), TOY, BoostingSettings(0.8, 4))
+    rows = toy_customers(spark, 600)
+    curve = boosting.fit_until_no_gain(rows, TOY, BoostingSettings(0.8, 4))
+    n_trees = curve.model.pipeline.stages[0].getNumTrees
     assert (curve.n_fit, curve.n_valid) == (540, 60)
-    assert len(curve.model.trees) == len(curve.train_losses) - 1 == boosting.stopping_point(curve.valid_losses) < 100
-
-
-@pytest.fixture
-def tiny_limits(spark, monkeypatch):
-    """Limits so low that 2,000 rows take every path that billions would."""
-    for limit, value in {"SUBTREE_ROWS": 700, "LOT_ROWS": 900, "BUDS_PER_SHARD": 8, "TASK_HISTOGRAM_CELLS": 99}.items():
-        monkeypatch.setattr(groves, limit, value)
-    monkeypatch.setattr(forest, "VISITORS_PER_GROUP", 300)
-    monkeypatch.setattr(boosting, "ROWS_PER_TEAM_MEMBER", 1000)
-    monkeypatch.setattr(histograms, "MERGE_FAN_IN", 3)
-    monkeypatch.setattr("stayward.session.FEWEST_TASK_ROWS", 400)
-    monkeypatch.setattr(boosting, "TASK_ROWS", 400)
-    with settings(spark, {BROADCAST_SETTING: "7000", "spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
-        yield
-
-
-@pytest.fixture(scope="module")
-def expected_scores(models, unseen):
-    return {name: scores_by_id(model.transform(unseen)) for name, model in models.items()}
+    assert n_trees == len(curve.train_losses) - 1 == boosting.stopping_point(curve.valid_losses) < 100
+    scored = curve.model.transform(rows).toPandas()
+    total_loss = -np.log(np.where(scored.left, scored.churn_proba, 1 - scored.churn_proba)).sum()
+    assert 540 * curve.train_losses[-1] + 60 * curve.valid_losses[-1] == pytest.approx(total_loss)
 
 
-def test_the_forest_is_the_same_however_the_work_is_divided(
-    spark, training, unseen, expected_scores, tiny_limits, tmp_path
-):
-    divided = forest.fit(TrainingSet.of(training.rows.repartition(5), TOY), FEW_TREES)
-    assert divided.n_groves > 1
-    save_bundle(spark, Scorer("forest", divided), TOY, str(tmp_path))
-    scored = load_bundle(spark, str(tmp_path)).score(unseen)
-    assert "forest_votes" not in physical_plan(scored)
-    assert (scores_by_id(scored) == expected_scores["forest"]).all()
+def test_trees_are_the_same_however_the_rows_are_stored(training, models, unseen, as_if_large):
+    shuffled = TrainingSet.of(training.rows.repartition(5), TOY)
+    for name in ("forest", "boosted"):
+        again, expected = (scores_by_id(model.transform(unseen)) for model in (LEARNERS[name](shuffled), models[name]))
+        assert (again == expected).all()
 
 
-def test_boosting_is_the_same_however_the_work_is_divided(training, unseen, expected_scores, tiny_limits):
-    together = [BoostingSettings(n_trees=2), FEW_STEPS, FEW_STEPS]
-    [[_, in_a_team, alone]] = boosting.fit_many([TrainingSet.of(training.rows.repartition(5), TOY)], together)
-    for model in (in_a_team, alone):
-        assert (scores_by_id(model.transform(unseen)) == expected_scores["boosted"]).all()
+def test_trees_take_more_categories_than_fit_in_fifteen_bits(spark):
+    rows = spark.range(34_000).selectExpr("id", "string(least(id, 33000)) AS plan", "int(id >= 33000) AS left")
+    training = TrainingSet.of(rows, replace(TOY, numeric=()))
+    assert training.preparation.width == 33_001
+    some = replace(training, design=training.design.sample(0.01, seed=1))
+    model = boosting.fit(some, BoostingSettings(max_leaves=2, min_leaf_rows=2, n_trees=1))
+    assert (scores_by_id(model.transform(rows.where("id IN (5, 33500)"))) > 0.5).tolist() == [False, True]
 
 
 def test_an_unlimited_forest_learns_a_rule_that_needs_depth(spark):
-    rows = spark.range(2400).select("id", (F.col("id") % 80).alias("x"), (F.col("id") % 2).alias("left"))
+    """Thirty alternating values can take one level each, which is as deep as MLlib goes."""
+    rows = spark.range(2400).select("id", (F.col("id") % 30).alias("x"), (F.col("id") % 2).alias("left"))
     roles = replace(TOY, numeric=("x",), categorical=())
     training = TrainingSet.of(rows, roles)
     deep, shallow = (forest.fit(training, ForestSettings(5, depth)).transform(rows) for depth in (None, 2))
@@ -213,9 +217,9 @@ def test_an_unlimited_forest_learns_a_rule_that_needs_depth(spark):
     assert np.abs(scores_by_id(shallow) - np.arange(2400) % 2).mean() > 0.4
 
 
-def test_forest_leaves_hold_enough_rows_and_weigh_the_labels_equally(training):
-    scores = scores_by_id(forest.fit(training, ForestSettings(1, min_leaf_rows=50)).transform(training.rows))
-    assert np.unique(scores, return_counts=True)[1].min() >= 50
+def test_forest_leaves_hold_enough_drawn_rows_and_weigh_the_labels_equally(spark, training, tmp_path):
+    forest.fit(training, ForestSettings(3, min_leaf_rows=50)).pipeline.stages[0].save(f"{tmp_path}/trees")
+    assert 50 <= spark.read.parquet(f"{tmp_path}/trees/data").agg(F.min("nodeData.rawCount")).first()[0] < 60
     stumps = scores_by_id(forest.fit(training, ForestSettings(100, max_depth=1)).transform(training.rows))
     labels = training.rows.orderBy("id").toPandas().left
     assert stumps[labels == 0].mean() + stumps[labels == 1].mean() == pytest.approx(1, abs=0.02)

@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stayward.functions.bounded import collect_settings, lookup, small_table
-from stayward.functions.ordering import latest_per, top_conditions, with_rank, with_running
+from stayward.functions.ordering import latest_per, top_conditions, with_rank
+from stayward.functions.running import with_running
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -40,7 +41,7 @@ def test_running_values_equal_a_plain_window(any_size, skewed, by):
             "next_score": F.lead("score").over(group.orderBy(*order)),
         }
     )
-    result = with_running(skewed, order, by, sums=["amount"], previous=["id"], following=["score"])
+    result = with_running(skewed, [-F.col("score"), "id"], by, sums=["amount"], previous=["id"], following=["score"])
     assert_same_rows(result, expected.toArrow())
 
 
@@ -50,6 +51,14 @@ def test_a_hot_group_is_spread_over_tasks(as_if_large, skewed):
     assert max(sizes) < sum(sizes) / 5
 
 
+def test_running_sums_shuffle_the_rows_once_and_split_a_hot_group(as_if_large, skewed):
+    running = with_running(skewed, ["score", "id"], ["group"], sums=["amount"])
+    rows_side, corrections_side = physical_plan(running).split("BroadcastExchange")
+    assert rows_side.count("Exchange") == 1 and "partial_sum" in corrections_side
+    sizes = [size for _, size in running.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def _assert_tops(rows, records, sizes):
     in_order = [key for key, _ in sorted(records, key=lambda record: (-record[1], record[0]))]
     conditions = top_conditions(rows, "score", "id", [lambda _, size=size: size for size in sizes])

@@ -5,7 +5,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from stayward.functions.ordering import with_running
+from stayward.functions.running import with_running
 from stayward.operators.metrics import as_scored, roc_auc
 from stayward.operators.sampling import with_split
 from stayward.session import shared_dir

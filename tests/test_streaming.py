@@ -1,17 +1,22 @@
 """Streams end in the batch answer, whatever the order of arrival and however often they are restarted."""
 
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stayward import BANK
+from stayward.functions.bounded import small_table
 from stayward.models import boosting, forest
 from stayward.models.base import Scorer, TrainingSet
+from stayward.models.bundle import load_bundle, save_bundle
 from stayward.operators.metrics import as_scored
 from stayward.plans import inputs, streams
+from stayward.sources.event_log import MOST_SEGMENTS, EventLog
 from stayward.streaming import outcomes, risk, runtime
 from stayward.streaming.runtime import Sink, arriving_rows
 from tests.awkward_tables import awkward_tables, write_tables
@@ -96,6 +101,44 @@ def test_restarts_and_a_replayed_batch_change_nothing(spark, tables, tmp_path, n
     assert_same_rows(result.select(expected.column_names), expected)
 
 
+def test_monthly_totals_need_no_python(spark, tables, tmp_path, capsys):
+    snapshots = arriving_rows(spark, f"{tables}/customer_snapshots.parquet", runtime.SNAPSHOT_SCHEMA)
+    stream = risk.keep_monthly_risk(snapshots, inputs.live_model(spark, tables), Sink(str(tmp_path)))
+    stream.result()
+    stream.query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+def test_after_twenty_batches_a_cell_is_read_from_a_few_segments_of_its_own(spark, tmp_path):
+    for batch_no in range(20):
+        rows = small_table(spark, [("busy", batch_no), ("busy", -1), (f"quiet{batch_no}", 0)], "topic string, value int")
+        log = EventLog.before(batch_no, spark, str(tmp_path), rows.schema).append(rows, F.col("topic"), batch_no)
+    busy, quiet = log.read(["busy"]), log.read(["quiet3", "absent"])
+    assert {row.value for row in busy.collect()} == set(range(-1, 20)) and len(busy.inputFiles()) <= MOST_SEGMENTS
+    assert quiet.collect() == [("quiet3", 0)] and len(quiet.inputFiles()) == 1
+    assert len(log.superseded_paths()) == 20 - len(busy.inputFiles())
+
+
+def test_a_late_exit_reads_only_its_own_months_and_bucket(spark, data_dir, tmp_path, monkeypatch):
+    def drain():
+        exits = arriving_rows(spark, f"{tmp_path}/customer_exits", runtime.EXIT_SCHEMA)
+        snapshots = arriving_rows(spark, f"{tmp_path}/customer_snapshots", runtime.SNAPSHOT_SCHEMA)
+        return risk.keep_exit_warnings(exits, snapshots, inputs.live_model(spark, data_dir), Sink(str(tmp_path))).result()
+
+    deliver(data_dir, tmp_path, 0, 1)
+    n_before = drain().count()
+    snapshot = inputs.snapshots(spark, data_dir).dropna(subset="customer_id").where("month(snapshot_at) = 5").first()
+    late = {"customer_id": [snapshot.customer_id], "exited_at": [snapshot.snapshot_at + timedelta(seconds=1)]}
+    pq.write_table(pa.table({**late, "sent_at": [datetime(2026, 1, 1)]}), tmp_path / "customer_exits/late.parquet")
+    opened, read = set(), EventLog.read
+    monkeypatch.setattr(EventLog, "read", lambda log, cells: opened.update(cells) or read(log, cells))
+    warnings = drain().collect()
+    [new] = [row for row in warnings if [row.exited_at] == late["exited_at"]]
+    assert len(warnings) == n_before + 1 and new.n_snapshots > 0
+    assert len(opened) <= 5 < 100 < len(list((tmp_path / "events/0").glob("cell=*")))
+
+
 def test_a_running_stream_picks_up_new_files(spark, tables, tmp_path):
     deliver(tables, tmp_path, 0, 2)
     snapshots = arriving_rows(spark, f"{tmp_path}/customer_snapshots", runtime.SNAPSHOT_SCHEMA)
@@ -110,10 +153,11 @@ def test_a_running_stream_picks_up_new_files(spark, tables, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("learner", "settings"), [(forest, forest.ForestSettings(5)), (boosting, boosting.BoostingSettings(n_trees=2))]
+    ("learner", "settings"), [(forest, forest.ForestSettings(700)), (boosting, boosting.BoostingSettings(n_trees=2))]
 )
-def test_tree_models_score_streams_as_they_score_batches(spark, tables, tmp_path, learner, settings):
+def test_saved_tree_models_score_streams_as_they_score_batches(spark, tables, tmp_path, learner, settings):
     scorer = Scorer("trees", learner.fit(TrainingSet.of(inputs.bank_customers(spark, tables), BANK), settings))
     snapshots = arriving_rows(spark, f"{tables}/customer_snapshots.parquet", runtime.SNAPSHOT_SCHEMA)
-    streamed = risk.score_continuously(snapshots, scorer, Sink(str(tmp_path))).result()
+    save_bundle(spark, scorer, BANK, f"{tmp_path}/models")
+    streamed = risk.score_continuously(snapshots, load_bundle(spark, f"{tmp_path}/models"), Sink(str(tmp_path))).result()
     assert_same_rows(streamed, scorer.score(inputs.snapshots(spark, tables)).toArrow())

@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 
 from stayward import BANK
+from stayward.jobs.monitor import monitor_bundle
+from stayward.jobs.train import train
 from stayward.models.boosting import stopping_point
 from stayward.operators.metrics import SUMMARY_MEASURES
-from stayward.plans import files, scoring, training
+from stayward.plans import files, inputs, scoring, training
 from stayward.plans.inputs import LABELLED_SQL, LATEST_SNAPSHOTS_SQL, LIVE_MODEL_SQL, scored_sql
-from tests.support import exact_logistic, pairwise_auc, run_sql
+from tests.support import exact_logistic, full_search, pairwise_auc, run_sql
 
 pytestmark = pytest.mark.slow
 
@@ -83,8 +85,8 @@ def test_learning_curve(spark, data_dir, customers):
     ("search", "low", "high"),
     [
         (training.search_logistic, 0.72, 0.82),
-        (training.search_forest, 0.82, 0.92),
-        (training.search_boosted, 0.82, 0.92),
+        pytest.param(training.search_forest, 0.82, 0.92, marks=full_search),
+        pytest.param(training.search_boosted, 0.82, 0.92, marks=full_search),
         (training.search_decision_tree, 0.78, 0.90),
     ],
 )
@@ -117,6 +119,7 @@ def test_importance_under_the_live_model_matches_plain_shuffles(spark, data_dir)
         assert row.mean_drop == pytest.approx(baseline - np.mean(shuffled), abs=0.5 / np.sqrt(scored.exited.sum()))
 
 
+@full_search
 def test_training_from_the_csv_files(spark, data_dir):
     n = len(run_sql(files.TRAINING_RECORDS_SQL, data_dir))
     report = training.train_job(spark, data_dir).toPandas().set_index("model_name")
@@ -137,3 +140,43 @@ def test_a_saved_model_foresees_next_years_exits(spark, data_dir):
         data_dir,
     ).to_pandas()
     assert pairwise_auc(latest.gone, scored.churn_proba[latest.snapshot_id]) >= 0.76
+
+
+@pytest.fixture(scope="module", params=[False, pytest.param(True, marks=full_search)], ids=["untuned", "tuned"])
+def run(request, spark, data_dir, tmp_path_factory):
+    return train(inputs.bank_customers(spark, data_dir), BANK, str(tmp_path_factory.mktemp("run")), tune=request.param)
+
+
+def test_a_tree_model_wins_on_nine_thousand_customers(run, customers):
+    assert len(customers) >= 9000 and run.report["best_model_name"] in ("random_forest", "hgb")
+    assert 0.80 < run.report["test_metrics"]["roc_auc"] < 0.93
+
+
+def test_the_winner_is_monitored_beside_the_live_model(spark, data_dir, customers, run, tmp_path):
+    live = inputs.live_model(spark, data_dir)
+    found = monitor_bundle(inputs.snapshots(spark, data_dir), run.bundle_dir, live, str(tmp_path))
+    found = found.orderBy("customer_id").toPandas()
+    latest = run_sql(f"FROM {scored_sql(LATEST_SNAPSHOTS_SQL, LIVE_MODEL_SQL)} ORDER BY customer_id", data_dir).to_pandas()
+    assert (found.snapshot_id == latest.snapshot_id).all() and np.allclose(found.live_proba, latest.churn_proba)
+    assert (found.n_missing == latest[list(BANK.features)].isna().sum(axis=1)).all()
+    never_seen = sum(latest[name].notna() & ~latest[name].isin(customers[name]) for name in BANK.categorical)
+    assert never_seen.any() and (found.n_unseen >= never_seen).all() and (found.n_unseen == never_seen).mean() > 0.99
+
+    names = np.array(["neither", "live", "new", "both"])
+    listed = [found[score].rank(method="first", ascending=False) <= len(found) // 10 for score in ("live_proba", "new_proba")]
+    assert (found.flagged_by == names[latest.churn_pred + 2 * (found.new_proba >= run.scorer.threshold)]).all()
+    assert (found.listed_by == names[listed[0] + 2 * listed[1]]).all()
+    totals = spark.read.parquet(f"{tmp_path}/swap_impact").where(f"model_name = '{run.scorer.name}'").first()
+    assert (totals.n_added, totals.n_list_shared) == ((found.flagged_by == "new").sum(), (listed[0] & listed[1]).sum())
+    assert spark.read.parquet(f"{tmp_path}/input_audit").count() == 12 * len(BANK.features)
+
+
+def test_retraining_on_earlier_months(spark, data_dir):
+    cases = training.retrain_job(spark, data_dir).toPandas().set_index("snapshot_id", verify_integrity=True)
+    monthly, test = run_sql(scoring.MONTHLY_BACKTEST_SQL, data_dir).to_pandas(), cases[cases.split_name == "test"]
+    assert (len(cases), cases.label.sum()) == (monthly.n.sum(), monthly.n_churned.sum())
+    assert len(test) == monthly.n[monthly.snapshot_month >= "2025-10"].sum()
+    [decision] = cases[["live_auc", "new_auc", "promoted"]].drop_duplicates().itertuples()
+    assert decision.live_auc == pytest.approx(pairwise_auc(test.label, test.live_proba))
+    assert decision.new_auc == pytest.approx(pairwise_auc(test.label, test.new_proba))
+    assert 0.65 < decision.new_auc < 0.90 and decision.promoted == (decision.new_auc > decision.live_auc)
