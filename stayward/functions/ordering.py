@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stayward.functions.bounded import lookup
 from stayward.functions.running import original_columns, sum_of_earlier, whole, with_group
-from stayward.session import checkpoint, partition_count
+from stayward.session import checkpoint
 
 SCORE_BANDS = 4096
 
@@ -44,7 +44,7 @@ def with_rank(
     ranged = _in_ranges(rows, order_by, by)
     within_run = Window.partitionBy(*_RUN).orderBy("_position")
     across_runs = Window.partitionBy("_group").orderBy("_range")
-    if partition_count(ranged) <= 1:
+    if ranged.where(F.col("_range") > 0).isEmpty():
         return ranged.select(
             *original_columns(rows, by),
             F.row_number().over(within_run).cast("long").alias(rank),

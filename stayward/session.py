@@ -1,12 +1,13 @@
 """The Spark session, the cluster's shared folder, and running independent work side by side."""
 
 import math
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 8
@@ -78,6 +79,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class _WithCode:
+    """Unpickles as the value. Spark pickles broadcasts by reference, which would need this package on the executors."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object of a bounded size to the Python workers, which keep it between tasks."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def partition_count(rows: DataFrame) -> int:
     """The number of partitions of a scan or a checkpoint."""
     return rows.rdd.getNumPartitions()
