@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stayward.functions.bounded import lookup
 from stayward.functions.expressions import DEFAULT_SEED
 from stayward.llm.words import ROW_BYTES, Shingles, Words, offsets_of, owners_of, ranges, text_blocks
-from stayward.session import checkpoint
+from stayward.session import broadcast_object, checkpoint
 
 NARROWEST_WINDOW = 16
 SCREEN_BITS = 22
@@ -139,7 +139,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: Containment, block_byt
 
     def search(block: int) -> DataFrame:
         own = items.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block))
-        index = docs.sparkSession.sparkContext.broadcast(_Index.of(own.toArrow(), rule))
+        index = broadcast_object(docs.sparkSession, _Index.of(own.toArrow(), rule))
         found = checkpoint(texts.mapInArrow(partial(_search, index=index, threshold=rule.threshold), schema))
         index.unpersist()
         return found

@@ -19,6 +19,7 @@ from stayward.functions.expressions import DEFAULT_SEED, seeded_hash
 from stayward.llm.columns import uniform
 from stayward.llm.ngram_vectors import BLOCK_BYTES, FEATURE_BITS, N_FEATURES, Vectors, spherical_k_means
 from stayward.llm.words import block_slices, text_blocks
+from stayward.session import broadcast_object
 
 UNDETERMINED = "und"
 N_SIZE_BANDS = FEATURE_BITS + 2
@@ -137,7 +138,7 @@ class LanguageModel:
         return pa.record_batch(found).to_struct_array()
 
     def _prediction(self, spark: SparkSession) -> Column:
-        shared = spark.sparkContext.broadcast(self)
+        shared = broadcast_object(spark, self)
 
         @F.arrow_udf(_PREDICTION)
         def classify(texts: pa.Array) -> pa.Array:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stayward.llm.tokenizing import Encoder
 from stayward.llm.words import text_blocks
+from stayward.session import broadcast_object
 
 TEXT_BYTES_AT_ONCE = 6 << 20
 TOKENS_SCHEMA = "doc_id bigint, part int, part_start bigint, n_tokens bigint, ids array<int>"
@@ -74,7 +75,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     """
     spark = docs.sparkSession
     # Workers keep a broadcast value between tasks, and with it the words that the encoder remembers.
-    encoder = spark.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    encoder = broadcast_object(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id", F.xxhash64("text"))
