@@ -160,7 +160,7 @@ def mix(
 ) -> DataFrame:
     """Each row, with all its columns, as many times as ``plan_mix`` says."""
     plan = _plan(docs, weights, budget_share, most_copies, seed, FAN_IN)
-    taken = lookup(plan.where(F.col("copies") > 0).select("unit", "copies").distinct())
+    taken = checkpoint(plan.where(F.col("copies") > 0).select("unit", "copies").distinct())
     return docs.select(_unit(), F.struct("*").alias("row")).join(taken, "unit").select(
         F.inline(F.array_repeat("row", F.col("copies")))
     )

@@ -159,9 +159,10 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, forest: Forest = Forest(SIMILARITY)) -> DataFrame:
     """One row, with all its columns, for each class of ``near_duplicate_classes``. Rows without an id all stay."""
     classes = _classified(docs, width, forest, BLOCK_DOCS)
-    touched = lookup(classes.where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", "version", "kept"))
+    kept, has_repeats = F.col("kept"), F.col("n_rows") > 1
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
-    untouched = rows.join(touched, "doc_id", "left_anti")
-    repeated = rows.join(touched.where("kept"), ["doc_id", "version"], "left_semi")
+    untouched = rows.join(lookup(classes.where(~kept | has_repeats).select("doc_id")), "doc_id", "left_anti")
+    chosen = ["doc_id", "version"]
+    repeated = rows.join(lookup(classes.where(kept & has_repeats).select(chosen)), chosen, "left_semi")
     once = repeated.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return untouched.select("row.*").union(once.select("row.*"))
