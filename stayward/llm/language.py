@@ -95,14 +95,14 @@ class LanguageModel:
 
         Without such rows the model knows no language, and calls every text undetermined.
         """
-        examples = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        examples = docs.select("doc_id", "text", "lang").dropna(subset="lang").where(F.col("text").rlike(r"\p{L}"))
         sizes = lookup(examples.groupBy("lang").count())
         n_languages, n_docs = sizes.agg(F.count("*"), F.sum("count")).first()
         if not n_languages:
             flat = np.ones(N_FEATURES, np.float32)
             return cls([UNDETERMINED], 0 * flat[None], flat, np.ones((1, N_SIZE_BANDS)))
         if n_languages * settings.centroids > MOST_CENTROIDS:
-            raise ValueError(f"{n_languages} languages need more than the {MOST_CENTROIDS} centroids that can be broadcast.")
+            raise ValueError(f"{n_languages} languages exceed the {MOST_CENTROIDS} centroids that can be broadcast.")
         idf = _inverse_frequencies(examples, n_docs)
         found = _centroids(_sample(examples, sizes, settings), idf, settings.centroids)
         model = cls(found["lang"].to_pylist(), as_matrix(found["centroid"]), idf, np.zeros((len(found), N_SIZE_BANDS)))

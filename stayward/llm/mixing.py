@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayward.functions.bounded import lookup
-from stayward.functions.expressions import DEFAULT_SEED, ceil_div, ratio_or_zero, seeded_hash
+from stayward.functions.expressions import DEFAULT_SEED, ceil_div, number, ratio_or_zero, seeded_hash
 from stayward.functions.ordering import with_rank
 from stayward.functions.running import with_running
 from stayward.llm.columns import uniform, word_count
@@ -46,7 +46,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget_share: float, most_cop
     level for the others, and the true level is the highest of these.
     """
     totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    given = weights.groupBy(_source_key()).agg(F.max(F.nanvl(F.col("weight").cast("double"), F.lit(0.0))).alias("weight"))
+    given = weights.groupBy(_source_key()).agg(F.max(number("weight")).alias("weight"))
     sources = checkpoint(
         totals.join(given, "source_key", "left").withColumns(
             {"weight": F.greatest("weight", F.lit(0.0)), "cap": F.col("source_size") * most_copies}

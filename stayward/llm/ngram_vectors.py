@@ -53,7 +53,8 @@ class Vectors:
         starts = run_starts(keys)
         distinct = keys[starts]
         offsets = distinct.searchsorted(np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS)
-        return cls((distinct % N_FEATURES).astype(np.intp), np.diff(starts, append=len(keys)).astype(np.float32), offsets)
+        counts = np.diff(starts, append=len(keys)).astype(np.float32)
+        return cls((distinct % N_FEATURES).astype(np.intp), counts, offsets)
 
     @classmethod
     def stack(cls, blocks: list[Self]) -> Self:

@@ -101,7 +101,8 @@ def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
 
 def _starts_of_equal_windows(ordered: Column) -> Column:
     def has_twin(entry: Column, at: Column) -> Column:
-        return (entry["window"] == F.get(ordered, at - 1)["window"]) | (entry["window"] == F.get(ordered, at + 1)["window"])
+        before, after = (F.get(ordered, at + step)["window"] for step in (-1, 1))
+        return (entry["window"] == before) | (entry["window"] == after)
 
     return F.filter(ordered, has_twin)["start"]
 

@@ -66,7 +66,8 @@ def _climb(steps: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     while n_open and n_open != n_before:
         jumps.append(rounds[-1].where(above.isNotNull()))
         known = reduce(DataFrame.unionByName, [paths.where(above.isNull()) for paths in rounds[:-1]], rounds[-1])
-        upper = known.select("tree", F.col("message_id").alias("above"), F.struct("above", "score", "n_turns").alias("up"))
+        path = F.struct("above", "score", "n_turns")
+        upper = known.select("tree", F.col("message_id").alias("above"), path.alias("up"))
         longer = jumps[-1].join(upper, ["tree", "above"], "left").select(
             *_MESSAGE,
             "up.above",

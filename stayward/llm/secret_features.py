@@ -54,7 +54,8 @@ def character_features(value: str) -> list[float]:
     n, steps = max(1, len(value)), [ord(second) - ord(first) for first, second in pairwise(value)]
     entropy = -sum(count / n * log2(count / n) for count in Counter(value).values())
     transitions = Counter(pairwise(map(_class_of, value)))
-    return [len(value), entropy, steps.count(0) / n, steps.count(1) / n, *(transitions[pair] / n for pair in _TRANSITIONS)]
+    shares = [count / n for count in (steps.count(0), steps.count(1), *(transitions[pair] for pair in _TRANSITIONS))]
+    return [len(value), entropy, *shares]
 
 
 def neighbour_features(before: str, after: str) -> list[float]:
@@ -89,4 +90,5 @@ class Describer:
         return len(covered) / max(1, len(lowered))
 
     def features(self, value: str, before: str, after: str, path: str) -> list[float]:
-        return [*character_features(value), self.coverage(value), *neighbour_features(before, after), *path_features(path)]
+        surroundings = [*neighbour_features(before, after), *path_features(path)]
+        return [*character_features(value), self.coverage(value), *surroundings]

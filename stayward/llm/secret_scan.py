@@ -71,7 +71,8 @@ def _training_rows(findings: DataFrame, most_findings: int, seed: int) -> DataFr
     draw = seeded_hash(seed, "findings", *_DESCRIBED, "label")
     own_size = F.when(F.col("label") == 1, sizes[1]).otherwise(sizes[0])
     n_tasks = task_count(findings.sparkSession, min(most_findings, sum(sizes.values())))
-    return labelled.where(uniform(draw) * own_size < most_findings / 2).repartition(n_tasks, draw).sortWithinPartitions(draw)
+    thinned = labelled.where(uniform(draw) * own_size < most_findings / 2)
+    return thinned.repartition(n_tasks, draw).sortWithinPartitions(draw)
 
 
 @dataclass(frozen=True)

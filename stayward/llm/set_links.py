@@ -36,7 +36,8 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
     n_holders = np.diff(starts, append=len(values))
     tags = np.random.default_rng(0).integers(0, 1 << 64, len(sets), np.uint64)
     shared = np.flatnonzero(n_holders > 1)
-    _, firsts, weights = np.unique(np.add.reduceat(tags[holders], starts)[shared], return_index=True, return_counts=True)
+    holder_sets = np.add.reduceat(tags[holders], starts)[shared]
+    _, firsts, weights = np.unique(holder_sets, return_index=True, return_counts=True)
     counts = np.zeros((len(sets), len(sets)))
     for at in range(0, len(firsts), COLUMNS_AT_ONCE):
         elements = shared[firsts[at : at + COLUMNS_AT_ONCE]]

@@ -132,7 +132,8 @@ def assign_shards(
         "node int, first_rank bigint, end_rank bigint, shard int, first_slot bigint",
     )
     rank = F.col("rank")
-    placed = ranked.join(F.broadcast(placements), "node").where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
+    within = (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
+    placed = ranked.join(F.broadcast(placements), "node").where(within)
     row = (
         F.col("row")
         .withField("shard", F.col("shard"))

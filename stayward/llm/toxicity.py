@@ -97,7 +97,8 @@ def _jury(examples: DataFrame, settings: ToxicitySettings) -> _Jury:
     counts = _likely_markers(counts, total(TOXIC), total(CLEAN))
 
     def panel(fold: int) -> list[Voter]:
-        mined = marker_words(counts, total(TOXIC, fold), total(CLEAN, fold), settings.most_words, settings.least_evidence)
+        toxic, clean = total(TOXIC, without=fold), total(CLEAN, without=fold)
+        mined = marker_words(counts, toxic, clean, settings.most_words, settings.least_evidence)
         return with_mined_words(settings.voters, mined, 2 * settings.least_evidence)
 
     return _Jury(in_parallel(examples.sparkSession, panel, range(N_FOLDS)))
@@ -113,7 +114,8 @@ def _label_model(examples: DataFrame, jury: _Jury) -> LabelModel:
     patterns = sorted(votes.groupBy("fired", "known").count().collect(), key=str)
     says = np.array([voter.says for voter in jury.panels[0]])
     fired = np.array([row.fired for row in patterns], bool).reshape(-1, len(says))
-    return LabelModel.fit(fired, *(np.array([row[name] for row in patterns], float) for name in ("count", "known")), says)
+    counts, known = (np.array([row[name] for row in patterns], float) for name in ("count", "known"))
+    return LabelModel.fit(fired, counts, known, says)
 
 
 def _features(words: Words, listed: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

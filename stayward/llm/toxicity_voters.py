@@ -14,7 +14,7 @@ CLEAN, TOXIC = 0, 1
 DENSE_SHARE = 0.005
 
 # English seed words. Those of other languages are mined from labelled documents.
-INSULTS = ("clown", "coward", "creep", "fool", "idiot", "idiots", "imbecile", "jerk", "loser", "losers", "moron", "scum")
+INSULTS = ("clown", "coward", "creep", "fool", "idiot", "idiots", "imbecile", "jerk", "loser", "moron", "scum")
 CONTEMPT = ("disgusting", "dumb", "filthy", "garbage", "pathetic", "stupid", "trash", "ugly", "vile", "worthless")
 PROFANITY = ("asshole", "bastard", "bitch", "bullshit", "crap", "damn", "fuck", "fucking", "shit")
 COURTESY = ("appreciate", "grateful", "kindly", "please", "regards", "sincerely", "thank", "thanks", "welcome")
@@ -62,7 +62,7 @@ SEED_VOTERS = (
     LexiconVoter("contempt", TOXIC, CONTEMPT),
     LexiconVoter("profanity", TOXIC, PROFANITY),
     LexiconVoter("courtesy", CLEAN, COURTESY, fewest=2),
-    PatternVoter("personal_attack", TOXIC, rf"(?i)\byou(?:'re| are)? (?:\w+ ){{0,2}}(?:{'|'.join(INSULTS + CONTEMPT)})\b"),
+    PatternVoter("personal_attack", TOXIC, rf"(?i)\byou(?:'re)? (?:\w+ ){{0,3}}(?:{'|'.join(INSULTS + CONTEMPT)})\b"),
     PatternVoter("threat", TOXIC, r"(?i)\b(?:(?:kill|hurt|hate) you(?:rself)?|go to hell|shut up|drop dead)\b"),
     PatternVoter("masked_profanity", TOXIC, r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|a\$\$hole)"),
     PatternVoter("shouting", TOXIC, r"[A-Z]{3}!!"),
@@ -71,7 +71,8 @@ SEED_VOTERS = (
 
 def with_mined_words(seeds: Sequence[Voter], mined: Mapping[str, float], strong_evidence: float) -> list[Voter]:
     """The seed voters, and voters over the mined words and over all toxic words together."""
-    seeded = [word for voter in seeds if isinstance(voter, LexiconVoter) and voter.says == TOXIC for word in voter.listed]
+    lexicons = [voter.listed for voter in seeds if isinstance(voter, LexiconVoter) and voter.says == TOXIC]
+    seeded = [word for lexicon in lexicons for word in lexicon]
     strong, everything = [word for word in mined if mined[word] >= strong_evidence], [*seeded, *mined]
     return [
         *seeds,

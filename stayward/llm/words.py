@@ -100,7 +100,8 @@ class Words:
 
     def _without_empty(self) -> Self:
         empty = np.flatnonzero(self.codes == self.vocabulary.index("").as_py())
-        return type(self)(self.vocabulary, np.delete(self.codes, empty), self.offsets - empty.searchsorted(self.offsets))
+        offsets = self.offsets - empty.searchsorted(self.offsets)
+        return type(self)(self.vocabulary, np.delete(self.codes, empty), offsets)
 
     @property
     def lengths(self) -> np.ndarray:

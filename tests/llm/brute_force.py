@@ -31,7 +31,8 @@ def near_duplicate_classes(texts: Mapping[int, str | None], width: int, percent:
     sets = {doc_id: shingles(words((text or "").translate(_LOWER)), width) for doc_id, text in texts.items()}
 
     def linked(a: set, b: set) -> bool:
-        return 100 * min(len(a), len(b)) >= percent * max(len(a), len(b), 1) and 100 * len(a & b) >= percent * len(a | b)
+        alike_in_size = 100 * min(len(a), len(b)) >= percent * max(len(a), len(b), 1)
+        return alike_in_size and 100 * len(a & b) >= percent * len(a | b)
 
     roots = components(sets, [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])])
     return sorted((doc_id, len(sets[doc_id]), roots[doc_id], roots[doc_id] == doc_id) for doc_id in sets)
@@ -71,7 +72,8 @@ def mix_targets(sizes: Mapping, weights: Mapping, most_copies: int = 3) -> dict:
     capped = {}
     while free := [source for source in sizes if source not in capped]:
         level = Fraction(sum(sizes.values()) - sum(capped.values()), sum(weights[source] for source in free))
-        over = {source: most_copies * sizes[source] for source in free if level * weights[source] > most_copies * sizes[source]}
+        caps = {source: most_copies * sizes[source] for source in free}
+        over = {source: cap for source, cap in caps.items() if level * weights[source] > cap}
         if not over:
             return capped | {source: float(level * weights[source]) for source in free}
         capped |= over

@@ -19,7 +19,8 @@ def test_targets_are_capped_and_met_within_half_a_document(spark, any_size):
     rows += [(None, "hot", text) for text in ODD_TEXTS] + [(999, "blank", None)]
     docs = small_table(spark, rows, SCHEMA)
     plan = plan_mix(docs, cycling_weights(docs, (1, 2, 3)), fan_in=8).collect()
-    assert Counter(row[:3] for row in plan) == Counter((i, source, len(brute_force.words(text))) for i, source, text in rows)
+    sized = [(doc_id, source, len(brute_force.words(text))) for doc_id, source, text in rows]
+    assert Counter(row[:3] for row in plan) == Counter(sized)
 
     sizes, taken = Counter(), Counter()
     for row in plan:
@@ -49,7 +50,8 @@ def test_the_mix_repeats_whole_rows_as_planned(spark):
     weights = small_table(spark, [("rare", 1.0), ("rare", None), ("zero", float("nan")), (None, 2.0)], WEIGHTS)
     mixed = mix(docs, weights)
     assert mixed.columns == docs.columns
-    assert Counter(row[:4] for row in mixed.collect()) == {(1, "rare", "a b c", "extra"): 6, (None, None, "f g", "extra"): 3}
+    expected = {(1, "rare", "a b c", "extra"): 6, (None, None, "f g", "extra"): 3}
+    assert Counter(row[:4] for row in mixed.collect()) == expected
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", physical_plan(mixed))
 
 

@@ -27,7 +27,8 @@ def crowded_corpus() -> list[str | None]:
     at_the_threshold = [" ".join(f"w{i}" for i in range(n)) for n in (22, 19, 16)]
     others = [prose(seed, 50) for seed in range(10, 60)]
     copies = [others[0].upper().replace(" ", "\n ")] * 100 + ["ÉCOLE", "école", "two  WORDS"]
-    return [*variants, base, *hidden_pairs, *chain, *at_the_threshold, *others, *copies, *ODD_TEXTS * 2, long, long[50:]]
+    near_copies = [*variants, base, *hidden_pairs, *chain, *at_the_threshold]
+    return [*near_copies, *others, *copies, *ODD_TEXTS * 2, long, long[50:]]
 
 
 @pytest.mark.parametrize(("region_size", "block_docs"), [(64, 512), (4, 16)])
@@ -36,7 +37,8 @@ def test_classes_equal_a_comparison_of_all_pairs(spark, request, region_size, bl
         request.getfixturevalue("as_if_large")
     corpus = crowded_corpus()
     texts = dict(zip(random.Random(1).sample(range(-100, 1000), len(corpus)), corpus, strict=True))
-    found = near_duplicate_classes(text_table(spark, texts.items()), 3, Forest(0.85, region_size=region_size), block_docs)
+    forest = Forest(0.85, region_size=region_size)
+    found = near_duplicate_classes(text_table(spark, texts.items()), 3, forest, block_docs)
     assert sorted(found.collect()) == brute_force.near_duplicate_classes(texts, 3, 85)
 
 
@@ -58,7 +60,8 @@ def test_regions_get_deeper_where_documents_are_dense(spark):
     texts = [*crowd, prose(1, 100), edited(prose(1, 100), 5, 0)]
     signatures = forest.signatures(Words.split(pa.array(texts)).shingles(3).sets())
     signed = small_table(spark, enumerate(map(bytes, signatures.copy())), "doc_id bigint, signature binary")
-    regions = forest.regions(signed).groupBy("subtree", "leader").agg(F.count("*").alias("n"), F.min("depth").alias("depth"))
+    members = forest.regions(signed).groupBy("subtree", "leader")
+    regions = members.agg(F.count("*").alias("n"), F.min("depth").alias("depth"))
     found = regions.toPandas()
     assert found.n.max() <= 8
     assert found.depth[found.leader < 300].median() == forest.most_depth > found.depth[found.leader == 300].median()
@@ -73,7 +76,8 @@ def test_intersections_equal_those_of_python_sets():
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(2).sample(range(40), 40)
-    links = [*zip(chain, chain[1:], strict=False), *[(500, i) for i in range(100, 200)], (60, 61), (61, 62), (62, 60), (7, 7)]
+    star, ring = [(500, i) for i in range(100, 200)], [(60, 61), (61, 62), (62, 60)]
+    links = [*zip(chain, chain[1:], strict=False), *star, *ring, (7, 7)]
     expected = brute_force.components({node for link in links for node in link}, links)
     found = connected_components(small_table(spark, links * 2, "a bigint, b bigint"))
     assert dict(found.collect()) == {node: root for node, root in expected.items() if node != root}

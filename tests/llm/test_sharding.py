@@ -13,7 +13,8 @@ from tests.support import physical_plan
 
 def assert_balanced_and_gapless(placed, n_shards):
     limits = capacities(len(placed), n_shards, 0)
-    assert sorted((row.shard, row.slot) for row in placed) == [(s, slot) for s in range(n_shards) for slot in range(limits[s])]
+    expected = [(shard, slot) for shard in range(n_shards) for slot in range(limits[shard])]
+    assert sorted((row.shard, row.slot) for row in placed) == expected
 
 
 def test_keys_start_at_the_next_node_and_pass_only_full_shards(spark, any_size):

@@ -51,7 +51,8 @@ def test_the_label_model_finds_accuracies_and_a_copied_voter_without_labels():
     patterns, counts = np.unique(fired, axis=0, return_counts=True)
     found = LabelModel.fit(patterns, counts, np.full(len(counts), np.nan), says)
     observed = [np.mean(labels[fired[:, voter]] == says[voter]) for voter in range(6)]
-    assert found.accuracies(says) == pytest.approx(observed, abs=0.03) and found.prior[1] == pytest.approx(0.3, abs=0.03)
+    assert found.accuracies(says) == pytest.approx(observed, abs=0.03)
+    assert found.prior[1] == pytest.approx(0.3, abs=0.03)
     assert found.correlations()[4, 5] > 0.9 > 0.1 > abs(found.correlations()[0, 1])
 
 
