@@ -55,7 +55,7 @@ def with_running(
     ``previous`` it gives ``previous_x``, and in ``following`` it gives ``next_x``. None may hold nulls.
     """
     order = [f"_order_{i}" for i in range(len(order_by))]
-    keys = [(F.col(key) if isinstance(key, str) else key).alias(name) for key, name in zip(order_by, order, strict=True)]
+    keys = [(F.col(key) if isinstance(key, str) else key).alias(order[i]) for i, key in enumerate(order_by)]
     keyed, settings = checkpoint(with_group(rows, by, *keys)), rows.sparkSession.conf
     n_rows, fewest_rows = keyed.count(), int(settings.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
     n_ranges = min(int(settings.get("spark.sql.shuffle.partitions")), n_rows // fewest_rows)

@@ -12,6 +12,8 @@ CRM_SCHEMA = (
     "scored_at timestamp_ntz, merge_action string"
 )
 
+_OWNED_BY_CRM = ("branch_code", "geography")
+
 
 def stored_crm(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/crm", CRM_SCHEMA, ["customer_id"])
@@ -27,8 +29,8 @@ def fresh_scores(crm: DataFrame, scored: DataFrame) -> DataFrame:
     New customers are 'inserted'. A score is 'updated' unless the CRM's is newer. The CRM stays the authority on
     branch and region.
     """
-    latest = latest_snapshots(scored, ["branch_code", "geography", PROBABILITY])
-    listed = crm.select("customer_id", F.struct("branch_code", "geography", "scored_at").alias("old"))
+    latest = latest_snapshots(scored, [*_OWNED_BY_CRM, PROBABILITY])
+    listed = crm.select("customer_id", F.struct(*_OWNED_BY_CRM, "scored_at").alias("old"))
     old = F.col("old")
     return (
         latest.withColumnRenamed("snapshot_at", "scored_at")
@@ -36,7 +38,7 @@ def fresh_scores(crm: DataFrame, scored: DataFrame) -> DataFrame:
         .where(_may_replace(old["scored_at"]))
         .select(
             "customer_id",
-            *[F.when(old.isNull(), F.col(name)).otherwise(old[name]).alias(name) for name in ("branch_code", "geography")],
+            *[F.when(old.isNull(), F.col(name)).otherwise(old[name]).alias(name) for name in _OWNED_BY_CRM],
             PROBABILITY,
             "scored_at",
             F.when(old.isNull(), "inserted").otherwise("updated").alias("merge_action"),

@@ -56,5 +56,7 @@ def retrain(
     decision = {"cutoff": cutoff.isoformat(), "live_model": live.name, **areas, "promoted": promoted}
     write_record(spark, f"{output_dir}/{DECISION_FILE}", decision)
     return scored.select(
-        "*", *[F.lit(area).cast("double").alias(name) for name, area in areas.items()], F.lit(promoted).alias("promoted")
+        "*",
+        *[F.lit(area).cast("double").alias(name) for name, area in areas.items()],
+        F.lit(promoted).alias("promoted"),
     )

@@ -158,7 +158,8 @@ def test_each_boosted_tree_is_the_best_for_the_gradients_of_all_earlier_trees(sp
     [fitted] = boosting.fit(training, BoostingSettings(0.3, max_leaves=8, n_trees=6)).pipeline.stages
     design = training.design.collect()
     signs = np.array([2 * row.left - 1 for row in design])
-    sides = [column <= value for column in np.array([row[FEATURES].toArray() for row in design]).T for value in set(column)]
+    columns = np.array([row[FEATURES].toArray() for row in design]).T
+    sides = [column <= value for column in columns for value in set(column)]
     margin, *steps = (np.array([tree.predict(row[FEATURES]) for row in design]) for tree in fitted.trees)
     assert [tree.depth for tree in fitted.trees] == [3] * 6
     for step in steps:

@@ -112,7 +112,8 @@ def test_monthly_totals_need_no_python(spark, tables, tmp_path, capsys):
 
 def test_after_twenty_batches_a_cell_is_read_from_a_few_segments_of_its_own(spark, tmp_path):
     for batch_no in range(20):
-        rows = small_table(spark, [("busy", batch_no), ("busy", -1), (f"quiet{batch_no}", 0)], "topic string, value int")
+        events = [("busy", batch_no), ("busy", -1), (f"quiet{batch_no}", 0)]
+        rows = small_table(spark, events, "topic string, value int")
         log = EventLog.before(batch_no, spark, str(tmp_path), rows.schema).append(rows, F.col("topic"), batch_no)
     busy, quiet = log.read(["busy"]), log.read(["quiet3", "absent"])
     assert {row.value for row in busy.collect()} == set(range(-1, 20)) and len(busy.inputFiles()) <= MOST_SEGMENTS
@@ -124,7 +125,8 @@ def test_a_late_exit_reads_only_its_own_months_and_bucket(spark, data_dir, tmp_p
     def drain():
         exits = arriving_rows(spark, f"{tmp_path}/customer_exits", runtime.EXIT_SCHEMA)
         snapshots = arriving_rows(spark, f"{tmp_path}/customer_snapshots", runtime.SNAPSHOT_SCHEMA)
-        return risk.keep_exit_warnings(exits, snapshots, inputs.live_model(spark, data_dir), Sink(str(tmp_path))).result()
+        scorer = inputs.live_model(spark, data_dir)
+        return risk.keep_exit_warnings(exits, snapshots, scorer, Sink(str(tmp_path))).result()
 
     deliver(data_dir, tmp_path, 0, 1)
     n_before = drain().count()
@@ -159,5 +161,6 @@ def test_saved_tree_models_score_streams_as_they_score_batches(spark, tables, tm
     scorer = Scorer("trees", learner.fit(TrainingSet.of(inputs.bank_customers(spark, tables), BANK), settings))
     snapshots = arriving_rows(spark, f"{tables}/customer_snapshots.parquet", runtime.SNAPSHOT_SCHEMA)
     save_bundle(spark, scorer, BANK, f"{tmp_path}/models")
-    streamed = risk.score_continuously(snapshots, load_bundle(spark, f"{tmp_path}/models"), Sink(str(tmp_path))).result()
+    loaded = load_bundle(spark, f"{tmp_path}/models")
+    streamed = risk.score_continuously(snapshots, loaded, Sink(str(tmp_path))).result()
     assert_same_rows(streamed, scorer.score(inputs.snapshots(spark, tables)).toArrow())

@@ -156,14 +156,16 @@ def test_the_winner_is_monitored_beside_the_live_model(spark, data_dir, customer
     live = inputs.live_model(spark, data_dir)
     found = monitor_bundle(inputs.snapshots(spark, data_dir), run.bundle_dir, live, str(tmp_path))
     found = found.orderBy("customer_id").toPandas()
-    latest = run_sql(f"FROM {scored_sql(LATEST_SNAPSHOTS_SQL, LIVE_MODEL_SQL)} ORDER BY customer_id", data_dir).to_pandas()
+    scored_latest = scored_sql(LATEST_SNAPSHOTS_SQL, LIVE_MODEL_SQL)
+    latest = run_sql(f"FROM {scored_latest} ORDER BY customer_id", data_dir).to_pandas()
     assert (found.snapshot_id == latest.snapshot_id).all() and np.allclose(found.live_proba, latest.churn_proba)
     assert (found.n_missing == latest[list(BANK.features)].isna().sum(axis=1)).all()
     never_seen = sum(latest[name].notna() & ~latest[name].isin(customers[name]) for name in BANK.categorical)
     assert never_seen.any() and (found.n_unseen >= never_seen).all() and (found.n_unseen == never_seen).mean() > 0.99
 
     names = np.array(["neither", "live", "new", "both"])
-    listed = [found[score].rank(method="first", ascending=False) <= len(found) // 10 for score in ("live_proba", "new_proba")]
+    ranks = [found[score].rank(method="first", ascending=False) for score in ("live_proba", "new_proba")]
+    listed = [rank <= len(found) // 10 for rank in ranks]
     assert (found.flagged_by == names[latest.churn_pred + 2 * (found.new_proba >= run.scorer.threshold)]).all()
     assert (found.listed_by == names[listed[0] + 2 * listed[1]]).all()
     totals = spark.read.parquet(f"{tmp_path}/swap_impact").where(f"model_name = '{run.scorer.name}'").first()

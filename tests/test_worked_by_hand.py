@@ -34,7 +34,8 @@ def history(spark):
         (5, 3, day(2, 1), 1.0, "a"),
         (6, 1, day(2, 2), -2.0, "a"),
     ]
-    return small_table(spark, rows, "snapshot_id long, customer_id long, snapshot_at timestamp_ntz, x double, plan string")
+    schema = "snapshot_id long, customer_id long, snapshot_at timestamp_ntz, x double, plan string"
+    return small_table(spark, rows, schema)
 
 
 @pytest.fixture
@@ -81,7 +82,8 @@ def test_swap_impact(history):
 
 
 def test_risk_changes(history):
-    found = snapshots.risk_changes(MODEL.transform(history), 0.5).select("snapshot_id", "previous_snapshot_id", "direction")
+    changes = snapshots.risk_changes(MODEL.transform(history), 0.5)
+    found = changes.select("snapshot_id", "previous_snapshot_id", "direction")
     assert sorted(found.collect()) == [(2, 1, "flagged"), (5, 4, "flagged"), (6, 2, "cleared")]
 
 
@@ -116,7 +118,8 @@ def test_quality_by_segment(scored):
 
 
 def test_profit_threshold(spark, scored):
-    splits = scored.withColumn("split_name", F.lit("valid")).union(scored.limit(2).withColumn("split_name", F.lit("test")))
+    valid = scored.withColumn("split_name", F.lit("valid"))
+    splits = valid.union(scored.where("key < 2").withColumn("split_name", F.lit("test")))
     found = thresholds.best_profit_threshold(splits, scenario_table(spark, [Scenario("plan", 0.5, 20, 3)])).first()
     assert found == ("plan", 41, pytest.approx(0.255), 2 * 10 - 3 * 3, 2, 10 - 2 * 3)
 
@@ -129,12 +132,14 @@ def test_correlations_use_the_rows_that_have_both_values(spark):
 
 def test_a_prediction_needs_no_label(spark, tmp_path):
     rows = [(1, None, 0.5), (2, 7, 0.4), (3, 1, None), (4, 1, float("nan"))]
-    small_table(spark, rows, "score_id long, y_true int, y_prob double").write.parquet(f"{tmp_path}/holdout_scores.parquet")
+    scores = small_table(spark, rows, "score_id long, y_true int, y_prob double")
+    scores.write.parquet(f"{tmp_path}/holdout_scores.parquet")
     assert sorted(evaluation.threshold_label(spark, str(tmp_path)).collect()) == [(1, None, 0.5, 1), (2, 7, 0.4, 0)]
 
 
 def test_crossed_segment_rates(spark):
-    rows = small_table(spark, [("a", "n", 1), ("a", "n", 0), ("b", "n", 0), (None, "n", 0)], "plan string, area string, left int")
+    customers = [("a", "n", 1), ("a", "n", 0), ("b", "n", 0), (None, "n", 0)]
+    rows = small_table(spark, customers, "plan string, area string, left int")
     found = profile.crossed_segment_rates(rows, ColumnRoles("left"), ["plan", "area"])
     assert sorted(found.collect()) == [
         ("", "", "", 4, 1, 0.25, 1),
