@@ -138,7 +138,9 @@ def test_a_late_exit_reads_only_its_own_months_and_bucket(spark, data_dir, tmp_p
     warnings = drain().collect()
     [new] = [row for row in warnings if [row.exited_at] == late["exited_at"]]
     assert len(warnings) == n_before + 1 and new.n_snapshots > 0
-    assert len(opened) <= 5 < 100 < len(list((tmp_path / "events/0").glob("cell=*")))
+    months, buckets = map(set, zip(*(cell.rsplit("_", 1) for cell in opened), strict=True))
+    assert len(buckets) == 1 and months <= {"exit_2025-05", *(f"snapshot_2025-0{month}" for month in range(1, 6))}
+    assert len(list((tmp_path / "events/0").glob("cell=*"))) > 100
 
 
 def test_a_running_stream_picks_up_new_files(spark, tables, tmp_path):
