@@ -1,9 +1,12 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
+from functools import partial
+
 import pytest
 
 from stayward.plans import campaigns, evaluation, features, files, profiling, scoring, streams
 from tests.awkward_tables import awkward_tables, write_tables
+from tests.concurrency import side_by_side
 from tests.support import assert_same_rows, run_sql, settings
 
 QUERIES = [
@@ -92,14 +95,18 @@ def empty_dir(tmp_path_factory, data_dir):
     return write_tables(tables, tmp_path_factory.mktemp("empty"), like=data_dir)
 
 
-def test_on_typical_tables(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def compare(spark, folder, query, sql):
+    assert_same_rows(query(spark, folder), run_sql(sql, folder))
+
+
+def test_on_typical_tables(request, spark, data_dir, query, sql):
+    side_by_side(request, partial(compare, spark, data_dir))
 
 
-def test_on_awkward_tables_by_the_large_table_paths(spark, as_if_large, awkward_dir, query, sql):
+def test_on_awkward_tables_by_the_large_table_paths(request, spark, as_if_large, awkward_dir, query, sql):
     with settings(spark, {"spark.sql.session.timeZone": "America/Havana"}):
-        assert_same_rows(query(spark, awkward_dir), run_sql(sql, awkward_dir))
+        side_by_side(request, partial(compare, spark, awkward_dir))
 
 
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_same_rows(query(spark, empty_dir), run_sql(sql, empty_dir))
+def test_on_empty_tables(request, spark, empty_dir, query, sql):
+    side_by_side(request, partial(compare, spark, empty_dir))

@@ -12,6 +12,7 @@ from stayward.models.boosting import stopping_point
 from stayward.operators.metrics import SUMMARY_MEASURES
 from stayward.plans import files, inputs, scoring, training
 from stayward.plans.inputs import LABELLED_SQL, LATEST_SNAPSHOTS_SQL, LIVE_MODEL_SQL, scored_sql
+from tests.concurrency import side_by_side
 from tests.support import exact_logistic, full_search, pairwise_auc, run_sql
 
 pytestmark = pytest.mark.slow
@@ -22,6 +23,15 @@ def customers(data_dir):
     return run_sql(f"FROM {LABELLED_SQL}", data_dir).to_pandas()
 
 
+@pytest.fixture
+def result(request, spark, data_dir, query):
+    return side_by_side(request, lambda query, **_: query(spark, data_dir).toPandas())
+
+
+def result_of(query):
+    return pytest.mark.parametrize("query", [query])
+
+
 def test_logistic_coefficients(spark, data_dir, customers):
     coefs, minimum, _ = exact_logistic(customers, BANK)
     terms = training.fit_logistic(spark, data_dir).collect()
@@ -49,32 +59,36 @@ def held_out_part(scored, customers):
     return scored[scored.held_out]
 
 
-def test_forest_on_held_out_customers(spark, data_dir, customers):
-    held_out = held_out_part(training.fit_forest(spark, data_dir).toPandas(), customers)
+@result_of(training.fit_forest)
+def test_forest_on_held_out_customers(result, customers):
+    held_out = held_out_part(result, customers)
     assert 0.80 < pairwise_auc(held_out.label, held_out.churn_proba) < 0.93
     assert held_out.churn_proba.mean() > customers.exited.mean()
 
 
-def test_boosting_on_held_out_customers(spark, data_dir, customers):
-    held_out = held_out_part(training.fit_boosted(spark, data_dir).toPandas(), customers)
+@result_of(training.fit_boosted)
+def test_boosting_on_held_out_customers(result, customers):
+    held_out = held_out_part(result, customers)
     assert 0.81 < pairwise_auc(held_out.label, held_out.churn_proba) < 0.93
     assert held_out.churn_proba.mean() == pytest.approx(customers.exited.mean(), abs=0.03)
 
 
-def test_an_mllib_classifier_on_held_out_customers(spark, data_dir, customers):
-    held_out = held_out_part(training.fit_mllib_classifier(spark, data_dir).toPandas(), customers)
+@result_of(training.fit_mllib_classifier)
+def test_an_mllib_classifier_on_held_out_customers(result, customers):
+    held_out = held_out_part(result, customers)
     assert 0.80 < pairwise_auc(held_out.label, held_out.churn_proba) < 0.93
 
 
-def test_out_of_fold_scores(spark, data_dir, customers):
-    scored = training.out_of_fold_scores(spark, data_dir).toPandas()
-    assert sorted(scored.row_num) == sorted(customers.row_num) and np.ptp(np.bincount(scored.fold)) <= 1
-    assert 0.82 < pairwise_auc(scored.label, scored.churn_proba) < 0.92
-    assert scored.churn_proba.mean() == pytest.approx(customers.exited.mean(), abs=0.02)
+@result_of(training.out_of_fold_scores)
+def test_out_of_fold_scores(result, customers):
+    assert sorted(result.row_num) == sorted(customers.row_num) and np.ptp(np.bincount(result.fold)) <= 1
+    assert 0.82 < pairwise_auc(result.label, result.churn_proba) < 0.92
+    assert result.churn_proba.mean() == pytest.approx(customers.exited.mean(), abs=0.02)
 
 
-def test_learning_curve(spark, data_dir, customers):
-    curve, rate = training.boosting_early_stop(spark, data_dir).toPandas(), customers.exited.mean()
+@result_of(training.boosting_early_stop)
+def test_learning_curve(result, customers):
+    curve, rate = result, customers.exited.mean()
     assert curve.round_no.tolist() == list(range((stopping_point(curve.valid_loss.tolist()) or 100) + 1))
     assert curve.train_loss[0] == pytest.approx(-rate * np.log(rate) - (1 - rate) * np.log(1 - rate), abs=1e-3)
     losses = curve[["train_loss", "valid_loss"]]
@@ -82,7 +96,7 @@ def test_learning_curve(spark, data_dir, customers):
 
 
 @pytest.mark.parametrize(
-    ("search", "low", "high"),
+    ("query", "low", "high"),
     [
         (training.search_logistic, 0.72, 0.82),
         pytest.param(training.search_forest, 0.82, 0.92, marks=full_search),
@@ -90,17 +104,17 @@ def test_learning_curve(spark, data_dir, customers):
         (training.search_decision_tree, 0.78, 0.90),
     ],
 )
-def test_searches(spark, data_dir, customers, search, low, high):
-    trials = search(spark, data_dir).toPandas()
-    by_setting = trials.groupby("setting_no")
+def test_searches(result, customers, low, high):
+    by_setting = result.groupby("setting_no")
     assert by_setting.size().tolist() == [5] * 12 and (by_setting.n_fold.sum() == len(customers)).all()
     assert np.allclose(by_setting.fold_auc.mean(), by_setting.cv_auc.first())
-    assert set(trials.setting_no[trials.is_best]) == {by_setting.cv_auc.first().idxmax()}
-    assert low < trials.cv_auc.max() < high
+    assert set(result.setting_no[result.is_best]) == {by_setting.cv_auc.first().idxmax()}
+    assert low < result.cv_auc.max() < high
 
 
-def test_importance_under_the_fitted_model(spark, data_dir):
-    ranked = training.fitted_model_importance(spark, data_dir).toPandas().set_index("feature")
+@result_of(training.fitted_model_importance)
+def test_importance_under_the_fitted_model(result):
+    ranked = result.set_index("feature")
     assert set(ranked.importance_rank[["age", "num_of_products"]]) == {1, 2}
     assert (ranked.mean_drop[["age", "num_of_products"]] > 0.05).all()
     assert (ranked.mean_drop[["has_cr_card", "estimated_salary"]].abs() < 0.015).all()
@@ -131,8 +145,9 @@ def test_training_from_the_csv_files(spark, data_dir):
     assert json.loads(report.best_params["hgb"]).keys() == {"learning_rate", "max_leaves", "min_leaf_rows"}
 
 
-def test_a_saved_model_foresees_next_years_exits(spark, data_dir):
-    scored = training.train_then_score(spark, data_dir).toPandas().set_index("snapshot_id", verify_integrity=True)
+@result_of(training.train_then_score)
+def test_a_saved_model_foresees_next_years_exits(result, data_dir):
+    scored = result.set_index("snapshot_id", verify_integrity=True)
     assert (scored.churn_pred == (scored.churn_proba >= scored.threshold)).all()
     latest = run_sql(
         f"""SELECT snapshot_id, customer_id IN (SELECT customer_id FROM customer_exits) AS gone
@@ -173,8 +188,9 @@ def test_the_winner_is_monitored_beside_the_live_model(spark, data_dir, customer
     assert spark.read.parquet(f"{tmp_path}/input_audit").count() == 12 * len(BANK.features)
 
 
-def test_retraining_on_earlier_months(spark, data_dir):
-    cases = training.retrain_job(spark, data_dir).toPandas().set_index("snapshot_id", verify_integrity=True)
+@result_of(training.retrain_job)
+def test_retraining_on_earlier_months(result, data_dir):
+    cases = result.set_index("snapshot_id", verify_integrity=True)
     monthly, test = run_sql(scoring.MONTHLY_BACKTEST_SQL, data_dir).to_pandas(), cases[cases.split_name == "test"]
     assert (len(cases), cases.label.sum()) == (monthly.n.sum(), monthly.n_churned.sum())
     assert len(test) == monthly.n[monthly.snapshot_month >= "2025-10"].sum()
