@@ -1,5 +1,6 @@
 """Texts to token ids inside a task, by a tokenizer of the ``tokenizers`` library."""
 
+import os
 from functools import cached_property
 
 import numpy as np
@@ -10,11 +11,27 @@ from tokenizers import Tokenizer
 from stayward.llm.words import Words, block_slices
 
 REMEMBERED_BYTES = 32 << 20
-ENCODED_BYTES_AT_ONCE = 128 << 10
+ENCODED_BYTES_AT_ONCE = 8 << 10
 IDS = pa.list_(pa.int32())
 
-# Texts on which a tokenizer shows whether white space or neighbouring words change its ids.
-_PROBES = [" It's  the 2nd of 10 tries,\tisn't it ?\r\n\n\v\fÉté \u0301e 東京 (of the) ", "the the"]
+# Marks that often trail a word, and are remembered apart from it.
+_MARKS = ".,;:!?#$%&*"
+
+# Texts on which a tokenizer shows whether white space or neighbouring words and marks change its ids.
+_PROBES = [" It's  the 2nd of 10 tries,\tisn't it?!\r\n\n\v\fÉté... \u0301e 東京; (of the) a: b#$ c%&* ", "the the."]
+
+
+def _with_marks_apart(words: pa.Array) -> pa.Array:
+    """Only after Latin-1 letters: another, such as İ, may be normalised to something that joins the marks."""
+    marked = pc.not_equal(pc.ascii_rtrim(words, _MARKS), words)
+    apart = pc.replace_substring_regex(words.filter(marked), f"[{_MARKS}]+$", r" \0")
+    safe = pc.match_substring_regex(apart, "[A-Za-zÀ-ÖØ-öø-ÿ] ")
+    return pc.replace_with_mask(words, marked, pc.if_else(safe, apart, words.filter(marked)))
+
+
+def _merged(pieces: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+    """One list for the pieces between each two offsets."""
+    return pa.ListArray.from_arrays(pieces.offsets.take(offsets), pieces.flatten())
 
 
 class Encoder:
@@ -30,6 +47,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -37,15 +56,13 @@ class Encoder:
 
     @cached_property
     def works_by_word(self) -> bool:
-        by_word = [self._encode_each(pa.array(probe.split())).flatten().to_pylist() for probe in _PROBES]
-        return by_word == self._encode_each(pa.array(_PROBES)).to_pylist()
+        return self._encode_by_word(pa.array(_PROBES)) == self._encode_each(pa.array(_PROBES))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], IDS)]
-        for rows in block_slices(texts, ENCODED_BYTES_AT_ONCE):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], IDS))
-        return pa.concat_arrays(parts)
+        strings, encode = texts.to_numpy(zero_copy_only=False).tolist(), self._tokenizer.encode_batch_fast
+        blocks = block_slices(texts, ENCODED_BYTES_AT_ONCE)
+        batches = (encode(strings[rows], add_special_tokens=False) for rows in blocks)
+        return pa.array([encoding.ids for batch in batches for encoding in batch], IDS)
 
     def _encode_vocabulary(self, vocabulary: pa.Array) -> pa.ListArray:
         """The ids of distinct words. They move to the front of the memory, whose end is forgotten."""
@@ -63,14 +80,16 @@ class Encoder:
         self._words, self._ids = words[:n_kept], ids[:n_kept]
         return encoded
 
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = Words.split(texts)
+        pieces = Words.split(_with_marks_apart(words.vocabulary))
+        per_word = _merged(self._encode_vocabulary(pieces.vocabulary).take(pieces.codes), pieces.offsets)
+        return _merged(per_word.take(words.codes), words.offsets)
+
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """Each whole text's ids, followed by ``end_id``. A null text counts as empty."""
         texts = texts.fill_null("").cast(pa.string())
-        if self.works_by_word:
-            words = Words.split(texts)
-            pieces, first_pieces = self._encode_vocabulary(words.vocabulary).take(words.codes), words.offsets
-        else:
-            pieces, first_pieces = self._encode_each(texts), np.arange(len(texts) + 1)
-        offsets = pieces.offsets.to_numpy()[first_pieces]
-        ids = np.insert(pieces.flatten().to_numpy(), offsets[1:], end_id)
+        encoded = self._encode_by_word(texts) if self.works_by_word else self._encode_each(texts)
+        offsets = encoded.offsets.to_numpy()
+        ids = np.insert(encoded.flatten().to_numpy(), offsets[1:], end_id)
         return pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), ids)
