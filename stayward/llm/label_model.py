@@ -11,10 +11,9 @@ from typing import Self
 
 import numpy as np
 
-MOST_ROUNDS = 200
-TOLERANCE = 1e-7
+MOST_ROUNDS = 500
+LEAST_GAIN = 0.01
 PSEUDO_COUNT = 1.0
-MAJORITY_WEIGHT = 0.02
 
 
 def _pair_rates(fired: np.ndarray, weights: np.ndarray, overall: np.ndarray) -> np.ndarray:
@@ -56,29 +55,35 @@ class LabelModel:
         """Learn from patterns of ``fired`` voters, their ``counts`` and their ``known`` label, NaN if there is none.
 
         ``says`` is the label for which each voter fires. Their majority is the first guess, so labels are optional.
-        It keeps a small weight in every round, because voters that determine each other leave the likelihood flat.
+        Rounds end when the likelihood stops rising: voters that determine each other leave it flat, and the
+        estimates would then only drift.
         """
-        guess = majority = (1 + np.sign(fired @ (2 * says - 1))) / 2
+        guess, likelihood = (1 + np.sign(fired @ (2 * says - 1))) / 2, -np.inf
         overall = _pair_rates(fired, counts, np.array(0.25))
         for _ in range(MOST_ROUNDS):
-            positive = np.where(np.isnan(known), guess + MAJORITY_WEIGHT * (majority - guess), known)
+            positive = np.where(np.isnan(known), guess, known)
             weights = counts * np.stack([1 - positive, positive])
             prior = (weights.sum(axis=1) + PSEUDO_COUNT) / (counts.sum() + 2 * PSEUDO_COUNT)
             pairs = np.stack([_pair_rates(fired, own, overall) for own in weights])
             information = sum(share * _mutual_information(own) for share, own in zip(prior, pairs, strict=True))
             model = cls(prior, pairs, _strongest_tree(information))
-            guess, before = model.posterior(fired), guess
-            if np.allclose(guess, before, rtol=0, atol=TOLERANCE):
+            possible = np.where(known == np.array([[1], [0]]), -np.inf, model._log_joint(fired))
+            guess, before, likelihood = model.posterior(fired), likelihood, counts @ np.logaddexp(*possible)
+            if likelihood - before < LEAST_GAIN:
                 break
         return model
 
-    def posterior(self, fired: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each pattern."""
+    def _log_joint(self, fired: np.ndarray) -> np.ndarray:
+        """The log probability of each label together with each pattern."""
         states, voters = fired.astype(int), np.arange(len(self.parents))
         given_parent = self.pairs / self.pairs.sum(axis=2, keepdims=True)
         likelihoods = given_parent[:, voters, states, self.parents, states[:, self.parents]]
         likelihoods[:, :, 0] = self.pairs[:, 0, :, 0].sum(axis=2)[:, states[:, 0]]
-        negative, positive = np.log(likelihoods).sum(axis=2) + np.log(self.prior)[:, None]
+        return np.log(likelihoods).sum(axis=2) + np.log(self.prior)[:, None]
+
+    def posterior(self, fired: np.ndarray) -> np.ndarray:
+        """The probability of label 1 for each pattern."""
+        negative, positive = self._log_joint(fired)
         return np.exp(positive - np.logaddexp(negative, positive))
 
     def _firing_rates(self) -> np.ndarray:
