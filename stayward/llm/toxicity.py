@@ -16,9 +16,10 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stayward.functions.batches import as_lists
 from stayward.functions.bounded import lookup
@@ -124,6 +125,13 @@ def _features(words: Words, listed: Sequence[str]) -> tuple[np.ndarray, np.ndarr
     return texts, found, np.log1p(100 * counts / (words.lengths[texts] + SMOOTHING_TERMS))
 
 
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """No Spark function builds a sparse MLlib vector, but the JSON reader makes one from its stored fields."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": F.col(indices), "values": F.col(values)}
+    stored = F.struct(*[field.alias(name) for name, field in fields.items()])
+    return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
+
+
 @dataclass(frozen=True)
 class _Teacher:
     """Gives each training document its known label, or else the label model's posterior."""
@@ -148,15 +156,12 @@ class _Teacher:
                 lists = [pa.ListArray.from_arrays(offsets, values) for values in (found, rates)]
                 yield pa.record_batch([*lists, *self.soft_labels(block, words)], ["words", "rates", "toxic", "clean"])
 
-        width = len(listed)
-        as_vector = F.udf(lambda words, rates: SparseVector(width, words, rates), VectorUDT(), useArrow=False)
         per_label = [{"label": TOXIC, "weight": F.col("toxic")}, {"label": CLEAN, "weight": F.col("clean")}]
         return (
             examples.mapInArrow(describe, "words array<bigint>, rates array<double>, toxic double, clean double")
             .groupBy("words", "rates")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .select(as_vector("words", "rates").alias("features"), "toxic", "clean")
-            .select("features", one_row_each(per_label))
+            .select(_sparse_vector(len(listed), "words", "rates").alias("features"), one_row_each(per_label))
         )
 
 
