@@ -1,7 +1,12 @@
 """From raw documents to training tokens.
 
 Each stage takes what the one before it kept and is stored as Parquet, so a lost executor never repeats an
-earlier stage. All but the last return the columns of the documents.
+earlier stage. All but the last return the columns of the documents, extra ones included, whatever their names.
+
+Null, empty and letterless texts go in the first stage, and long ones are never cut. Rows that share an id are
+reduced to one in the second, where rows without an id all stay. A null language only means that the row teaches
+nothing, and a null source is a source of its own. An empty table passes through every stage and gives an empty
+store. The operators' docstrings say what each stage does with such rows when it is called alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
