@@ -44,26 +44,28 @@ class LanguageSettings:
     seed: int = DEFAULT_SEED
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(N_FEATURES, np.int64)
+def _weigh_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros(N_FEATURES)
     for block in text_blocks(batches, BLOCK_BYTES):
-        counts += np.bincount(Vectors.counts(block["text"]).features, minlength=N_FEATURES)
-    yield pa.record_batch({"feature": np.flatnonzero(counts), "n_docs": counts[counts > 0]})
+        vectors = Vectors.counts(block["text"])
+        totals += np.bincount(vectors.features, np.repeat(block["weight"].to_numpy(), vectors.lengths), N_FEATURES)
+    yield pa.record_batch({"feature": np.flatnonzero(totals), "weight": totals[totals > 0]})
 
 
-def _inverse_frequencies(examples: DataFrame, n_docs: int) -> np.ndarray:
-    per_task = examples.select("text").mapInArrow(_count_features, "feature bigint, n_docs bigint")
-    features, counts = per_task.groupBy("feature").sum("n_docs").toArrow().columns
-    frequencies = np.bincount(features.to_numpy(), counts.to_numpy(), N_FEATURES)
+def _inverse_frequencies(examples: DataFrame, n_docs: int, n_languages: int) -> np.ndarray:
+    """Every language weighs the same. Otherwise a passage in a rare language would outweigh the text around it."""
+    weighted = examples.select("text", (n_docs / n_languages / F.col("count")).alias("weight"))
+    per_task = weighted.mapInArrow(_weigh_features, "feature bigint, weight double")
+    features, weights = per_task.groupBy("feature").sum("weight").toArrow().columns
+    frequencies = np.bincount(features.to_numpy(), weights.to_numpy(), N_FEATURES)
     return (1 + np.log((1 + n_docs) / (1 + frequencies))).astype(np.float32)
 
 
-def _sample(examples: DataFrame, sizes: DataFrame, settings: LanguageSettings) -> DataFrame:
+def _sample(examples: DataFrame, settings: LanguageSettings) -> DataFrame:
     """The documents with the lowest draws. Thinning first keeps a large language from filling one task."""
     draw = uniform(seeded_hash(settings.seed, "language sample", "doc_id", "text"))
     return (
-        examples.join(sizes, "lang")
-        .where(draw * F.col("count") < 2 * settings.sample_size + 20)
+        examples.where(draw * F.col("count") < 2 * settings.sample_size + 20)
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(draw)))
         .where(F.col("place") <= settings.sample_size)
         .select("lang", "place", "text")
@@ -103,8 +105,9 @@ class LanguageModel:
             return cls([UNDETERMINED], 0 * flat[None], flat, np.ones((1, N_SIZE_BANDS)))
         if n_languages * settings.centroids > MOST_CENTROIDS:
             raise ValueError(f"{n_languages} languages exceed the {MOST_CENTROIDS} centroids that can be broadcast.")
-        idf = _inverse_frequencies(examples, n_docs)
-        found = _centroids(_sample(examples, sizes, settings), idf, settings.centroids)
+        sized = examples.join(sizes, "lang")
+        idf = _inverse_frequencies(sized, n_docs, n_languages)
+        found = _centroids(_sample(sized, settings), idf, settings.centroids)
         model = cls(found["lang"].to_pylist(), as_matrix(found["centroid"]), idf, np.zeros((len(found), N_SIZE_BANDS)))
         return replace(model, least_cosines=model._limits(examples, settings))
 
