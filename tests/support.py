@@ -19,7 +19,7 @@ TOY = ColumnRoles(label="left", numeric=("x", "y", "noise"), categorical=("plan"
 TOY_SCHEMA = "id bigint, x double, y double, noise double, plan string, left int"
 
 full_search = pytest.mark.skipif(
-    not os.environ.get("FULL_SEARCHES"), reason="sixty tree ensembles take many minutes; set FULL_SEARCHES=1"
+    not os.environ.get("FULL_SEARCHES"), reason="fits many models and takes minutes; set FULL_SEARCHES=1"
 )
 
 
