@@ -22,7 +22,6 @@ from stayward.llm.tokenizing import Encoder
 from stayward.llm.words import text_blocks
 from stayward.session import broadcast_object
 
-TEXT_BYTES_AT_ONCE = 6 << 20
 TOKENS_SCHEMA = "doc_id bigint, part int, part_start bigint, n_tokens bigint, ids array<int>"
 
 
@@ -54,7 +53,7 @@ class Layout:
 
 def _encode_part(batches: Iterator[pa.RecordBatch], encoder: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
     written = 0
-    for block in text_blocks(batches, TEXT_BYTES_AT_ONCE):
+    for block in text_blocks(batches):
         ids = encoder.value.encode(block["text"], end_id)
         offsets = ids.offsets.to_numpy().astype(np.int64)
         yield (
@@ -64,6 +63,7 @@ def _encode_part(batches: Iterator[pa.RecordBatch], encoder: Broadcast, end_id:
             .append_column("ids", ids)
         )
         written += offsets[-1]
+        pa.default_memory_pool().release_unused()
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, layout: Layout = Layout()) -> None:

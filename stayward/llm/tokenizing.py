@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from stayward.llm.words import Words, block_slices
 
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 20 << 20
 ENCODED_BYTES_AT_ONCE = 8 << 10
 IDS = pa.list_(pa.int32())
 

@@ -25,8 +25,13 @@ def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[sl
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches, in blocks that are bounded by the size of their ``text``."""
-    return (batch[rows] for batch in batches for rows in block_slices(batch["text"], block_bytes))
+    """The rows of the batches, in blocks that are bounded by the size of their ``text``.
+
+    Arrow would keep the memory of finished blocks for as long as the worker lives, through all later stages.
+    """
+    for batch in batches:
+        yield from (batch[rows] for rows in block_slices(batch["text"], block_bytes))
+        pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
