@@ -19,8 +19,9 @@ from stayward.session import checkpoint, in_parallel, spread, task_count, union_
 PROBABILITY, PREDICTION = "churn_proba", "churn_pred"
 FEATURES, WEIGHT = "_features", "_weight"
 
-# A fit is hundreds of short jobs, in which smaller tasks would cost more to start than they save.
-FEWEST_FIT_ROWS = 20_000
+# Every task of a tree fit ships statistics for all open nodes, however few rows it has. Below this size that
+# costs more than the task saves.
+FEWEST_FIT_ROWS = 100_000
 
 
 class Model(Protocol):
