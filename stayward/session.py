@@ -35,7 +35,15 @@ SESSION_DEFAULTS = {
 
 # These cut the latency of short stages on one machine. On a cluster, container paths can be too long for Unix
 # sockets, and large broadcasts travel better in large blocks.
-LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true", "spark.broadcast.blockSize": "256k"}
+LOCAL_DEFAULTS = {
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.broadcast.blockSize": "256k",
+    "spark.broadcast.compress": "false",
+    "spark.broadcast.checksum": "false",
+    # A search drops hundreds of broadcasts a second. Removing one scans all stored blocks, so they must not pile up.
+    "spark.cleaner.referenceTracking.blocking": "false",
+    "spark.cleaner.periodicGC.interval": "20s",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
