@@ -13,6 +13,7 @@ from stayward.llm.columns import or_empty
 from stayward.llm.reply_trees import best_paths
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
+TRAINED_ROLES = ("assistant",)
 
 # What stands for each control string. The backslash is escaped first and restored last.
 TEXT_ESCAPES = {"\\": r"\b", "###": r"\h", "</turn>": r"\e"}
@@ -32,25 +33,28 @@ def unescape(value: Column, escapes: Mapping[str, str] = TEXT_ESCAPES) -> Column
 
 
 def format_conversations(
-    messages: DataFrame, branches: int = 1, trained_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame, branches: int = 1, trained_roles: Sequence[str] = TRAINED_ROLES
 ) -> DataFrame:
-    """One row per path that ``reply_trees.best_paths`` chooses: ``conv_id, branch, path_score, text, loss_spans``.
+    """``format_paths`` of the best paths of reply trees. ``reply_trees.best_paths`` says what happens to odd trees."""
+    return format_paths(best_paths(messages, branches), trained_roles)
+
+
+def format_paths(paths: DataFrame, trained_roles: Sequence[str] = TRAINED_ROLES) -> DataFrame:
+    """One row per path that ``reply_trees`` found: ``conv_id, branch, path_score, text, loss_spans``.
 
     ``loss_spans`` gives ``start`` (from 0) and ``length``, in code points of ``text``, of everything that the
-    ``trained_roles`` say. A null role or text is written as empty. Nothing is truncated, so a row is as long as
-    its conversation. ``best_paths`` says what happens to odd trees.
+    ``trained_roles`` say. A null role or text is written as empty, and rows that share a turn are ordered by role
+    and then text. Nothing is truncated, so a row is as long as its conversation.
     """
-    turns = best_paths(messages, branches).withColumns(
-        {
-            "head": F.concat(F.lit(TURN_START), escape(or_empty("role"), ROLE_ESCAPES), F.lit(ROLE_END)),
-            "body": escape(or_empty("text")),
-        }
-    )
-    body_length = F.length("body")
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.length("head") + body_length + len(TURN_END)).over(so_far)
-    span = F.struct((end - len(TURN_END) - body_length).cast("int").alias("start"), body_length.alias("length"))
-    piece = F.struct("turn", F.concat("head", "body", F.lit(TURN_END)).alias("text"), "span")
+    turns = paths.withColumns({"role": or_empty("role"), "text": or_empty("text")})
+    head = F.concat(F.lit(TURN_START), escape(F.col("role"), ROLE_ESCAPES), F.lit(ROLE_END))
+    body = escape(F.col("text"))
+    in_order = Window.partitionBy("conv_id", "branch").orderBy("turn", "role", "text")
+    written = F.length(head) + F.length(body) + len(TURN_END)
+    turns = turns.withColumn("end", F.sum(written).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    start = (F.col("end") - len(TURN_END) - F.length(body)).cast("int")
+    span = F.struct(start.alias("start"), F.length(body).alias("length"))
+    piece = F.struct("end", F.concat(head, body, F.lit(TURN_END)).alias("text"), "span")
     return (
         turns.withColumn("span", F.when(F.col("role").isin(*trained_roles), span))
         .groupBy("conv_id", "branch")

@@ -14,32 +14,17 @@ from stayward.llm.columns import or_empty
 from stayward.session import checkpoint
 
 _MESSAGE = ["tree", "message_id"]
+_AFTER_ALL_TURNS = (1 << 63) - 1
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Transcripts (``conv_id, turn, role, text``) as trees in which each row answers the one before it.
-
-    Every row is a message. Null turns come last, and equal turns are ordered by role and then text.
-    """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    filled = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    return filled.withColumn("message_id", F.row_number().over(order)).select(
-        "conv_id",
-        "message_id",
-        F.nullifzero(F.col("message_id") - 1).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(0.0).alias("score"),
-    )
-
-
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    version = F.struct(F.coalesce(number("score"), F.lit(0.0)).alias("score"), "parent_id", "role", "text")
+def _distinct_messages(messages: DataFrame, *content: str) -> DataFrame:
+    version = F.struct(F.coalesce(number("score"), F.lit(0.0)).alias("score"), "parent_id", *content)
     return (
         messages.where(F.col("message_id").isNotNull())
-        .groupBy("conv_id", "message_id")
-        .agg(F.max(version).alias("version"))
-        .select(F.struct("conv_id").alias("tree"), "message_id", "version.*")
+        .select(F.struct("conv_id").alias("tree"), "message_id", version.alias("version"))
+        .groupBy(*_MESSAGE)
+        .agg(F.max("version").alias("version"))
+        .select(*_MESSAGE, "version.*")
     )
 
 
@@ -94,6 +79,19 @@ def _with_ancestors(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     return rows
 
 
+def _best_steps(links: DataFrame, branches: int) -> DataFrame:
+    """The messages on each tree's best paths, without their texts: ``tree, branch, path_score, message_id, turn``."""
+    paths, jumps = _climb(_first_steps(links))
+    best_first = Window.partitionBy("tree").orderBy(F.desc("path_score"), F.desc("n_turns"), "message_id")
+    chosen = (
+        paths.where("is_leaf")
+        .select(*_MESSAGE, "n_turns", (F.col("score") / F.col("n_turns")).alias("path_score"))
+        .withColumn("branch", F.row_number().over(best_first))
+        .where(F.col("branch") <= branches)
+    )
+    return _with_ancestors(chosen, jumps)
+
+
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The turns of each tree's best ``branches`` paths: ``conv_id, branch, path_score, turn, role, text``.
 
@@ -105,14 +103,32 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     Of rows with the same message id the highest-scored counts. Messages without an id, and those on or
     below a cycle, are on no path. Other columns are ignored, and an empty table has no paths.
     """
-    distinct = checkpoint(_distinct_messages(messages))
-    paths, jumps = _climb(_first_steps(distinct))
-    best_first = Window.partitionBy("tree").orderBy(F.desc("path_score"), F.desc("n_turns"), "message_id")
-    chosen = (
-        paths.where("is_leaf")
-        .select(*_MESSAGE, "n_turns", (F.col("score") / F.col("n_turns")).alias("path_score"))
-        .withColumn("branch", F.row_number().over(best_first))
-        .where(F.col("branch") <= branches)
-    )
-    turns = _with_ancestors(chosen, jumps).join(distinct, _MESSAGE)
+    steps = _best_steps(_distinct_messages(messages), branches)
+    turns = steps.join(_distinct_messages(messages, "role", "text"), _MESSAGE)
     return turns.select("tree.conv_id", "branch", "path_score", "turn", "role", "text")
+
+
+def transcript_paths(turns: DataFrame) -> DataFrame:
+    """``best_paths`` of transcripts (``conv_id, turn, role, text``): trees in which each turn answers the last.
+
+    Turn numbers are integers and may have gaps; null comes last. Every row counts, and rows with the same number
+    share their ``turn`` on the path. All of a transcript is on its path, so no text has to be set aside first. The
+    texts go straight to their conversation's partition and meet the path there, in their only shuffle.
+    """
+    message_id = F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS))
+    said = turns.select("conv_id", message_id.alias("message_id"), "role", "text")
+    links = (
+        said.select(F.struct("conv_id").alias("tree"), "message_id")
+        .repartition("tree")
+        .distinct()
+        .withColumn("parent_id", F.lag("message_id").over(Window.partitionBy("tree").orderBy("message_id")))
+        .withColumn("score", F.lit(0.0))
+    )
+    step = F.struct("branch", "path_score", "turn").alias("step")
+    return (
+        said.unionByName(_best_steps(links, 1).select("tree.conv_id", "message_id", step), allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumn("place", F.max("step").over(Window.partitionBy("conv_id", "message_id")))
+        .where(F.col("step").isNull())
+        .select("conv_id", "place.*", "role", "text")
+    )
