@@ -67,6 +67,7 @@ def _arguments() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         options.add_argument("--input", required=True, help=takes)
         options.add_argument("--output", required=True, help="folder for the results")
+        options.add_argument("--master", help="such as local[8], to tune for one machine; omit under spark-submit")
         if needs_model:
             options.add_argument("--model", required=True, help="model bundle, or .parquet table of saved models")
         return options
@@ -92,7 +93,7 @@ def _arguments() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _arguments().parse_args(argv)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    args.run(SparkSession.getActiveSession() or build_session(args.master), args)
     print(f"Results are in {args.output}")
 
 

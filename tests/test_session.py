@@ -5,6 +5,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from stayward import __main__ as command_line
 from stayward.functions.running import with_running
 from stayward.operators.metrics import as_scored, roc_auc
 from stayward.operators.sampling import with_split
@@ -32,6 +33,15 @@ def test_a_local_session_falls_back_to_a_temporary_folder():
     assert "stayward-" in shared_dir(session_on("local[4]", {}))
 
 
+@pytest.mark.parametrize(("options", "master"), [([], None), (["--master", "local[2]"], "local[2]")])
+def test_the_command_line_names_a_master_only_on_request(monkeypatch, options, master):
+    monkeypatch.setattr(command_line, "SparkSession", Mock(getActiveSession=lambda: None))
+    monkeypatch.setattr(command_line, "build_session", Mock())
+    monkeypatch.setattr(command_line, "score_files", Mock())
+    command_line.main(["score", "--model", "bundle", "--input", "exports", "--output", "scores", *options])
+    command_line.build_session.assert_called_once_with(master)
+
+
 def fail_first_attempts(rows):
     """The same rows, from tasks that die once after having produced them."""
 
