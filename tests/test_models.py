@@ -289,3 +289,11 @@ def test_importance_finds_the_features_that_matter(training, models, range_rows,
 def test_only_logistic_models_have_odds_ratios(spark, models):
     assert odds_ratios(spark, models["forest"]).isEmpty()
     assert [row.term for row in odds_ratios(spark, models["logistic"], top=2).collect()] == ["x", "plan_b"]
+
+
+def test_shuffled_variants_are_dealt_evenly_to_the_tasks_that_score_them(spark):
+    variants = shuffled_variants(toy_customers(spark, 500), TOY, n=500, repeats=8, seed=1)
+    sizes = np.bincount(variants.selectExpr("spark_partition_id()").toArrow()[0])
+    one_repeat = 500 * len(TOY.features)
+    assert len(sizes) == min(4, spark.sparkContext.defaultParallelism)
+    assert sum(sizes) == 8 * one_repeat and np.ptp(sizes) <= one_repeat
