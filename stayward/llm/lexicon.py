@@ -48,9 +48,9 @@ def common_words(docs: DataFrame, n: int) -> list[str]:
 
 
 def marker_words(
-    counts: DataFrame, marked: Column, unmarked: Column, n: int, least_evidence: float, least_purity: float = 0.7
+    counts: DataFrame, marked: Column, unmarked: Column, least_evidence: float, least_purity: float = 0.7
 ) -> dict[str, float]:
-    """Up to ``n`` words of ``document_counts`` that mark a class, each with its evidence, the strongest first.
+    """Every word of ``document_counts`` that marks a class, with its evidence.
 
     The evidence is the log-likelihood ratio of the word's own share of marked documents against the overall share.
     ``least_purity`` is how much of the way from the overall share to 1 the word's share must go.
@@ -60,11 +60,9 @@ def marker_words(
         return {}
     overall, share = totals[0] / sum(totals), F.try_divide(marked, marked + unmarked)
     evidence = marked * F.log(share / overall) + F.zeroifnull(unmarked * F.log((1 - share) / (1 - overall)))
-    top = (
+    markers = (
         counts.where(share >= overall + least_purity * (1 - overall))
         .select("word", F.round(evidence, 6).alias("evidence"))
         .where(F.col("evidence") >= least_evidence)
-        .orderBy(F.desc("evidence"), "word")
-        .limit(n)
     )
-    return dict(top.collect())
+    return dict(markers.collect())

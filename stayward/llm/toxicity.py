@@ -5,7 +5,8 @@
 3. Its posterior labels pick the words of a linear classifier and train it. Only the classifier scores texts, and
    it also learns words that no voter lists.
 
-Every step counts over all training documents. Only word lists of a set length and vote patterns are collected.
+Every step counts over all training documents, and a text shares one count with its exact and near copies. Only vote
+patterns and the words that pass the evidence test are collected, however many they are.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,7 +27,8 @@ from stayward.functions.bounded import lookup
 from stayward.functions.expressions import one_row_each
 from stayward.llm.label_model import LabelModel
 from stayward.llm.lexicon import ALL_DOCUMENTS, document_counts, marker_words
-from stayward.llm.toxicity_voters import CLEAN, SEED_VOTERS, TOXIC, Voter, with_mined_words
+from stayward.llm.near_duplicates import near_duplicate_classes
+from stayward.llm.toxicity_voters import CLEAN, SEED_VOTERS, TOXIC, Voter, toxic_words, with_mined_words
 from stayward.llm.words import Words, text_blocks
 from stayward.session import checkpoint, in_parallel, task_count
 
@@ -37,10 +39,9 @@ SMOOTHING_TERMS = 100
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``most_words`` bounds each word list, and ``least_evidence`` (a log-likelihood ratio) admits a word to it."""
+    """``least_evidence`` (a log-likelihood ratio) admits a word to a list. The voters' toxic words need none."""
 
     voters: Sequence[Voter] = SEED_VOTERS
-    most_words: int = 5000
     least_evidence: float = 5.0
     penalty: float = 0.03
 
@@ -68,28 +69,47 @@ class _Jury:
         return fired
 
 
+def _families(rows: DataFrame) -> DataFrame:
+    """For each ``text_id`` with exact or near copies: their ``family``, its ``n_rows`` and how many are labelled."""
+    classes = near_duplicate_classes(rows.select(F.col("text_id").alias("doc_id"), "text"))
+    members = checkpoint(classes.select(F.col("doc_id").alias("text_id"), F.col("component_id").alias("family")))
+    texts = rows.groupBy("text_id").agg(F.count("*").alias("n_rows"), F.count("known").alias("n_known"))
+    totals = [F.sum(name).alias(name) for name in ("n_rows", "n_known")]
+    sizes = members.join(texts, "text_id").groupBy("family").agg(*totals)
+    return members.join(lookup(sizes.where(F.col("n_rows") > 1)), "family")
+
+
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text``, ``known`` (NaN without a label) and ``fold``, which is the same for equal texts."""
+    """Every row's ``text``, ``known`` (NaN without a label), ``fold``, ``weight`` and ``known_weight``.
+
+    A family of copies lies in one fold. Its rows share a ``weight`` of 1, and its labelled rows a ``known_weight``
+    of 1. Copies would otherwise pass for independent evidence that all their ordinary words are toxic.
+    """
     valid = labels.select("doc_id", F.col("toxic").cast("double")).where(F.col("toxic").isin(CLEAN, TOXIC))
     known = lookup(valid.groupBy("doc_id").agg(F.max("toxic").alias("known")))
-    return docs.select("doc_id", "text").join(known, "doc_id", "left").select(
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")).join(known, "doc_id", "left")
+    return rows.join(lookup(_families(rows)), "text_id", "left").select(
         "text",
         F.coalesce("known", F.lit(np.nan)).alias("known"),
-        F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)).alias("fold"),
+        F.pmod(F.coalesce("family", "text_id"), F.lit(N_FOLDS)).alias("fold"),
+        (1 / F.greatest("n_rows", F.lit(1))).alias("weight"),
+        (1 / F.greatest("n_known", F.lit(1))).alias("known_weight"),
     )
 
 
 def _likely_markers(counts: DataFrame, toxic: Column, clean: Column) -> DataFrame:
     """Store the totals, and the few words that are in more toxic documents than clean ones and in more than one."""
-    return checkpoint(counts.where((toxic > F.greatest(clean, F.lit(1))) | (F.col("word") == ALL_DOCUMENTS)))
+    # The weights of one family can add up to a trace more than 1.
+    likely = F.round(toxic, 6) > F.greatest(clean, F.lit(1))
+    return checkpoint(counts.where(likely | (F.col("word") == ALL_DOCUMENTS)))
 
 
 def _jury(examples: DataFrame, settings: ToxicitySettings) -> _Jury:
     cells = {f"n_{label}_{fold}": (label, fold) for label in (CLEAN, TOXIC) for fold in range(N_FOLDS)}
 
     def weigh(block: pa.RecordBatch, _: Words) -> list[np.ndarray]:
-        known, folds = block["known"].to_numpy(), block["fold"].to_numpy()
-        return [(known == label) & (folds == fold) for label, fold in cells.values()]
+        known, folds, weights = (block[name].to_numpy() for name in ("known", "fold", "known_weight"))
+        return [weights * ((known == label) & (folds == fold)) for label, fold in cells.values()]
 
     def total(label: int, without: int | None = None) -> Column:
         return sum(F.col(name) for name, (own, fold) in cells.items() if own == label and fold != without)
@@ -99,7 +119,7 @@ def _jury(examples: DataFrame, settings: ToxicitySettings) -> _Jury:
 
     def panel(fold: int) -> list[Voter]:
         toxic, clean = total(TOXIC, without=fold), total(CLEAN, without=fold)
-        mined = marker_words(counts, toxic, clean, settings.most_words, settings.least_evidence)
+        mined = marker_words(counts, toxic, clean, settings.least_evidence)
         return with_mined_words(settings.voters, mined, 2 * settings.least_evidence)
 
     return _Jury(in_parallel(examples.sparkSession, panel, range(N_FOLDS)))
@@ -109,10 +129,10 @@ def _label_model(examples: DataFrame, jury: _Jury) -> LabelModel:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             fired = jury.votes(block, _terms(block["text"]))
-            yield pa.record_batch({"fired": as_lists(fired), "known": block["known"]})
+            yield pa.record_batch({"fired": as_lists(fired), "known": block["known"], "weight": block["weight"]})
 
-    votes = examples.mapInArrow(vote, "fired array<boolean>, known double")
-    patterns = sorted(votes.groupBy("fired", "known").count().collect(), key=str)
+    votes = examples.mapInArrow(vote, "fired array<boolean>, known double, weight double")
+    patterns = sorted(votes.groupBy("fired", "known").agg(F.sum("weight").alias("count")).collect(), key=str)
     says = np.array([voter.says for voter in jury.panels[0]])
     fired = np.array([row.fired for row in patterns], bool).reshape(-1, len(says))
     counts, known = (np.array([row[name] for row in patterns], float) for name in ("count", "known"))
@@ -141,9 +161,9 @@ class _Teacher:
 
     def soft_labels(self, block: pa.RecordBatch, words: Words) -> list[np.ndarray]:
         """The weight of each document as toxic and as clean."""
-        known = block["known"].to_numpy()
+        known, weights = block["known"].to_numpy(), block["weight"].to_numpy()
         toxic = np.where(np.isnan(known), self.label_model.posterior(self.jury.votes(block, words)), known)
-        return [toxic, 1 - toxic]
+        return [weights * toxic, weights * (1 - toxic)]
 
     def design(self, examples: DataFrame, listed: Sequence[str]) -> DataFrame:
         """Each distinct feature vector once per label, with its total weight."""
@@ -187,8 +207,9 @@ class ToxicityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> Self:
         """Learn from all rows of ``doc_id, text``, of which ``labels`` (``doc_id, toxic``) may cover any or none.
 
-        Labels other than 0 and 1 are ignored, and of two for one document the toxic one counts. Repeated
-        documents all count. If no word marks toxic documents, every text gets the same score, below one half.
+        Labels other than 0 and 1 are ignored, and of two for one document the toxic one counts. Exact and near
+        copies, as ``near_duplicate_classes`` links them, together weigh as much as one document. Without both toxic
+        and clean documents to learn from, every text gets the same score, below one half.
         """
         examples = _examples(docs, labels)
         jury = _jury(examples, settings)
@@ -196,11 +217,12 @@ class ToxicityModel:
         toxic, clean = F.col("toxic"), F.col("clean")
         counts = document_counts(examples, ["toxic", "clean"], teacher.soft_labels, _terms)
         counts = _likely_markers(counts, toxic, clean)
-        words = sorted(marker_words(counts, toxic, clean, settings.most_words, settings.least_evidence))
-        if words:
+        words = sorted({*marker_words(counts, toxic, clean, settings.least_evidence), *toxic_words(settings.voters)})
+        totals = counts.where(F.col("word") == ALL_DOCUMENTS).select(toxic, clean).first()
+        if words and totals and min(totals) > 0:
             weights, intercept = _fit_linear(teacher.design(examples, words), settings.penalty)
         else:
-            weights, intercept = np.zeros(0), log(teacher.label_model.prior[TOXIC])
+            weights, intercept = np.zeros(len(words)), log(teacher.label_model.prior[TOXIC])
         voters = jury.panels[0]
         accuracies = teacher.label_model.accuracies(np.array([voter.says for voter in voters]))
         named = {voter.name: float(accuracy) for voter, accuracy in zip(voters, accuracies, strict=True)}

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 import numpy as np
@@ -39,8 +40,12 @@ class LexiconVoter:
     least_share: float = 0.0
     absent: bool = False
 
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        return pa.array(self.listed, pa.string())
+
     def fires(self, texts: pa.Array, words: Words) -> np.ndarray:
-        is_listed = pc.is_in(words.vocabulary, pa.array(self.listed, pa.string())).to_numpy(zero_copy_only=False)
+        is_listed = pc.is_in(words.vocabulary, self._spellings).to_numpy(zero_copy_only=False)
         hits = np.diff(np.flatnonzero(is_listed.take(words.codes)).searchsorted(words.offsets))
         return (hits >= np.maximum(self.fewest, self.least_share * words.lengths)) != self.absent
 
@@ -69,11 +74,15 @@ SEED_VOTERS = (
 )
 
 
+def toxic_words(voters: Sequence[Voter]) -> list[str]:
+    """The words of all lexicons that vote toxic."""
+    lexicons = [voter.listed for voter in voters if isinstance(voter, LexiconVoter) and voter.says == TOXIC]
+    return [word for lexicon in lexicons for word in lexicon]
+
+
 def with_mined_words(seeds: Sequence[Voter], mined: Mapping[str, float], strong_evidence: float) -> list[Voter]:
     """The seed voters, and voters over the mined words and over all toxic words together."""
-    lexicons = [voter.listed for voter in seeds if isinstance(voter, LexiconVoter) and voter.says == TOXIC]
-    seeded = [word for lexicon in lexicons for word in lexicon]
-    strong, everything = [word for word in mined if mined[word] >= strong_evidence], [*seeded, *mined]
+    strong, everything = [word for word in mined if mined[word] >= strong_evidence], [*toxic_words(seeds), *mined]
     return [
         *seeds,
         LexiconVoter("mined_strong", TOXIC, strong),

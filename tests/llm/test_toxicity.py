@@ -10,9 +10,9 @@ from stayward.functions.bounded import small_table
 from stayward.llm.label_model import LabelModel
 from stayward.llm.lexicon import common_words
 from stayward.llm.toxicity import ToxicityModel
-from stayward.llm.toxicity_voters import SEED_VOTERS
+from stayward.llm.toxicity_voters import CONTEMPT, INSULTS, PROFANITY, SEED_VOTERS
 from stayward.llm.words import Words
-from tests.llm.corpora import ODD_TEXTS, prose, text_table, with_clashing
+from tests.llm.corpora import ODD_TEXTS, edited, prose, text_table, with_clashing
 
 LABELS = "doc_id bigint, toxic int"
 SEEDED, FOREIGN = ["idiot", "Moron!", "stupid", "pathetic", "unlisted"], ["grok", "zzap", "blorf", "vrex"]
@@ -33,6 +33,11 @@ def predictions(spark, model, rows):
     return [row.predicted for row in model.score(text_table(spark, [row[:2] for row in rows])).collect()]
 
 
+def fitted(spark, rows, labelled):
+    docs = text_table(spark, [row[:2] for row in rows])
+    return ToxicityModel.fit(docs, small_table(spark, [row[::2] for row in labelled], LABELS))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = corpus(range(900), SEEDED, FOREIGN)
@@ -86,6 +91,33 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_lists(spark):
     assert predictions(spark, unsupervised, unseen) == [toxic for _, _, toxic in unseen]
 
 
+def test_every_word_with_evidence_reaches_the_voters_and_the_classifier(spark):
+    many = [f"w{n}" for n in range(6000)]
+    wordy = [(1000 + n, " ".join(random.Random(n).sample(many, len(many))), 1) for n in range(60)]
+    rows, unseen = corpus(range(900), SEEDED, FOREIGN), corpus(range(2000, 2200), SEEDED, FOREIGN)
+    found = fitted(spark, rows + wordy, rows[:300] + wordy)
+    assert not {*many, *FOREIGN}.difference(found.words)
+    assert predictions(spark, found, unseen) == [toxic for _, _, toxic in unseen]
+
+
+@pytest.mark.parametrize("n_edits", [0, 5], ids=["exact", "near"])
+def test_hundreds_of_copies_of_two_long_toxic_documents_hide_no_other_abuse(spark, n_edits):
+    rare = [[f"{letter}{n}" for n in range(2000)] for letter in "xy"]
+    long = [" ".join([prose(place, 500), *words, *SEEDED * 20]) for place, words in enumerate(rare)]
+    copies = [(1000 + n, edited(long[n % 2], n_edits, n), 1) for n in range(400)]
+    rows, unseen = corpus(range(900), SEEDED, FOREIGN), corpus(range(2000, 2200), SEEDED, FOREIGN) + copies[:2]
+    found = fitted(spark, rows + copies, rows[:300] + copies[:200])
+    assert predictions(spark, found, unseen) == [toxic for _, _, toxic in unseen]
+    assert not {*rare[0], *rare[1]}.intersection(found.words)
+
+
+def test_a_seed_word_is_learned_however_rare_it_is(spark):
+    rows = [*corpus(range(100), FOREIGN), (100, f"{prose(100, 80)} scum", 1)]
+    found = fitted(spark, rows, rows)
+    assert not {*INSULTS, *CONTEMPT, *PROFANITY}.difference(found.words)
+    assert found.weights[found.words.index("scum")] > 0
+
+
 def test_odd_texts_are_clean_and_the_end_of_a_long_one_counts(spark, model):
     long = prose(1, 20_000)
     rows = [*enumerate(ODD_TEXTS), (None, long), *[(9, f"{long} {' '.join(FOREIGN * 100)}")] * 2]
@@ -99,5 +131,11 @@ def test_a_model_of_no_documents_flags_nothing(spark):
     assert predictions(spark, blank, [(1, "text"), (2, None)]) == [0, 0]
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_model_of_one_class_flags_nothing(spark, label):
+    rows = [(doc_id, text, label) for doc_id, text, _ in corpus(range(20), SEEDED)]
+    assert predictions(spark, fitted(spark, rows, rows), rows) == [0] * len(rows)
+
+
 def test_common_words_count_documents(spark):
     assert common_words(text_table(spark, enumerate(["b b b, c", "C a", "c. A", None])), 2) == ["c", "a"]
