@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stayward.functions.bounded import collect_settings, lookup, small_table
 from stayward.functions.ordering import latest_per, top_conditions, with_rank
 from stayward.functions.running import with_running
+from tests import support
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -94,3 +95,12 @@ def test_too_many_settings_are_an_error_not_a_prefix(spark):
     assert len(collect_settings(spark.range(3), "rows", most=3)) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):
         collect_settings(spark.range(4), "rows", most=3)
+
+
+def test_the_plan_of_running_sums_grows_only_with_the_logarithm_of_the_ranges(spark, as_if_large, skewed):
+    def comparisons(n_ranges):
+        with support.settings(spark, {"spark.sql.shuffle.partitions": str(n_ranges)}):
+            return physical_plan(with_running(skewed, ["id"], ["group"], sums=["amount"])).count("CASE WHEN")
+
+    few, many = comparisons(4), comparisons(16)
+    assert 0 < few < many <= 2 * few
