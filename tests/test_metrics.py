@@ -72,6 +72,25 @@ def test_bulk_auc_is_exact_whatever_the_boundaries(spark, boundaries, monkeypatc
     assert dict(bulk_auc.bulk_roc_auc(rows, "part", boundaries).collect()) == expected
 
 
+def test_bulk_auc_stays_exact_with_less_than_seven_bytes_per_score(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    scores = random.random(6000)
+    labels = random.random(6000) < scores
+    rows = scored_rows(spark, labels, scores).selectExpr("*", "0 AS part").coalesce(1)
+    shipped, map_in_arrow = [], type(rows).mapInArrow
+
+    def recorded(*arguments):
+        shipped.append(map_in_arrow(*arguments))
+        return shipped[-1]
+
+    monkeypatch.setattr(type(rows), "mapInArrow", recorded)
+    expected = [(0, pairwise_auc(labels, scores))]
+    assert bulk_auc.bulk_roc_auc(rows, "part", [0.5]).collect() == expected
+    assert sum(len(part.tally) for part in shipped[0].collect()) < 7 * len(scores)
+    monkeypatch.setattr(bulk_auc, "COUNTED_ROWS", 1000)
+    assert bulk_auc.bulk_roc_auc(rows, "part", [0.5], len(scores)).collect() == expected
+
+
 def test_thinning_drops_points_but_no_area(spark, any_size):
     rows = scored_rows(spark, LABELS, SCORES)
     full, thin = (metrics.roc_curve(rows, thin=thin).orderBy("tp", "fp").toPandas() for thin in (False, True))
