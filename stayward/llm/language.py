@@ -115,9 +115,10 @@ class LanguageModel:
         """A band with fewer than two examples takes the limit of the next smaller one."""
         mean, deviation = F.avg("score"), F.stddev("score")
         limit = F.least(settings.least_share * mean, mean - settings.least_deviations * deviation)
+        # The filter cannot pass a generator. Below a projection it would classify every text again, in a second
+        # Python worker per task, and executors keep their workers through all later stages.
         bands = (
-            examples.select("lang", self._prediction(examples.sparkSession).alias("found"))
-            .select("lang", "found.*")
+            examples.select("lang", F.inline(F.array(self._prediction(examples.sparkSession))))
             .where(F.col("lang") == F.col("lang_pred"))
             .groupBy("lang", "size_band")
             .agg(F.when(F.count("*") > 1, F.round(limit, 6)).alias("limit"))
