@@ -4,6 +4,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
@@ -208,6 +209,20 @@ def test_trees_take_more_categories_than_fit_in_fifteen_bits(spark):
     assert (scores_by_id(model.transform(rows.where("id IN (5, 33500)"))) > 0.5).tolist() == [False, True]
 
 
+def test_a_few_indicators_give_dense_vectors_and_the_trees_of_sparse_ones(spark, monkeypatch):
+    rows = toy_customers(spark, 600).withColumn("plan", F.expr("if(id < 590, string(id % 12 + left), plan)"))
+
+    def kinds_and_scores():
+        training = TrainingSet.of(rows.where("id < 590"), TOY)
+        model = boosting.fit(training, BoostingSettings(max_leaves=8, n_trees=3))
+        return {type(row[FEATURES]) for row in training.design.collect()}, scores_by_id(model.transform(rows)).tolist()
+
+    kinds, scores = kinds_and_scores()
+    assert kinds == {DenseVector}
+    monkeypatch.setattr("stayward.operators.preparation.WIDEST_DENSE_VECTOR", 0)
+    assert kinds_and_scores() == ({SparseVector}, scores)
+
+
 def test_an_unlimited_forest_learns_a_rule_that_needs_depth(spark):
     """Thirty alternating values can take one level each, which is as deep as MLlib goes."""
     rows = spark.range(2400).select("id", (F.col("id") % 30).alias("x"), (F.col("id") % 2).alias("left"))
