@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from stayward.functions.bounded import BROADCAST_SETTING, small_table
 from stayward.models import boosting, bundle, forest, logistic, mllib
-from stayward.models.base import FEATURES, CrossValidation, Scorer, TrainingSet
+from stayward.models.base import FEATURES, CrossValidation, Scorer, TrainingSet, score_fit_by_fit
 from stayward.models.boosting import BoostingSettings
 from stayward.models.bundle import load_bundle, load_threshold, load_with_roles, save_bundle
 from stayward.models.forest import ForestSettings
-from stayward.models.search import BOOSTED, CANDIDATES, FOREST, LOGISTIC, random_search
+from stayward.models.search import BOOSTED, CANDIDATES, FOREST, LOGISTIC, mllib_family, random_search
 from stayward.operators.explain import odds_ratios, permutation_importance, shuffled_variants
 from stayward.operators.monitoring import input_audit, swap_impact
 from stayward.operators.targeting import TopFraction
@@ -282,6 +282,17 @@ def test_a_search_equals_fitting_each_setting_on_its_own(spark, family):
     assert scores_by_id(result.model.transform(held_out)) == pytest.approx(scores_by_id(refit.transform(held_out)))
 
 
+def test_one_tree_per_fold_scores_all_depths_as_their_own_trees_would(spark, monkeypatch):
+    space = {"maxDepth": (0, 2, 3, 7), "minInstancesPerNode": (5, 20)}
+    family = mllib_family("tree", DecisionTreeClassifier(), space, balanced=True)
+    folds, drawn = CrossValidation.of(toy_customers(spark, 800), TOY, n_folds=2).folds, family.draw_settings(8, 42)
+    expected = score_fit_by_fit(family.fit, folds, drawn, 42)
+    monkeypatch.setattr(mllib, "fit", Mock(wraps=mllib.fit))
+    scored = family.score_folds(folds, drawn, 42)
+    assert scored.columns == expected.columns and sorted(scored.collect()) == sorted(expected.collect())
+    assert mllib.fit.call_count == 4
+
+
 def test_each_shuffle_permutes_one_feature_and_keeps_the_rest(spark):
     rows = spark.range(2500).select("id", F.col("id").alias("x"), F.col("id").alias("y"), F.lit(0).alias("left"))
     roles = replace(TOY, numeric=("x", "y"), categorical=())
