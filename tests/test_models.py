@@ -76,6 +76,29 @@ def test_logistic_search_converges_on_separable_rows_with_an_outlier(spark):
     assert np.isfinite(scores).all() and scores[0] > 0.99
 
 
+@pytest.mark.parametrize(("most_steps", "n_fits"), [(12, 1), (1, 6)])
+def test_penalties_share_one_fit_and_still_reach_their_own_minima(spark, monkeypatch, most_steps, n_fits):
+    rows = toy_customers(spark, 600).withColumn("plan", F.expr("if(id < 3, concat('rare ', id), plan)"))
+    folds, drawn = CrossValidation.of(rows, TOY, n_folds=2).folds, LOGISTIC.draw_settings(12, 42)[::5]
+    monkeypatch.setattr("stayward.models.penalty_path.FEWEST_FIT_ROWS", 0)
+    monkeypatch.setattr("stayward.models.penalty_path.MOST_STEPS", most_steps)
+    monkeypatch.setattr(logistic, "LogisticRegression", Mock(wraps=logistic.LogisticRegression))
+    scored = LOGISTIC.score_folds(folds, drawn, 42).toPandas().sort_values("id")
+    assert logistic.LogisticRegression.call_count == n_fits
+    for fold in folds:
+        learned_from, held_out = fold.training.rows.toPandas(), fold.held_out.orderBy("id").toPandas()
+        for number, setting in enumerate(drawn):
+            found = scored.churn_proba[(scored.fold == fold.number) & (scored.setting_no == number)].to_numpy()
+            assert found == pytest.approx(exact_logistic(learned_from, TOY, setting.c)[2](held_out), abs=1e-5)
+
+
+def test_a_search_finds_the_same_areas_in_any_number_of_score_ranges(spark, monkeypatch):
+    validation = CrossValidation.of(toy_customers(spark, 600), TOY, n_folds=2)
+    expected = random_search(validation, LOGISTIC, n_trials=2).trials
+    monkeypatch.setattr("stayward.operators.bulk_auc.RANGE_ROWS", 40)
+    assert random_search(validation, LOGISTIC, n_trials=2).trials == expected
+
+
 def test_training_needs_both_labels(spark):
     with pytest.raises(ValueError, match="both labels"):
         TrainingSet.of(toy_customers(spark, 50).where("left = 0"), TOY)
