@@ -63,6 +63,6 @@ def score_folds[S](
         scores = one_row_each(
             {PROBABILITY: _probability(nodes, depth), "setting_no": number} for number, depth in depths.items()
         )
-        return checkpoint(leaves.select(*kept, F.col(_LEAF).cast("int")).select(*kept, scores))
+        return checkpoint(leaves.select(*kept, F.col(_LEAF).cast("int"))).select(*kept, scores)
 
     return union_all(in_parallel(spark, score, product(folds, by_shape), folds[0].training.fits_at_once))

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from stayward.functions.bounded import BROADCAST_SETTING, small_table
-from stayward.models import boosting, bundle, forest, logistic, mllib
+from stayward.models import boosting, bundle, decision_tree, forest, logistic, mllib
 from stayward.models.base import FEATURES, CrossValidation, Scorer, TrainingSet, score_fit_by_fit
 from stayward.models.boosting import BoostingSettings
 from stayward.models.bundle import load_bundle, load_threshold, load_with_roles, save_bundle
@@ -316,6 +316,14 @@ def test_one_tree_per_fold_scores_all_depths_as_their_own_trees_would(spark, mon
     assert mllib.fit.call_count == 4
 
 
+def test_a_depth_search_stores_each_held_out_row_once_for_all_depths(spark, monkeypatch):
+    family = mllib_family("tree", DecisionTreeClassifier(), {"maxDepth": (1, 2, 3)})
+    folds = CrossValidation.of(toy_customers(spark, 200), TOY, n_folds=2).folds
+    monkeypatch.setattr(decision_tree, "checkpoint", Mock(wraps=decision_tree.checkpoint))
+    assert family.score_folds(folds, family.draw_settings(3, 42), 42).count() == 600
+    assert sum(call.args[0].count() for call in decision_tree.checkpoint.call_args_list) == 200
+
+
 def test_each_shuffle_permutes_one_feature_and_keeps_the_rest(spark):
     rows = spark.range(2500).select("id", F.col("id").alias("x"), F.col("id").alias("y"), F.lit(0).alias("left"))
     roles = replace(TOY, numeric=("x", "y"), categorical=())
