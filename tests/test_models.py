@@ -1,4 +1,5 @@
 from dataclasses import replace
+from threading import get_ident
 from unittest.mock import Mock
 
 import numpy as np
@@ -324,6 +325,18 @@ def test_a_depth_search_stores_each_held_out_row_once_for_all_depths(spark, monk
     assert sum(call.args[0].count() for call in decision_tree.checkpoint.call_args_list) == 200
 
 
+def test_folds_too_large_to_cache_together_are_fitted_in_turn(spark, models, monkeypatch):
+    folds, threads = CrossValidation.of(toy_customers(spark, 200), TOY, n_folds=2).folds, set()
+
+    def fit(training, setting, seed):
+        threads.add(get_ident())
+        return models["logistic"]
+
+    monkeypatch.setattr("stayward.models.base.CACHED_ROWS_PER_CORE", 0)
+    assert score_fit_by_fit(fit, folds, [FEW_STEPS] * 2, 42).count() == 400
+    assert len(threads) == 1
+
+
 def test_each_shuffle_permutes_one_feature_and_keeps_the_rest(spark):
     rows = spark.range(2500).select("id", F.col("id").alias("x"), F.col("id").alias("y"), F.lit(0).alias("left"))
     roles = replace(TOY, numeric=("x", "y"), categorical=())
