@@ -1,4 +1,5 @@
 from dataclasses import replace
+from math import ceil
 from threading import get_ident
 from unittest.mock import Mock
 
@@ -19,6 +20,7 @@ from stayward.models.search import BOOSTED, CANDIDATES, FOREST, LOGISTIC, mllib_
 from stayward.operators.explain import odds_ratios, permutation_importance, shuffled_variants
 from stayward.operators.monitoring import input_audit, swap_impact
 from stayward.operators.targeting import TopFraction
+from stayward.session import partition_count
 from tests.support import (
     TOY,
     TOY_SCHEMA,
@@ -265,6 +267,40 @@ def test_forest_leaves_hold_enough_drawn_rows_and_weigh_the_labels_equally(spark
     assert stumps[labels == 0].mean() + stumps[labels == 1].mean() == pytest.approx(1, abs=0.02)
 
 
+@pytest.fixture
+def cores(spark, monkeypatch):
+    """The number of cores. Even a few training rows are spread over all of them."""
+    monkeypatch.setattr("stayward.models.base.FEWEST_FIT_ROWS", 1)
+    return spark.sparkContext.defaultParallelism
+
+
+def test_forest_batches_share_the_cores_and_each_reads_all_rows(spark, cores, monkeypatch):
+    training = TrainingSet.of(toy_customers(spark, 300), TOY)
+    monkeypatch.setattr(forest, "SHALLOW_BATCH_TREES", 1)
+    monkeypatch.setattr(forest, "_grow", Mock(wraps=forest._grow))
+    first, again = (scores_by_id(forest.fit(training, ForestSettings(8, 2)).transform(training.rows)) for _ in range(2))
+    design = forest._grow.call_args.args[0].design
+    assert partition_count(design) == ceil(cores / 4)
+    assert sorted(design.collect(), key=str) == sorted(training.design.collect(), key=str)
+    assert (first == again).all()
+
+
+def test_a_lone_fit_keeps_all_cores_and_shared_tasks_stay_bounded(spark, cores, monkeypatch):
+    training = TrainingSet.of(toy_customers(spark, 300), TOY)
+    assert partition_count(training.shared_by(1).design) == cores
+    monkeypatch.setattr("stayward.models.base.MOST_TASK_ROWS", 1)
+    assert partition_count(training.shared_by(8).design) == cores
+
+
+def test_forest_batches_too_large_to_cache_together_are_grown_in_turn(training, monkeypatch):
+    grow, threads = forest._grow, set()
+    monkeypatch.setattr(forest, "_grow", lambda *args: threads.add(get_ident()) or grow(*args))
+    monkeypatch.setattr(forest, "SHALLOW_BATCH_TREES", 1)
+    monkeypatch.setattr("stayward.models.base.CACHED_ROWS_PER_CORE", 0)
+    assert len(forest.fit(training, ForestSettings(3, 1)).pipeline.stages) == 3
+    assert len(threads) == 1
+
+
 def test_forest_depends_on_the_seed(training, models, unseen):
     other = forest.fit(training, FEW_TREES, seed=7)
     assert (scores_by_id(other.transform(unseen)) != scores_by_id(models["forest"].transform(unseen))).any()
