@@ -381,6 +381,17 @@ def test_the_fits_of_a_search_share_the_cores_and_one_copy_of_each_fold(spark, m
     assert [(partition_count(design), design.count()) for design in designs] == [(ceil(cores / 4), 200)] * 2
 
 
+def test_a_forest_search_shares_the_cores_and_scores_as_a_forest_of_as_many_batches(spark, cores, monkeypatch):
+    folds = CrossValidation.of(toy_customers(spark, 400), TOY, n_folds=2).folds
+    drawn = [ForestSettings(8, 1), *(ForestSettings(1, depth) for depth in (2, 3, 4))]
+    monkeypatch.setattr(forest, "SHALLOW_BATCH_TREES", 1)
+    monkeypatch.setattr(forest, "_grow", Mock(wraps=forest._grow))
+    scored = forest.score_folds(folds, drawn).where("fold = 0 AND setting_no = 0")
+    assert {partition_count(call.args[0].design) for call in forest._grow.call_args_list} == {ceil(cores / 4)}
+    alone = forest.fit(folds[0].training, drawn[0]).transform(folds[0].held_out)
+    assert (scores_by_id(scored) == scores_by_id(alone)).all()
+
+
 def test_each_shuffle_permutes_one_feature_and_keeps_the_rest(spark):
     rows = spark.range(2500).select("id", F.col("id").alias("x"), F.col("id").alias("y"), F.lit(0).alias("left"))
     roles = replace(TOY, numeric=("x", "y"), categorical=())
