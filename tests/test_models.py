@@ -1,6 +1,7 @@
 from dataclasses import replace
+from itertools import groupby
 from math import ceil
-from threading import get_ident
+from threading import Barrier, get_ident
 from unittest.mock import Mock
 
 import numpy as np
@@ -267,6 +268,11 @@ def test_forest_leaves_hold_enough_drawn_rows_and_weigh_the_labels_equally(spark
     assert stumps[labels == 0].mean() + stumps[labels == 1].mean() == pytest.approx(1, abs=0.02)
 
 
+def are_grouped_by_signs(rows):
+    runs = [signs for signs, _ in groupby(tuple(row[FEATURES].toArray() > 0) for row in rows)]
+    return len(runs) == len(set(runs))
+
+
 @pytest.fixture
 def cores(spark, monkeypatch):
     """The number of cores. Even a few training rows are spread over all of them."""
@@ -392,6 +398,29 @@ def test_a_forest_search_shares_the_cores_and_scores_as_a_forest_of_as_many_batc
     assert (scores_by_id(scored) == scores_by_id(alone)).all()
 
 
+def test_fits_of_one_task_each_occupy_more_than_eight_cores(spark, models, monkeypatch):
+    folds, all_running = CrossValidation.of(toy_customers(spark, 200), TOY, n_folds=2).folds, Barrier(12)
+
+    def fit(training, setting, seed):
+        all_running.wait(timeout=30)
+        return models["logistic"]
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    assert score_fit_by_fit(fit, folds, [FEW_STEPS] * 6, 42).count() == 1200
+
+
+def test_forests_grow_on_all_rows_with_similar_ones_together(spark, monkeypatch):
+    folds = CrossValidation.of(toy_customers(spark, 600), TOY, n_folds=2).folds
+    monkeypatch.setattr(forest, "FEWEST_SORTED_ROWS", 0, raising=False)
+    monkeypatch.setattr(forest, "_grow", Mock(wraps=forest._grow))
+    alone = forest.fit(folds[0].training, ForestSettings(3, 3)).transform(folds[0].held_out)
+    assert (scores_by_id(forest.score_folds(folds[:1], [ForestSettings(3, 3)])) == scores_by_id(alone)).all()
+    for call in forest._grow.call_args_list:
+        design = call.args[0].design.collect()
+        assert sorted(design, key=str) == sorted(folds[0].training.design.collect(), key=str)
+        assert are_grouped_by_signs(design)
+
+
 def test_each_shuffle_permutes_one_feature_and_keeps_the_rest(spark):
     rows = spark.range(2500).select("id", F.col("id").alias("x"), F.col("id").alias("y"), F.lit(0).alias("left"))
     roles = replace(TOY, numeric=("x", "y"), categorical=())
