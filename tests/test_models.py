@@ -8,18 +8,22 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 from pyspark.ml.linalg import DenseVector, SparseVector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from stayward.functions.bounded import BROADCAST_SETTING, small_table
+from stayward.jobs.score import score_table
+from stayward.jobs.train import train
 from stayward.models import boosting, bundle, decision_tree, forest, logistic, mllib
 from stayward.models.base import FEATURES, CrossValidation, Scorer, TrainingSet, score_fit_by_fit
 from stayward.models.boosting import BoostingSettings
 from stayward.models.bundle import load_bundle, load_threshold, load_with_roles, save_bundle
 from stayward.models.forest import ForestSettings
+from stayward.models.scorecard import Scorecard
 from stayward.models.search import BOOSTED, CANDIDATES, FOREST, LOGISTIC, mllib_family, random_search
 from stayward.operators.explain import odds_ratios, permutation_importance, shuffled_variants
 from stayward.operators.monitoring import input_audit, swap_impact
+from stayward.operators.sampling import with_split
 from stayward.operators.targeting import TopFraction
 from stayward.session import partition_count
 from tests.support import (
@@ -440,6 +444,55 @@ def test_importance_finds_the_features_that_matter(training, models, range_rows,
     assert permutation_importance(rows.where("left = 1"), TOY, models["boosted"]).isEmpty()
 
 
+@pytest.fixture(scope="module")
+def two_batches(training):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forest, "SHALLOW_BATCH_TREES", 3)
+        return forest.fit(training, ForestSettings(5, 5))
+
+
+@pytest.fixture
+def votes(monkeypatch):
+    """The thread and the number of rows of each call that sends a batch of trees to the executors."""
+    calls, transform = [], RandomForestRegressionModel.transform
+
+    def counted(batch, rows):
+        calls.append((get_ident(), rows.count()))
+        return transform(batch, rows)
+
+    monkeypatch.setattr(RandomForestRegressionModel, "transform", counted)
+    return calls
+
+
+@pytest.mark.parametrize("widest_dense", [64, 0])
+def test_a_saved_forest_scores_a_table_with_its_batches_side_by_side(
+    spark, two_batches, unseen, votes, tmp_path, monkeypatch, widest_dense
+):
+    monkeypatch.setattr("stayward.operators.preparation.WIDEST_DENSE_VECTOR", widest_dense)
+    rows = unseen.union(unseen.where("id < 9")).withColumn("id", F.nullif("id", F.lit(3)))
+    scorer = Scorer("forest", two_batches, 0.4)
+    save_bundle(spark, scorer, TOY, f"{tmp_path}/models")
+    scored = score_table(rows, f"{tmp_path}/models", str(tmp_path))
+    assert len({thread for thread, _ in votes}) == 2
+    assert sorted(map(str, scored.collect())) == sorted(map(str, scorer.score(rows).collect()))
+
+
+def test_a_forest_scores_equal_variants_once_and_finds_the_same_importances(training, two_batches, votes):
+    rows = training.rows.where("id < 300").union(training.rows.where("id < 20"))
+    found = permutation_importance(rows, TOY, two_batches).collect()
+    assert max(n_rows for _, n_rows in votes) < 0.8 * 320 * 8 * len(TOY.features)
+    assert found == permutation_importance(rows, TOY, Mock(transform=two_batches.transform)).collect()
+
+
+def test_training_explains_the_winner_from_the_scores_that_chose_it(spark, two_batches, votes, tmp_path):
+    rows, family = toy_customers(spark, 400), replace(FOREST, fit=lambda *_: two_batches)
+    constant = replace(LOGISTIC, fit=lambda *_: Scorecard.constant(0.5))
+    train(rows, TOY, str(tmp_path), tune=False, families=[constant, family])
+    assert len(votes) == 2 * 2
+    expected = permutation_importance(with_split(rows, TOY).where("split_name = 'valid'"), TOY, two_batches)
+    assert sorted(spark.read.parquet(f"{tmp_path}/reports/feature_importance").collect()) == sorted(expected.collect())
+
+
 def test_only_logistic_models_have_odds_ratios(spark, models):
     assert odds_ratios(spark, models["forest"]).isEmpty()
     assert [row.term for row in odds_ratios(spark, models["logistic"], top=2).collect()] == ["x", "plan_b"]
