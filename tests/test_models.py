@@ -22,7 +22,7 @@ from stayward.models.forest import ForestSettings
 from stayward.models.scorecard import Scorecard
 from stayward.models.search import BOOSTED, CANDIDATES, FOREST, LOGISTIC, mllib_family, random_search
 from stayward.operators.explain import odds_ratios, permutation_importance, shuffled_variants
-from stayward.operators.monitoring import input_audit, swap_impact
+from stayward.operators.monitoring import Comparison, input_audit, swap_impact
 from stayward.operators.sampling import with_split
 from stayward.operators.targeting import TopFraction
 from stayward.session import partition_count
@@ -493,6 +493,15 @@ def test_training_explains_the_winner_from_the_scores_that_chose_it(spark, two_b
     assert sorted(spark.read.parquet(f"{tmp_path}/reports/feature_importance").collect()) == sorted(expected.collect())
 
 
+def test_a_comparison_scores_a_forest_with_its_batches_side_by_side(models, two_batches, unseen, votes):
+    rows, scorers = unseen.withColumn("customer_id", F.col("id")), [Scorer("live", models["logistic"])]
+    found = Comparison.of(rows, [*scorers, Scorer("new", two_batches)], TopFraction(0.1))
+    assert len({thread for thread, _ in votes}) == 2
+    expected = Comparison.of(rows, [*scorers, Scorer("new", Mock(transform=two_batches.transform))], TopFraction(0.1))
+    assert sorted(found.customers.collect()) == sorted(expected.customers.collect())
+    assert found.totals().collect() == expected.totals().collect()
+
+
 def test_only_logistic_models_have_odds_ratios(spark, models):
     assert odds_ratios(spark, models["forest"]).isEmpty()
     assert [row.term for row in odds_ratios(spark, models["logistic"], top=2).collect()] == ["x", "plan_b"]
